@@ -290,3 +290,186 @@ def seattle_station_ridership(link: DataFrame, agency: str = SEATTLE_AGENCY,
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables stating what the jobs above return.
+
+
+def _features_sql(table: str) -> str:
+    """One row per layer position (result_offset + 0-based index), copies removed."""
+    return (f"(SELECT DISTINCT result_offset + i - 1 AS feature_offset, f.attributes AS a, "
+            f"f.geometry AS g FROM (SELECT result_offset, unnest(features) AS f, "
+            f"generate_subscripts(features, 1) AS i FROM {table}))")
+
+
+_LENIENT = (r"CASE WHEN regexp_matches(regexp_replace({c}, '^\s+|\s+$', '', 'g'), "
+            r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+            r"THEN CAST(regexp_replace({c}, '^\s+|\s+$', '', 'g') AS DOUBLE) END")
+
+_LOCATIONS_SQL = """(SELECT feed, station,
+    arg_min(stop_lat, src_order) FILTER (WHERE stop_lat IS NOT NULL) AS latitude,
+    arg_min(stop_lon, src_order) FILTER (WHERE stop_lon IS NOT NULL) AS longitude,
+    count(*) AS stop_rows
+  FROM gtfs_stops GROUP BY feed, station)"""
+
+STATION_LOCATIONS_SQL = "SELECT * FROM " + _LOCATIONS_SQL
+
+_SERVICE_DAYS_SQL = f"""(SELECT a.day_type_id AS day_type_id,
+    max(a.number_service_days) AS max_service_days
+  FROM {_features_sql('ons_pages')} WHERE a.day_type_id IS NOT NULL GROUP BY 1)"""
+
+MBTA_SERVICE_DAYS_SQL = f"""
+SELECT day_type_id, max_service_days, sum(max_service_days) OVER () AS total_service_days
+FROM {_SERVICE_DAYS_SQL}
+"""
+
+MBTA_STATION_RIDERSHIP_SQL = f"""
+WITH d AS (SELECT sum(max_service_days) AS days FROM {_SERVICE_DAYS_SQL}),
+s AS (SELECT a.stop_name AS station, coalesce(sum(a.total_ons), 0) AS ons
+      FROM {_features_sql('ons_pages')} WHERE a.stop_name IS NOT NULL GROUP BY 1),
+l AS (SELECT * FROM {_LOCATIONS_SQL} WHERE feed = 'mbta')
+SELECT s.station, s.ons / nullif(d.days, 0) AS avg_boardings_per_day, l.latitude, l.longitude,
+       'MBTA' AS agency
+FROM s CROSS JOIN d LEFT JOIN l ON s.station = l.station
+"""
+
+MBTA_ROUTE_RIDERSHIP_SQL = f"""
+WITH d AS (SELECT sum(max_service_days) AS days FROM {_SERVICE_DAYS_SQL})
+SELECT a.route_id AS route_id, coalesce(sum(a.total_ons), 0) AS total_ons,
+       coalesce(sum(a.total_ons), 0) / nullif(any_value(d.days), 0) AS per_service_day,
+       count(DISTINCT a.stop_id) AS stops
+FROM {_features_sql('ons_pages')} CROSS JOIN d WHERE a.route_id IS NOT NULL GROUP BY 1
+"""
+
+MBTA_TIME_PERIOD_PROFILE_SQL = f"""
+SELECT a.day_type_name AS day_type_name, a.time_period_name AS time_period_name,
+       coalesce(sum(a.total_ons), 0) AS total_ons, coalesce(sum(a.average_ons), 0) AS average_ons,
+       count(DISTINCT a.stop_id) AS stops
+FROM {_features_sql('ons_pages')}
+WHERE a.day_type_name IS NOT NULL AND a.time_period_name IS NOT NULL GROUP BY 1, 2
+"""
+
+UTA_STATION_RIDERSHIP_SQL = f"""
+WITH m AS (
+  SELECT a.mode AS mode, a.stopname AS stopname, coalesce(sum(a.avgboardings), 0) AS s
+  FROM {_features_sql('monthly_pages')}
+  WHERE a.mode IN ('Light Rail', 'Streetcar') AND a.stopname IS NOT NULL
+    AND a.month_ IS NOT NULL AND a.year_ IS NOT NULL
+  GROUP BY a.mode, a.stopname, a.month_, a.year_
+), p AS (SELECT mode, stopname, avg(s) AS avg_boardings_per_day FROM m GROUP BY 1, 2)
+SELECT p.stopname AS station, p.avg_boardings_per_day, g.stop_lat AS latitude,
+       g.stop_lon AS longitude, 'UTA' AS agency
+FROM p LEFT JOIN (SELECT * FROM gtfs_stops WHERE feed = 'uta') g ON g.station = p.stopname
+"""
+
+UTA_TWO_MODE_STOPS_SQL = f"""
+SELECT a.stopname AS stopname,
+  count(DISTINCT (a.year_, a.month_)) FILTER (WHERE a.mode = 'Light Rail') AS light_rail_months,
+  count(DISTINCT (a.year_, a.month_)) FILTER (WHERE a.mode = 'Streetcar') AS streetcar_months
+FROM {_features_sql('monthly_pages')} WHERE a.stopname IS NOT NULL GROUP BY 1
+HAVING bool_or(a.mode = 'Light Rail') AND bool_or(a.mode = 'Streetcar')
+"""
+
+UTA_STOP_MONTHLY_SERIES_SQL = f"""
+SELECT a.mode AS mode, a.stopname AS stopname, a.year_ AS year_, a.month_ AS month_,
+       coalesce(sum(a.avgboardings), 0) AS boardings, count(DISTINCT a.route) AS routes,
+       count(*) AS features
+FROM {_features_sql('monthly_pages')}
+WHERE a.mode IS NOT NULL AND a.stopname IS NOT NULL AND a.year_ IS NOT NULL
+  AND a.month_ IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+UTA_MODE_MONTHLY_SQL = f"""
+SELECT a.mode AS mode, a.year_ AS year_, a.month_ AS month_,
+       coalesce(sum(a.avgboardings), 0) AS boardings, count(DISTINCT a.stopname) AS stops
+FROM {_features_sql('monthly_pages')}
+WHERE a.mode IS NOT NULL AND a.year_ IS NOT NULL AND a.month_ IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+_DAILY_SQL = "(SELECT DISTINCT * FROM station_daily)"
+
+CTA_STATION_RIDERSHIP_SQL = f"""
+WITH s AS (
+  SELECT stationname, avg(rides) AS avg_boardings_per_day FROM {_DAILY_SQL}
+  WHERE date >= TIMESTAMP '2024-01-01' AND date < TIMESTAMP '2025-01-01'
+    AND stationname IS NOT NULL
+  GROUP BY 1
+)
+SELECT s.stationname AS station, s.avg_boardings_per_day, l.latitude, l.longitude,
+       'Chicago CTA' AS agency
+FROM s JOIN (SELECT * FROM {_LOCATIONS_SQL} WHERE feed = 'cta') l ON l.station = s.stationname
+WHERE s.avg_boardings_per_day IS NOT NULL AND l.latitude IS NOT NULL AND l.longitude IS NOT NULL
+"""
+
+CTA_DAYTYPE_PROFILE_SQL = f"""
+SELECT station_id, daytype, count(DISTINCT date) AS days, avg(rides) AS avg_rides
+FROM {_DAILY_SQL}
+WHERE date >= TIMESTAMP '2024-01-01' AND date < TIMESTAMP '2025-01-01' GROUP BY 1, 2
+"""
+
+CTA_MONTHLY_RIDERSHIP_SQL = f"""
+SELECT station_id, CAST(date_trunc('month', date) AS DATE) AS month,
+       coalesce(sum(rides), 0) AS rides, count(DISTINCT date) AS days,
+       avg(rides) AS avg_daily_rides
+FROM {_DAILY_SQL} GROUP BY 1, 2
+"""
+
+CTA_YEAR_OVER_YEAR_SQL = f"""
+SELECT station_id, sum(rides) FILTER (WHERE year(date) = 2023) AS rides_2023,
+       sum(rides) FILTER (WHERE year(date) = 2024) AS rides_2024,
+       100.0 * (rides_2024 - rides_2023) / nullif(rides_2023, 0) AS change_pct
+FROM {_DAILY_SQL} WHERE year(date) IN (2023, 2024) GROUP BY 1
+"""
+
+CTA_RENAMED_STATIONS_SQL = """
+WITH n AS (
+  SELECT station_id, stationname, min(date) AS first_d, max(date) AS last_d
+  FROM station_daily WHERE stationname IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, count(*) OVER (PARTITION BY station_id) AS names,
+    row_number() OVER (PARTITION BY station_id ORDER BY first_d, stationname COLLATE "C") AS f,
+    row_number() OVER (PARTITION BY station_id ORDER BY last_d DESC, stationname COLLATE "C") AS l
+  FROM n
+)
+SELECT a.station_id, a.names, a.stationname AS first_name, b.stationname AS last_name,
+       b.first_d AS last_name_since
+FROM r a JOIN r b ON a.station_id = b.station_id AND a.f = 1 AND b.l = 1
+WHERE a.names > 1
+"""
+
+_METRO_MONTH_COLS = ", ".join(f'a."{METRO_MONTH_PREFIX}{m}" AS {m.lower()}' for m in METRO_MONTHS)
+
+METRO_FEATURES_FLAT_SQL = f"""
+SELECT feature_offset, a.OBJECTID AS objectid, a."{METRO_NAME}" AS station_name,
+       a."{METRO_LINE}" AS line, a."{METRO_ADDRESS}" AS address, {_METRO_MONTH_COLS},
+       g.x AS longitude, g.y AS latitude
+FROM {_features_sql('metro_pages')}
+"""
+
+_METRO_VALUES = ", ".join(_LENIENT.format(c=m.lower()) for m in METRO_MONTHS)
+
+WMATA_STATION_RIDERSHIP_SQL = f"""
+WITH f AS ({METRO_FEATURES_FLAT_SQL}),
+v AS (SELECT station_name, latitude, longitude,
+             list_filter([{_METRO_VALUES}], lambda x: x IS NOT NULL) AS vals FROM f)
+SELECT station_name AS station,
+       CASE WHEN len(vals) > 0 THEN list_sum(vals) / len(vals) END AS avg_boardings_per_day,
+       latitude, longitude, 'WMATA' AS agency
+FROM v
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND len(vals) > 0
+"""
+
+WMATA_MONTH_PROFILE_SQL = "WITH f AS (" + METRO_FEATURES_FLAT_SQL + "), l AS (" + " UNION ALL ".join(
+    f"SELECT '{m}' AS month, {_LENIENT.format(c=m.lower())} AS v FROM f" for m in METRO_MONTHS
+) + """)
+SELECT month, count(v) AS stations_reporting, coalesce(sum(v), 0) AS total,
+       sum(v) / nullif(count(v), 0) AS mean
+FROM l GROUP BY month
+"""
+
+SEATTLE_STATION_RIDERSHIP_SQL = """
+SELECT *, 'Seattle Link' AS agency, 'daily_ridership' AS dataset FROM link_ridership
+"""

@@ -252,3 +252,127 @@ def flag_late(recs: DataFrame, late_hours: float, carried_max: DataFrame | None
 
 def read_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "subway_hourly")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) stating what the jobs above return; tests compare the two.
+
+_RECORDS_SQL = r"""
+records AS (
+  SELECT DISTINCT * FROM subway_hourly
+), parsed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(transit_timestamp,
+              '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$')
+         THEN try_strptime(transit_timestamp, '%Y-%m-%dT%H:%M:%S.%g') END AS ts,
+    CASE WHEN regexp_matches(regexp_replace(ridership, '^\s+|\s+$', '', 'g'),
+              '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(ridership, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS rides,
+    CASE WHEN regexp_matches(regexp_replace(latitude, '^\s+|\s+$', '', 'g'),
+              '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(latitude, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lat,
+    CASE WHEN regexp_matches(regexp_replace(longitude, '^\s+|\s+$', '', 'g'),
+              '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lon
+  FROM records
+)"""
+
+STATION_WEEK_RIDERSHIP_SQL = "WITH " + _RECORDS_SQL + r""", days AS (
+  SELECT station_complex_id, station_complex, CAST(ts AS DATE) AS d,
+         coalesce(sum(rides), 0) AS day_sum,
+         arg_min(lat, src_order) FILTER (WHERE lat IS NOT NULL) AS day_lat,
+         arg_min(lon, src_order) FILTER (WHERE lon IS NOT NULL) AS day_lon
+  FROM parsed
+  WHERE ts >= TIMESTAMP '2024-10-07 00:00:00' AND ts < TIMESTAMP '2024-10-14 00:00:00'
+  GROUP BY ALL
+)
+SELECT station_complex AS station, avg(day_sum) AS avg_boardings_per_day,
+       arg_min(day_lat, d) FILTER (WHERE day_lat IS NOT NULL) AS latitude,
+       arg_min(day_lon, d) FILTER (WHERE day_lon IS NOT NULL) AS longitude,
+       'NYC Subway' AS agency
+FROM days GROUP BY station_complex_id, station_complex
+"""
+
+BUSIER_THAN_MEDIAN_SQL = ("WITH s AS (" + STATION_WEEK_RIDERSHIP_SQL + r"""),
+m AS (SELECT agency, median(avg_boardings_per_day) AS med FROM s GROUP BY agency)
+SELECT station, avg_boardings_per_day, s.agency,
+       coalesce(avg_boardings_per_day > med, false) AS above_median
+FROM s LEFT JOIN m ON s.agency = m.agency
+""")
+
+DAILY_RIDERSHIP_SQL = "WITH " + _RECORDS_SQL + r"""
+SELECT station_complex_id, CAST(ts AS DATE) AS date, coalesce(sum(rides), 0) AS ridership,
+       count(*) AS records
+FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+HOURLY_PROFILE_SQL = "WITH " + _RECORDS_SQL + r""", h AS (
+  SELECT station_complex_id, ts, coalesce(sum(rides), 0) AS total
+  FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
+)
+SELECT station_complex_id, CAST(hour(ts) AS INTEGER) AS hour_of_day,
+       count(*) AS observed_hours, avg(total) AS avg_ridership
+FROM h GROUP BY ALL
+"""
+
+PAYMENT_MIX_SQL = "WITH " + _RECORDS_SQL + r""", p AS (
+  SELECT station_complex_id, payment_method, coalesce(sum(rides), 0) AS ridership
+  FROM parsed GROUP BY ALL
+)
+SELECT station_complex_id, payment_method, ridership,
+       ridership / nullif(sum(ridership) OVER (PARTITION BY station_complex_id), 0) AS share
+FROM p
+"""
+
+WEEKDAY_WEEKEND_RATIO_SQL = "WITH d AS (" + DAILY_RIDERSHIP_SQL + r""")
+SELECT station_complex_id,
+       avg(ridership) FILTER (WHERE isodow(date) <= 5) AS weekday_mean,
+       avg(ridership) FILTER (WHERE isodow(date) >= 6) AS weekend_mean,
+       weekday_mean / nullif(weekend_mean, 0) AS ratio
+FROM d GROUP BY station_complex_id
+"""
+
+BOROUGH_DAILY_SQL = "WITH " + _RECORDS_SQL + r"""
+SELECT borough, CAST(ts AS DATE) AS date, coalesce(sum(rides), 0) AS ridership,
+       count(DISTINCT station_complex_id) AS complexes
+FROM parsed WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+NAME_VARIANTS_SQL = r"""
+WITH records AS (SELECT DISTINCT * FROM subway_hourly),
+n AS (SELECT station_complex_id, station_complex, count(*) AS c FROM records GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY station_complex_id
+                               ORDER BY c DESC, station_complex COLLATE "C") AS rk,
+         count(*) OVER (PARTITION BY station_complex_id) AS spellings,
+         sum(c) OVER (PARTITION BY station_complex_id) AS total
+  FROM n
+)
+SELECT station_complex_id, spellings, station_complex AS main_name, c / total AS main_share
+FROM r WHERE rk = 1 AND spellings > 1
+"""
+
+LATE_ARRIVALS_SQL = "WITH " + _RECORDS_SQL + r""", s AS (
+  SELECT src_order, ts,
+         max(ts) OVER (ORDER BY src_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS seen
+  FROM parsed WHERE ts IS NOT NULL
+)
+SELECT src_order, ts AS transit_timestamp,
+       epoch_us(seen - ts) / 3600000000.0 AS lateness_hours
+FROM s WHERE seen - ts > INTERVAL 24 HOUR
+"""
+
+PAGE_SQL = r"""
+SELECT * FROM subway_hourly ORDER BY src_order LIMIT 50000 OFFSET 10000
+"""
+
+QUARANTINE_SQL = "WITH " + _RECORDS_SQL + r"""
+SELECT src_order, 'bad_timestamp' AS reason, transit_timestamp AS raw_value
+FROM parsed WHERE ts IS NULL
+UNION ALL
+SELECT src_order, 'bad_ridership', ridership FROM parsed WHERE rides IS NULL
+UNION ALL
+SELECT src_order, 'bad_location', latitude FROM parsed WHERE lat IS NULL OR lon IS NULL
+"""
