@@ -53,3 +53,10 @@ def quarterly_lines_parse(lines: DataFrame, header: str = QUARTERLY_HEADER
                                      "line", "avg_weekday_ons", "avg_weekday_offs")
     malformed = typed.where(~ok).select("line_no", "value")
     return records, malformed
+
+
+# Reference SQL (DuckDB): the scan keeps every line unchanged.
+QUARTERLY_LINES_SCAN_SQL = """
+SELECT line_no, value, 'Portland TriMet' AS agency, 'quarterly_ridership' AS dataset
+FROM quarterly_lines
+"""

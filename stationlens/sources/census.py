@@ -21,29 +21,27 @@ def parsed_body(body: Column | str = "body") -> Column:
     return F.from_json(F.col(body) if isinstance(body, str) else body, RESPONSE_JSON)
 
 
-def _by_name(header: Column, row: Column, name: str) -> Column:
-    idx = F.array_position(header, F.lit(name)).cast("int")
-    return F.when(idx > 0, F.try_element_at(row, idx))
-
-
 def explode_tract_rows(responses: DataFrame) -> DataFrame:
     """Every tract row of every usable response, with fetch time and request id.
 
     Columns: request_id, fetched_at, state, county, tract and the 48 variables
-    as text. JSON nulls stay NULL; nothing is converted or trimmed.
+    as text. JSON nulls stay NULL; nothing is converted or trimmed. Each
+    body is parsed once, and the position of every wanted name in its header
+    is looked up once per response, not once per tract row.
     """
-    ok = (responses
-          .where(F.col("http_status") == 200)
-          .select("request_id", "fetched_at", parsed_body("body").alias("_json"))
-          .where(F.col("_json").isNotNull() & (F.size("_json") >= 2)))
-    rows = ok.select(
-        "request_id", "fetched_at",
-        F.element_at("_json", 1).alias("_header"),
-        F.explode(F.slice("_json", 2, F.size("_json") - 1)).alias("_row"))
     wanted = TRACT_KEYS + CENSUS_VARIABLES
-    return rows.select(
-        "request_id", "fetched_at",
-        *[_by_name(F.col("_header"), F.col("_row"), name).alias(name) for name in wanted])
+    ok = (responses.where(F.col("http_status") == 200)
+          .select("request_id", "fetched_at", parsed_body("body").alias("_json")))
+    header = F.element_at("_json", 1)
+    positions = [F.array_position(header, F.lit(name)).cast("int").alias(f"_i{k}")
+                 for k, name in enumerate(wanted)]
+    # A NULL or header-only body explodes to no rows.
+    data_rows = F.slice("_json", 2, F.greatest(F.size("_json") - 1, F.lit(0)))
+    rows = ok.select("request_id", "fetched_at", *positions,
+                     F.explode(data_rows).alias("_row"))
+    values = [F.when(F.col(f"_i{k}") > 0, F.try_element_at("_row", F.col(f"_i{k}"))).alias(name)
+              for k, name in enumerate(wanted)]
+    return rows.select("request_id", "fetched_at", *values)
 
 
 def latest_tract_rows(responses: DataFrame) -> DataFrame:
