@@ -59,9 +59,15 @@ def with_logits(model: MultilayerPerceptronClassificationModel, df: DataFrame) -
         "rawPrediction", "probability", "prediction")
 
 
-def _mean_loss(model: MultilayerPerceptronClassificationModel, df: DataFrame) -> float | None:
-    scored = with_logits(model, df)
-    return scored.agg(F.avg(log_loss_term(F.col("logit"), F.col("label")))).first()[0]
+def _losses(model: MultilayerPerceptronClassificationModel, both: DataFrame
+            ) -> tuple[float, float]:
+    """Mean log loss on the training and validation rows, in one pass."""
+    scored = with_logits(model, both)
+    row = scored.agg(
+        F.avg(F.when(F.col("_part") == "train", log_loss_term(F.col("logit"), F.col("label")))),
+        F.avg(F.when(F.col("_part") == "validation",
+                     log_loss_term(F.col("logit"), F.col("label"))))).first()
+    return float(row[0]), float(row[1])
 
 
 def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int = DEFAULT_SEED,
@@ -80,7 +86,9 @@ def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int
         raise ValueError("training split is empty")
     n_features = len(train.select("features").first()[0])
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    validation = validation.persist(StorageLevel.MEMORY_AND_DISK)
+    both = (train.withColumn("_part", F.lit("train"))
+            .unionByName(validation.withColumn("_part", F.lit("validation")))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     layers = [n_features, *HIDDEN_LAYERS, 2]
     weights = None
     best = (float("inf"), 0, None)
@@ -94,13 +102,14 @@ def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int
             mlp = mlp.setInitialWeights(weights)
         model = mlp.fit(train)
         weights = model.weights
-        train_loss = _mean_loss(model, train)
-        val_loss = _mean_loss(model, validation)
-        history.append((round_no, float(train_loss), float(val_loss)))
+        train_loss, val_loss = _losses(model, both)
+        history.append((round_no, train_loss, val_loss))
         if val_loss < best[0]:
             best = (val_loss, round_no, model)
         elif round_no - best[1] >= patience:
             break
+    train.unpersist()
+    both.unpersist()
     rows = [(r, t, v, r == best[1]) for r, t, v in history]
     hist = spark.createDataFrame(
         rows, "round bigint, train_loss double, validation_loss double, is_best boolean")
