@@ -26,9 +26,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped from both ends before parsing: blanks, tabs, line breaks.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_plain_number(c: Column | str) -> Column:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key where rows sharing the key are known copies.
+    """Keep one row per key where rows sharing the key are known to be copies.
 
-    Copies are identical, so which one survives does not matter. The shuffle is
-    on the record key (for example a source position), which spreads evenly
-    even when one station carries a large share of the rows; aggregations on
-    hot keys that follow run with map-side partial aggregation.
+    Because copies are identical in every column, DISTINCT over the selected
+    columns gives the same result as keeping the first row per key, while
+    staying a hash aggregation (keeping a first value of text columns would
+    force a sort-based aggregation). Rows are hash-partitioned on the key
+    only, which spreads evenly even when one station carries a large share of
+    the rows and already satisfies the DISTINCT's distribution, so there is a
+    single exchange.
     """
-    return df.dropDuplicates(keys)
+    return df.repartition(*keys).distinct()

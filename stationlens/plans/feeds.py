@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlens.operators.dedup import one_per_key
 from stationlens.operators.aggregates import first_non_null, period_sums, row_mean, sum_or_zero
 from stationlens.functions.parsing import in_half_open, lenient_double, ntz_literal
 from stationlens.sources.pages import flatten_features
@@ -171,7 +172,7 @@ def uta_two_mode_stops(pages: DataFrame, modes: tuple[str, str] = ("Light Rail",
 
 def daily_rows(station_daily: DataFrame) -> DataFrame:
     """Daily rows with re-delivered copies removed (copies share date and id)."""
-    return station_daily.dropDuplicates(["station_id", "date"])
+    return one_per_key(station_daily, ["station_id", "date"])
 
 
 def cta_station_ridership(station_daily: DataFrame, stops: DataFrame,

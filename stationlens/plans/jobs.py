@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlens.operators.lineage import freeze
 from stationlens.operators.ranking import exact_column_medians
 from stationlens.plans import census, features, feeds, model, quarterly, reports, stations, subway
 from stationlens.session import scratch_path
@@ -22,6 +23,30 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+# Artifacts built once per session and input folder: the materialised station
+# table, its published CSV copy and the trained model. Reports over the
+# station table read the materialised copy instead of rebuilding six feeds,
+# the spatial join and the census parse every time.
+_ARTIFACTS: dict[tuple[str, str, str], object] = {}
+
+
+def _artifact(spark: SparkSession, base_dir: str, what: str, build):
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), what)
+    if key not in _ARTIFACTS:
+        _ARTIFACTS[key] = build()
+    return _ARTIFACTS[key]
+
+
+def _station_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The station table with tract keys, materialised once (checkpoint)."""
+    return _artifact(spark, base_dir, "station-rows", lambda: freeze(
+        stations.station_census_table(spark, base_dir, keep_keys=True)))
+
+
+def _station_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _station_rows(spark, base_dir).select(*stations.STATION_TABLE_COLUMNS)
+
+
 # ------------------------------------------------------------ hourly export
 
 def nyc_station_ridership(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,18 +237,19 @@ def station_census_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def published_station_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the station table, write it as CSV, and read the published copy back."""
-    out_dir = scratch_path(spark, "station-table")
-    stations.write_station_table(station_census_table(spark, base_dir), out_dir)
-    return stations.read_station_table(spark, out_dir)
+    def build() -> DataFrame:
+        out_dir = scratch_path(spark, "station-table")
+        stations.write_station_table(_station_table(spark, base_dir), out_dir)
+        return stations.read_station_table(spark, out_dir)
+    return _artifact(spark, base_dir, "published-station-table", build)
 
 
 def agency_ridership_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.agency_ridership_summary(station_census_table(spark, base_dir))
+    return reports.agency_ridership_summary(_station_table(spark, base_dir))
 
 
 def tract_station_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    placed = stations.station_census_table(spark, base_dir, keep_keys=True)
-    return reports.tract_station_counts(placed)
+    return reports.tract_station_counts(_station_rows(spark, base_dir))
 
 
 def unmatched_station_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,55 +264,55 @@ def unmatched_station_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_station_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.duplicate_station_rows(station_census_table(spark, base_dir))
+    return reports.duplicate_station_rows(_station_table(spark, base_dir))
 
 
 def indicator_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.indicator_correlation(station_census_table(spark, base_dir))
+    return reports.indicator_correlation(_station_table(spark, base_dir))
 
 
 def busiest_stations_top_k(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.busiest_stations_top_k(station_census_table(spark, base_dir))
+    return reports.busiest_stations_top_k(_station_table(spark, base_dir))
 
 
 def agency_indicator_means(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.agency_indicator_means(station_census_table(spark, base_dir))
+    return reports.agency_indicator_means(_station_table(spark, base_dir))
 
 
 def busy_vs_quiet_indicator_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.busy_vs_quiet_indicator_gap(station_census_table(spark, base_dir))
+    return reports.busy_vs_quiet_indicator_gap(_station_table(spark, base_dir))
 
 
 def agency_median_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.agency_median_approx(station_census_table(spark, base_dir))
+    return reports.agency_median_approx(_station_table(spark, base_dir))
 
 
 # ------------------------------------------------------------ features and model
 
 def agency_median_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    labelled = features.median_label(features.with_row_ids(
-        station_census_table(spark, base_dir)))
+    labelled = features.median_label(features.with_row_ids(_station_table(spark, base_dir)))
     return labelled.select("station", "agency", "avg_boardings_per_day", "agency_median",
                            "above_median")
 
 
 def agency_percentile_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = features.null_sentinels(features.with_row_ids(station_census_table(spark, base_dir)))
+    rows = features.null_sentinels(features.with_row_ids(_station_table(spark, base_dir)))
     return features.ranked(rows).select("station", "agency", *features.RANKED)
 
 
 def agency_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = station_census_table(spark, base_dir).select("station", "agency")
+    rows = _station_table(spark, base_dir).select("station", "agency")
     return features.one_hot(rows)
 
 
 def feature_column_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    unfilled = features.unfilled_features(station_census_table(spark, base_dir))
+    unfilled = features.unfilled_features(_station_table(spark, base_dir))
     return exact_column_medians(unfilled, features.FEATURES)
 
 
 def station_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.feature_table(published_station_table(spark, base_dir))
+    return _artifact(spark, base_dir, "feature-table", lambda: freeze(
+        features.feature_table(published_station_table(spark, base_dir))))
 
 
 def agency_stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -299,7 +325,8 @@ def fixed_score_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _evaluation(spark: SparkSession, base_dir: str) -> model.Evaluation:
-    return model.train_and_evaluate(station_feature_table(spark, base_dir))
+    return _artifact(spark, base_dir, "evaluation", lambda: model.train_and_evaluate(
+        station_feature_table(spark, base_dir)))
 
 
 def ridership_classifier_train_eval(spark: SparkSession, base_dir: str) -> DataFrame:

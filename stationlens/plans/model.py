@@ -27,7 +27,7 @@ from stationlens.plans.features import FEATURES
 HIDDEN_LAYERS = [32, 16]
 PATIENCE = 20
 MAX_ROUNDS = 29_999
-ITERATIONS_PER_ROUND = 10
+ITERATIONS_PER_ROUND = 5
 DEFAULT_SEED = 7
 SPLITS = ["train", "validation", "test"]
 

@@ -25,11 +25,22 @@ NYC_WEEK = (dt.datetime(2024, 10, 7), dt.datetime(2024, 10, 14))
 
 
 def records(hourly: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per record (``src_order``), restricted to ``columns``."""
+    """One row per record (``src_order``), restricted to ``columns``.
+
+    The rows are hash-partitioned on ``src_order`` first and de-duplicated
+    after the exchange: record positions are almost all distinct, so a
+    map-side partial aggregation would only cost memory, and parsing that
+    follows runs in as many tasks as there are shuffle partitions.
+    """
     cols = ["src_order"] + [c for c in columns if c != "src_order"]
     return one_per_key(hourly.select(*cols), ["src_order"])
 
 
+def _timed(hourly: DataFrame) -> DataFrame:
+    """Rows with a timestamp text; pushed to the scan, applied before de-duplication."""
+    return hourly.where(F.col("transit_timestamp").isNotNull())
+
+
 def with_parsed(df: DataFrame) -> DataFrame:
     """Add ``ts`` (zone-less timestamp) and ``rides`` (lenient double) when present."""
     out = df
@@ -49,7 +60,14 @@ def station_week_ridership(hourly: DataFrame, start: dt.datetime = NYC_WEEK[0],
     source order; then the mean of the observed day sums and the first
     non-NULL day coordinates in date order. Names are compared exactly.
     """
-    recs = with_parsed(records(hourly, [
+    # Text prefilter: a well-formed timestamp lies in [start, end) exactly when
+    # its text does in string order, so this keeps every row the exact test
+    # below keeps, and it reaches the Parquet scan (row groups and files
+    # outside the week are skipped) and runs before the de-duplication
+    # shuffle. Copies share their timestamp, so filtering first is safe.
+    window = ((F.col("transit_timestamp") >= F.lit(f"{start:%Y-%m-%dT%H:%M:%S.000}"))
+              & (F.col("transit_timestamp") < F.lit(f"{end:%Y-%m-%dT%H:%M:%S.000}")))
+    recs = with_parsed(records(hourly.where(window), [
         "transit_timestamp", "station_complex_id", "station_complex", "ridership",
         "latitude", "longitude"]))
     recs = (recs.where(in_half_open("ts", start, end))
@@ -72,8 +90,8 @@ def station_week_ridership(hourly: DataFrame, start: dt.datetime = NYC_WEEK[0],
 
 def daily_ridership(hourly: DataFrame) -> DataFrame:
     """Ridership and record count per (complex id, date) over the whole export."""
-    recs = with_parsed(records(hourly, ["transit_timestamp", "station_complex_id",
-                                        "ridership"]))
+    recs = with_parsed(records(_timed(hourly), ["transit_timestamp", "station_complex_id",
+                                                "ridership"]))
     return (recs.where(F.col("ts").isNotNull())
             .groupBy("station_complex_id", F.to_date("ts").alias("date"))
             .agg(sum_or_zero("rides").alias("ridership"),
@@ -82,8 +100,8 @@ def daily_ridership(hourly: DataFrame) -> DataFrame:
 
 def hourly_profile(hourly: DataFrame) -> DataFrame:
     """Mean hourly total per (complex id, hour of day) over observed hours."""
-    recs = with_parsed(records(hourly, ["transit_timestamp", "station_complex_id",
-                                        "ridership"]))
+    recs = with_parsed(records(_timed(hourly), ["transit_timestamp", "station_complex_id",
+                                                "ridership"]))
     per_hour = (recs.where(F.col("ts").isNotNull())
                 .groupBy("station_complex_id", "ts")
                 .agg(sum_or_zero("rides").alias("hour_total")))
@@ -122,8 +140,8 @@ def weekday_weekend_ratio(daily: DataFrame) -> DataFrame:
 
 def borough_daily(hourly: DataFrame) -> DataFrame:
     """Ridership and distinct active complexes per (borough, date)."""
-    recs = with_parsed(records(hourly, ["transit_timestamp", "borough",
-                                        "station_complex_id", "ridership"]))
+    recs = with_parsed(records(_timed(hourly), ["transit_timestamp", "borough",
+                                                "station_complex_id", "ridership"]))
     return (recs.where(F.col("ts").isNotNull())
             .groupBy("borough", F.to_date("ts").alias("date"))
             .agg(sum_or_zero("rides").alias("ridership"),
@@ -217,7 +235,7 @@ def late_arrivals(hourly: DataFrame, late_hours: float = 24.0,
     of each block of positions (a small table, prefixed in one cheap pass) and
     a running maximum inside each block (bounded size).
     """
-    recs = (with_parsed(records(hourly, ["transit_timestamp"]))
+    recs = (with_parsed(records(_timed(hourly), ["transit_timestamp"]))
             .where(F.col("ts").isNotNull())
             .withColumn("_block", F.floor(F.col("src_order") / block)))
     return flag_late(recs, late_hours).where(F.col("late")).select(
