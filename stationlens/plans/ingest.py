@@ -1,0 +1,76 @@
+"""Ingest jobs for remote sources: the paged map-server layer and the census API."""
+
+from __future__ import annotations
+
+import hashlib
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stationlens.session import ship_package
+from stationlens.sources.fetchers import make_fetcher, now
+from stationlens.sources.layer import ingest_layer, parse_pages
+from stationlens.sources.pages import flatten_features
+from stationlens.sources.schemas import ACS_RESPONSES
+
+MAX_ATTEMPTS = 5
+RESPONSE_COLUMNS = [f.name for f in ACS_RESPONSES.fields]
+
+
+def ingest_layer_features(spark: SparkSession, fetcher: str, out_dir: str, page_schema
+                          ) -> DataFrame:
+    """Fetch the layer (resuming after a stop) and flatten it to one row per feature."""
+    raw = ingest_layer(spark, fetcher, out_dir)
+    return flatten_features(parse_pages(raw, page_schema))
+
+
+def _usable(status: int, body: str | None) -> bool:
+    if status != 200 or body is None:
+        return False
+    try:
+        parsed = json.loads(body)
+    except ValueError:
+        return False
+    return isinstance(parsed, list) and all(isinstance(r, list) for r in parsed)
+
+
+def _request_id(state: str, county: str, attempt: int) -> int:
+    """A stable id per (county, attempt), the same in every process."""
+    digest = hashlib.blake2b(f"{state}|{county}|{attempt}".encode(), digest_size=7).digest()
+    return int.from_bytes(digest, "big")
+
+
+def _fetch_partition(fetcher_spec: str, max_attempts: int):
+    def fetch(batches):
+        fetcher = make_fetcher(fetcher_spec)
+        for counties in batches:
+            out = []
+            for state, county in zip(counties["state"], counties["county"]):
+                for attempt in range(max_attempts):
+                    status, body = fetcher.get(state, county, attempt)
+                    request_id = _request_id(state, county, attempt)
+                    out.append((request_id, state, county, now(), int(status), body))
+                    if _usable(status, body):
+                        break
+            yield pd.DataFrame(out, columns=RESPONSE_COLUMNS)
+    return fetch
+
+
+def counties_with_stations(station_rows: DataFrame) -> DataFrame:
+    """Distinct (state, county) of the tracts holding at least one station row."""
+    return (station_rows.where(F.col("state").isNotNull() & F.col("county").isNotNull())
+            .select("state", "county").distinct())
+
+
+def fetch_census_responses(counties: DataFrame, fetcher: str,
+                           max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """One raw response row per request: retries until a usable body or the cap.
+
+    Counties are spread over tasks (hash-partitioned), each task calls the
+    API for its own counties; nothing is gathered on the driver.
+    """
+    ship_package(counties.sparkSession)
+    spread = counties.repartition("state", "county")
+    return spread.mapInPandas(_fetch_partition(fetcher, max_attempts), ACS_RESPONSES)

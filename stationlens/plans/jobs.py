@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.lineage import freeze
 from stationlens.operators.ranking import exact_column_medians
-from stationlens.plans import census, features, feeds, model, quarterly, reports, stations, subway
+from stationlens.plans import (census, features, feeds, ingest, model, quarterly, reports,
+                               stations, subway)
+from stationlens.sources.schemas import ONS_PAGES
 from stationlens.session import scratch_path
 from stationlens.sources.tables import read_table
 
@@ -345,3 +347,18 @@ def test_accuracy_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
 def early_stopping_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return _evaluation(spark, base_dir).training.history
 
+
+
+# ------------------------------------------------------------ remote sources
+
+def layer_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the hourly-boardings layer page by page (replaying recorded pages)."""
+    fetcher = f"recorded-layer:{base_dir.rstrip('/')}/ons_pages.parquet"
+    return ingest.ingest_layer_features(spark, fetcher, scratch_path(spark, "layer"), ONS_PAGES)
+
+
+def census_api_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request census variables for every county holding a station (recorded replies)."""
+    counties = ingest.counties_with_stations(_station_rows(spark, base_dir))
+    fetcher = f"recorded-census:{base_dir.rstrip('/')}/acs_responses.parquet"
+    return ingest.fetch_census_responses(counties, fetcher)

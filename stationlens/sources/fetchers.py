@@ -1,0 +1,82 @@
+"""Pluggable fetchers for remote feeds: a paged map-server layer and the census API.
+
+Jobs never talk to a network library directly; they ask a fetcher, named by a
+spec string ``"<kind>:<argument>"``, so the same Spark job can run against the
+live service or against recorded responses. Only recorded fetchers ship here:
+the environment these jobs are tested in has no network. A live fetcher is a
+class with the same methods registered in ``FETCHERS``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from functools import lru_cache
+
+import pyarrow.parquet as pq
+
+
+class RecordedLayer:
+    """Serves a map-server layer from recorded fetched pages (Parquet).
+
+    The layer's features are the recorded features by position
+    (result_offset + index); re-fetched pages collapse to one copy.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    @staticmethod
+    @lru_cache(maxsize=4)
+    def _features(path: str) -> tuple[list, ...]:
+        table = pq.read_table(path, columns=["result_offset", "features"]).to_pylist()
+        by_position: dict[int, dict] = {}
+        for page in table:
+            for i, feature in enumerate(page["features"] or []):
+                by_position.setdefault(page["result_offset"] + i, feature)
+        return tuple(by_position[k] for k in sorted(by_position))
+
+    def count(self) -> int:
+        return len(self._features(self.path))
+
+    def page(self, offset: int, size: int) -> str:
+        """JSON text of one page: {"features": [...]} with up to ``size`` features."""
+        return json.dumps({"features": list(self._features(self.path)[offset:offset + size])})
+
+
+class RecordedCensus:
+    """Replays recorded census API attempts per (state, county), in fetch order."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    @staticmethod
+    @lru_cache(maxsize=4)
+    def _attempts(path: str) -> dict:
+        rows = pq.read_table(path, columns=["state", "county", "fetched_at", "request_id",
+                                           "http_status", "body"]).to_pylist()
+        out: dict[tuple[str, str], list] = {}
+        for r in sorted(rows, key=lambda r: (r["fetched_at"], r["request_id"])):
+            out.setdefault((r["state"], r["county"]), []).append((r["http_status"], r["body"]))
+        return out
+
+    def get(self, state: str, county: str, attempt: int) -> tuple[int, str | None]:
+        """(status, body) of the ``attempt``-th request (0-based) for a county."""
+        recorded = self._attempts(self.path).get((state, county), [])
+        if not recorded:
+            return 404, None
+        return recorded[min(attempt, len(recorded) - 1)]
+
+
+FETCHERS = {"recorded-layer": RecordedLayer, "recorded-census": RecordedCensus}
+
+
+def make_fetcher(spec: str):
+    kind, _, arg = spec.partition(":")
+    if kind not in FETCHERS:
+        raise ValueError(f"unknown fetcher kind {kind!r}")
+    return FETCHERS[kind](arg)
+
+
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

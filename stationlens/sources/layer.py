@@ -1,0 +1,128 @@
+"""A paged map-server layer as a partitioned Spark data source, and its ingest job.
+
+The reference workflow counts the matching features, then reads pages of
+1,000 by offset until an empty page. Here the offset range is cut into
+partitions of a few pages each, so pages are fetched in parallel by
+executors. A page may come back short; a partition keeps reading from the
+offset actually reached until its range is full or a page is empty, and the
+last partition reads past the counted end until an empty page, in case the
+layer grew. Page bodies arrive as JSON text and are parsed by Spark against
+a declared schema.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from stationlens.session import ship_package
+from stationlens.sources.fetchers import make_fetcher, now
+
+PAGE_SIZE = 1000
+PAGES_PER_PARTITION = 8
+RAW_PAGE_SCHEMA = "range_id bigint, result_offset bigint, fetched_at timestamp_ntz, body string"
+
+
+def range_count(total: int, page_size: int, pages_per_partition: int) -> int:
+    """Number of offset ranges covering ``total`` features (at least one)."""
+    span = page_size * pages_per_partition
+    return max((total + span - 1) // span, 1)
+
+
+class _Range(InputPartition):
+    def __init__(self, range_id: int, start: int, end: int, last: bool):
+        self.range_id, self.start, self.end, self.last = range_id, start, end, last
+
+
+class _LayerReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.spec = options["fetcher"]
+        self.page_size = int(options.get("page_size", PAGE_SIZE))
+        self.per_partition = int(options.get("pages_per_partition", PAGES_PER_PARTITION))
+        wanted = options.get("ranges")
+        self.wanted = None if wanted is None else set(json.loads(wanted))
+
+    def partitions(self):
+        span = self.page_size * self.per_partition
+        n = range_count(make_fetcher(self.spec).count(), self.page_size, self.per_partition)
+        return [_Range(i, i * span, (i + 1) * span, i == n - 1) for i in range(n)
+                if self.wanted is None or i in self.wanted]
+
+    def read(self, partition: _Range):
+        fetcher = make_fetcher(self.spec)
+        offset = partition.start
+        while partition.last or offset < partition.end:
+            size = self.page_size if partition.last else min(self.page_size,
+                                                             partition.end - offset)
+            body = fetcher.page(offset, size)
+            received = len(json.loads(body).get("features") or [])
+            yield (partition.range_id, offset, now(), body)
+            if received == 0:
+                break
+            offset += received
+
+
+class MapLayerDataSource(DataSource):
+    """``spark.read.format("maplayer").option("fetcher", spec).load()``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "maplayer"
+
+    def schema(self) -> str:
+        return RAW_PAGE_SCHEMA
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _LayerReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    ship_package(spark)
+    spark.dataSource.register(MapLayerDataSource)
+
+
+def parse_pages(raw: DataFrame, page_schema: T.StructType) -> DataFrame:
+    """Raw page bodies to the fetched-pages layout (result_offset, features)."""
+    features_type = page_schema["features"].dataType
+    body_type = T.StructType([T.StructField("features", features_type, True)])
+    return raw.select(
+        F.col("range_id").alias("fetch_id"), "result_offset", "fetched_at",
+        F.from_json("body", body_type).getField("features").alias("features"))
+
+
+def completed_ranges(spark: SparkSession, out_dir: str) -> list[int]:
+    """Range ids already committed below ``out_dir`` (empty when nothing is)."""
+    try:
+        done = spark.read.parquet(out_dir).select("range_id").distinct()
+    except Exception:  # nothing written yet
+        return []
+    return sorted(r[0] for r in done.collect())
+
+
+def ingest_layer(spark: SparkSession, fetcher: str, out_dir: str,
+                 page_size: int = PAGE_SIZE, pages_per_partition: int = PAGES_PER_PARTITION,
+                 ranges_per_commit: int = 64) -> DataFrame:
+    """Fetch every page of a layer into ``out_dir`` and return the raw pages.
+
+    The layer is counted once, its offset ranges are listed, and the ranges
+    not yet committed below ``out_dir`` are fetched in groups; each group is
+    one Spark write, committed all at once, partitioned by range id. A run
+    that stops keeps every committed group, and the next run fetches only
+    what is missing.
+    """
+    register(spark)
+    n = range_count(make_fetcher(fetcher).count(), page_size, pages_per_partition)
+    done = set(completed_ranges(spark, out_dir))
+    missing = [i for i in range(n) if i not in done]
+    for k in range(0, len(missing), ranges_per_commit):
+        group = missing[k:k + ranges_per_commit]
+        (spark.read.format("maplayer").option("fetcher", fetcher)
+         .option("page_size", str(page_size))
+         .option("pages_per_partition", str(pages_per_partition))
+         .option("ranges", json.dumps(group)).load()
+         .write.mode("append").partitionBy("range_id").parquet(out_dir))
+    return spark.read.parquet(out_dir)

@@ -1,0 +1,50 @@
+"""Remote-source jobs against recorded responses: paged layer and census API."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from stationlens.plans import feeds, ingest
+from stationlens.sources import layer
+from stationlens.sources.schemas import ACS_RESPONSES, ONS_PAGES
+
+
+def _rows(df):
+    return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+
+def test_layer_ingest_matches_pages_and_resumes(spark, sf01, tmp_dir):
+    fetcher = f"recorded-layer:{sf01}/ons_pages.parquet"
+    out = f"{tmp_dir}/layer"
+    layer.register(spark)
+    # Small pages and one page per range: many ranges, several commits.
+    raw = layer.ingest_layer(spark, fetcher, out, page_size=100, pages_per_partition=1,
+                             ranges_per_commit=3)
+    got = ingest.flatten_features(layer.parse_pages(raw, ONS_PAGES))
+    want = feeds.ons_features(spark.read.parquet(f"{sf01}/ons_pages.parquet"))
+    assert _rows(got) == _rows(want)
+    pages_before = raw.count()
+    # A rerun finds every range committed and fetches nothing.
+    again = layer.ingest_layer(spark, fetcher, out, page_size=100, pages_per_partition=1,
+                               ranges_per_commit=3)
+    assert again.count() == pages_before
+
+
+def test_layer_reads_short_pages_until_empty(spark, sf01):
+    layer.register(spark)
+    raw = (spark.read.format("maplayer")
+           .option("fetcher", f"recorded-layer:{sf01}/ons_pages.parquet")
+           .option("page_size", "7").option("pages_per_partition", "3").load())
+    pages = raw.select("result_offset", F.length("body").alias("n")).collect()
+    offsets = sorted(r.result_offset for r in pages)
+    assert offsets[0] == 0 and len(offsets) == len(set(offsets))
+
+
+def test_census_fetch_retries_until_usable(spark, sf01):
+    counties = spark.read.parquet(f"{sf01}/acs_responses.parquet").select(
+        "state", "county").distinct()
+    got = ingest.fetch_census_responses(counties, f"recorded-census:{sf01}/acs_responses.parquet")
+    assert got.schema == ACS_RESPONSES
+    last = got.groupBy("state", "county").agg(F.max_by("http_status", "fetched_at").alias("s"))
+    assert {r.s for r in last.collect()} <= {200, 404, 429, 500, 503}
+    assert got.select("state", "county").distinct().count() == counties.count()
