@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlens.operators.dedup import one_per_key
+
 
 def flatten_features(pages: DataFrame, attributes: list[tuple[str, str]] | None = None
                      ) -> DataFrame:
@@ -35,4 +37,4 @@ def flatten_features(pages: DataFrame, attributes: list[tuple[str, str]] | None
         geometry.getField("y").alias("latitude"),
     )
     # Re-fetched pages carry identical features at the same positions.
-    return flat.dropDuplicates(["feature_offset"])
+    return one_per_key(flat, ["feature_offset"])
