@@ -30,6 +30,7 @@ MAX_ROUNDS = 29_999
 ITERATIONS_PER_ROUND = 5
 DEFAULT_SEED = 7
 SPLITS = ["train", "validation", "test"]
+ROWS_PER_SLICE = 50_000
 
 
 @dataclass
@@ -82,13 +83,18 @@ def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int
     spark = train.sparkSession
     if validation.isEmpty():
         raise ValueError("validation split is empty: every agency has fewer than 8 rows")
-    if train.isEmpty():
+    n_train = train.count()
+    if n_train == 0:
         raise ValueError("training split is empty")
     n_features = len(train.select("features").first()[0])
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every optimiser iteration is one pass over the training rows; one row
+    # per station is small, so a few large partitions keep the per-iteration
+    # task overhead low while still spreading a large table.
+    slices = max(1, min(spark.sparkContext.defaultParallelism, n_train // ROWS_PER_SLICE))
+    train = train.coalesce(slices).persist(StorageLevel.MEMORY_AND_DISK)
     both = (train.withColumn("_part", F.lit("train"))
             .unionByName(validation.withColumn("_part", F.lit("validation")))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .coalesce(slices).persist(StorageLevel.MEMORY_AND_DISK))
     layers = [n_features, *HIDDEN_LAYERS, 2]
     weights = None
     best = (float("inf"), 0, None)

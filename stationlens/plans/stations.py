@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlens.functions.census import BIGINT_INDICATORS, STATION_INDICATORS, TRACT_KEYS
+from stationlens.operators.lineage import freeze
 from stationlens.operators.spatial import DEFAULT_CELL_SIZE, locate_points
 from stationlens.plans import feeds, subway
 from stationlens.plans.census import tract_indicators
@@ -89,8 +90,14 @@ def agency_parts(spark: SparkSession, base_dir: str) -> list[DataFrame]:
 def station_census_table(spark: SparkSession, base_dir: str,
                          cell_size: float = DEFAULT_CELL_SIZE, keep_keys: bool = False
                          ) -> DataFrame:
-    """All agencies' station rows with tract indicators (lazy)."""
-    stacked = stack_stations(agency_parts(spark, base_dir))
+    """All agencies' station rows with tract indicators.
+
+    The stacked rows are materialised once (a reliable checkpoint): they are
+    read twice, for the distinct points of the spatial join and for the join
+    back, and six feed pipelines should not run twice. It also keeps the
+    optimiser's work small, as the plan after it starts from a plain scan.
+    """
+    stacked = freeze(stack_stations(agency_parts(spark, base_dir)))
     tracts = read_table(spark, base_dir, "tract_shapes")
     indicators = tract_indicators(read_table(spark, base_dir, "acs_responses"))
     return attach_census(stacked, tracts, indicators, cell_size, keep_keys)

@@ -20,6 +20,9 @@ def build_session(app_name: str = "stationlens", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Constraint inference over wide unions and self-joins can dominate
+        # planning time; filters here are written where they belong.
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
