@@ -107,3 +107,56 @@ def feature_table(stations: DataFrame) -> DataFrame:
     filled = fill_with_medians(freeze(unfilled_features(stations)))
     return filled.select("station", "agency", "avg_boardings_per_day", "above_median",
                          *FEATURES)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables stating what the feature jobs return.
+
+def _clean(c: str) -> str:
+    return f"CAST(CASE WHEN {c} = {CENSUS_SENTINEL} THEN NULL ELSE {c} END AS DOUBLE)"
+
+
+def _pct_rank(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL ELSE (rank() OVER (PARTITION BY agency ORDER BY {c}) "
+            f"+ (count(*) OVER (PARTITION BY agency, {c}) - 1) / 2.0) / "
+            f"count({c}) OVER (PARTITION BY agency) END")
+
+
+def _features_sql() -> str:
+    from stationlens.plans.stations import STATION_CENSUS_TABLE_SQL
+    cleaned = ", ".join(f"{_clean(c)} AS {c}" for c in STATION_INDICATORS)
+    ranks = ", ".join(f"{_pct_rank(c)} AS {c}" for c in RANKED)
+    fracs = ", ".join(f"{c} / 100.0 AS {c}" for c in FRACTIONS)
+    dummies = ", ".join(f"CASE WHEN agency = '{v}' THEN 1.0 ELSE 0.0 END AS {n}"
+                        for n, v in AGENCY_LABELS)
+    return f"""
+WITH t AS ({STATION_CENSUS_TABLE_SQL}),
+c AS (SELECT station, agency, CASE WHEN avg_boardings_per_day = {CENSUS_SENTINEL} THEN NULL
+             ELSE avg_boardings_per_day END AS avg_boardings_per_day, {cleaned} FROM t),
+m AS (SELECT agency, median(avg_boardings_per_day) AS agency_median FROM c
+      WHERE agency IS NOT NULL GROUP BY agency),
+j AS (SELECT c.*, m.agency_median FROM c LEFT JOIN m ON c.agency = m.agency),
+u AS (SELECT station, agency, avg_boardings_per_day, agency_median,
+             coalesce(avg_boardings_per_day > agency_median, false) AS above_median,
+             {ranks}, {fracs}, {dummies}
+      FROM j)"""
+
+
+_UNFILLED = _features_sql()
+
+AGENCY_MEDIAN_LABEL_SQL = _UNFILLED + """
+SELECT station, agency, avg_boardings_per_day, agency_median, above_median FROM u"""
+
+AGENCY_PERCENTILE_RANKS_SQL = _UNFILLED + f"""
+SELECT station, agency, {", ".join(RANKED)} FROM u"""
+
+AGENCY_ONE_HOT_SQL = _UNFILLED + f"""
+SELECT station, agency, {", ".join(DUMMIES)} FROM u"""
+
+FEATURE_COLUMN_MEDIANS_SQL = _UNFILLED + "\nSELECT " + ", ".join(
+    f"CAST(median({c}) AS DOUBLE) AS {c}" for c in FEATURES) + " FROM u"
+
+STATION_FEATURE_TABLE_SQL = (
+    _UNFILLED + ", med AS (SELECT " + ", ".join(f"median({c}) AS {c}" for c in FEATURES)
+    + " FROM u)\nSELECT u.station, u.agency, u.avg_boardings_per_day, u.above_median, "
+    + ", ".join(f"coalesce(u.{c}, med.{c}) AS {c}" for c in FEATURES) + " FROM u, med")

@@ -83,7 +83,8 @@ def indicator_correlation(stations: DataFrame) -> DataFrame:
     out = long.groupBy("agency", "indicator").agg(
         F.count_if(both).alias("pairs"),
         F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("_r"))
-    r = F.when((F.col("pairs") >= 2) & ~F.isnan("_r"),
+    # GREATEST and LEAST skip NULLs, so the clamp only applies to defined values.
+    r = F.when((F.col("pairs") >= 2) & F.col("_r").isNotNull() & ~F.isnan("_r"),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))))
     return out.select("agency", "indicator", "pairs", r.alias("r"))
 
@@ -139,3 +140,97 @@ def agency_median_approx(stations: DataFrame, accuracy: int = 10_000) -> DataFra
     return rows.groupBy("agency").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("avg_boardings_per_day", 0.5, accuracy).alias("median_estimate"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables stating what the reports return.
+
+def _with_table(body: str, placed: bool = False) -> str:
+    from stationlens.plans.stations import PLACED_STATIONS_SQL, STATION_CENSUS_TABLE_SQL
+    table = PLACED_STATIONS_SQL if placed else STATION_CENSUS_TABLE_SQL
+    return f"WITH t AS ({table})\n{body}"
+
+
+def _clean(c: str) -> str:
+    return f"CASE WHEN {c} = {CENSUS_SENTINEL} THEN NULL ELSE {c} END"
+
+
+AGENCY_RIDERSHIP_SUMMARY_SQL = _with_table("""
+SELECT agency, count(*) AS station_rows,
+  count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS located_rows,
+  count(*) FILTER (WHERE population IS NOT NULL) AS census_rows,
+  avg(avg_boardings_per_day) AS mean_boardings, median(avg_boardings_per_day) AS median_boardings,
+  max(avg_boardings_per_day) AS max_boardings
+FROM t GROUP BY agency
+""")
+
+TRACT_STATION_COUNTS_SQL = _with_table("""
+SELECT state, county, tract, count(*) AS station_rows, count(DISTINCT agency) AS agencies,
+       avg(avg_boardings_per_day) AS mean_boardings
+FROM t WHERE tract IS NOT NULL GROUP BY state, county, tract
+""", placed=True)
+
+DUPLICATE_STATION_ROWS_SQL = _with_table("""
+SELECT agency, station, count(*) AS rows, count(DISTINCT avg_boardings_per_day) AS distinct_boardings
+FROM t WHERE station IS NOT NULL GROUP BY agency, station HAVING count(*) > 1
+""")
+
+BUSIEST_STATIONS_TOP_K_SQL = _with_table("""
+SELECT agency, CAST(rk AS INTEGER) AS rank, station, avg_boardings_per_day FROM (
+  SELECT *, row_number() OVER (PARTITION BY agency ORDER BY avg_boardings_per_day DESC,
+                               station COLLATE "C" ASC NULLS LAST) AS rk
+  FROM t WHERE avg_boardings_per_day IS NOT NULL)
+WHERE rk <= 10
+""")
+
+AGENCY_INDICATOR_MEANS_SQL = _with_table(
+    "SELECT agency, count(*) AS rows, "
+    + ", ".join(f"avg({_clean(c)}) AS {c}" for c in STATION_INDICATORS)
+    + " FROM t GROUP BY agency")
+
+_LONG_SQL = " UNION ALL ".join(
+    f"SELECT agency, avg_boardings_per_day AS b, '{c}' AS indicator, "
+    f"CAST({_clean(c)} AS DOUBLE) AS v FROM t" for c in STATION_INDICATORS)
+
+INDICATOR_CORRELATION_SQL = _with_table(f"""
+, l AS ({_LONG_SQL})
+SELECT agency, indicator, count(*) FILTER (WHERE b IS NOT NULL AND v IS NOT NULL) AS pairs,
+  CASE WHEN count(*) FILTER (WHERE b IS NOT NULL AND v IS NOT NULL) >= 2
+        AND stddev_pop(b) FILTER (WHERE v IS NOT NULL) > 0
+        AND stddev_pop(v) FILTER (WHERE b IS NOT NULL) > 0
+       THEN greatest(-1.0, least(1.0, covar_pop(b, v) /
+            (stddev_pop(b) FILTER (WHERE v IS NOT NULL) * stddev_pop(v) FILTER (WHERE b IS NOT NULL))))
+  END AS r
+FROM l GROUP BY agency, indicator
+""")
+
+UNMATCHED_STATION_NAMES_SQL = """
+WITH names AS (
+  SELECT DISTINCT 'mbta' AS feed, f.attributes.stop_name AS station
+  FROM (SELECT unnest(features) AS f FROM ons_pages)
+  UNION SELECT DISTINCT 'uta', f.attributes.stopname FROM (SELECT unnest(features) AS f FROM monthly_pages)
+  UNION SELECT DISTINCT 'cta', stationname FROM station_daily
+), stops AS (SELECT DISTINCT feed, station FROM gtfs_stops),
+folded AS (
+  SELECT DISTINCT feed, lower(regexp_replace(trim(station, ' \t\n\r\f' || chr(11)), '\\s+', ' ', 'g')) AS k
+  FROM stops)
+SELECT n.feed, n.station,
+  EXISTS (SELECT 1 FROM folded f WHERE f.feed = n.feed AND
+          f.k = lower(regexp_replace(trim(n.station, ' \t\n\r\f' || chr(11)), '\\s+', ' ', 'g')))
+    AS folded_match
+FROM names n
+WHERE n.station IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM stops s WHERE s.feed = n.feed AND s.station = n.station)
+"""
+
+BUSY_VS_QUIET_INDICATOR_GAP_SQL = _with_table(f"""
+, m AS (SELECT agency, median(avg_boardings_per_day) AS med FROM t GROUP BY agency),
+lab AS (SELECT t.*, coalesce(t.avg_boardings_per_day > m.med, false) AS busy
+        FROM t LEFT JOIN m ON t.agency = m.agency),
+l AS ({_LONG_SQL.replace(" FROM t", " , busy FROM lab")})
+SELECT agency, indicator,
+  count(v) FILTER (WHERE busy) AS busy_rows, count(v) FILTER (WHERE NOT busy) AS quiet_rows,
+  avg(v) FILTER (WHERE busy) AS busy_mean, avg(v) FILTER (WHERE NOT busy) AS quiet_mean,
+  avg(v) FILTER (WHERE busy) - avg(v) FILTER (WHERE NOT busy) AS gap
+FROM l GROUP BY agency, indicator
+""")

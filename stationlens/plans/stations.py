@@ -111,3 +111,80 @@ def write_station_table(df: DataFrame, out_dir: str) -> str:
 def read_station_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read the newest published station table back with its declared schema."""
     return read_csv(spark, latest_csv_folder(spark, out_dir), STATION_TABLE_SCHEMA)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables stating what the station table holds.
+
+def _contains_sql(px: str, py: str, rings: str, tol: float = 1e-9) -> str:
+    def edges(ring: str) -> str:
+        return (f"list_transform(range(1, len({ring}) + 1), lambda i: {{'x1': {ring}[i].x, "
+                f"'y1': {ring}[i].y, 'x2': {ring}[(i % len({ring})) + 1].x, "
+                f"'y2': {ring}[(i % len({ring})) + 1].y}})")
+
+    def crossings(ring: str) -> str:
+        return (f"len(list_filter({edges(ring)}, lambda e: ((e.y1 > {py}) <> (e.y2 > {py})) "
+                f"AND ({px} < (e.x2 - e.x1) * ({py} - e.y1) / (e.y2 - e.y1) + e.x1)))")
+
+    def on_edge(ring: str) -> str:
+        return (f"len(list_filter({edges(ring)}, lambda e: "
+                f"abs((e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1)) <= "
+                f"{tol} * greatest(sqrt((e.x2 - e.x1) ^ 2 + (e.y2 - e.y1) ^ 2), 1e-300) "
+                f"AND {px} BETWEEN least(e.x1, e.x2) - {tol} AND greatest(e.x1, e.x2) + {tol} "
+                f"AND {py} BETWEEN least(e.y1, e.y2) - {tol} AND greatest(e.y1, e.y2) + {tol})) > 0")
+
+    outer = f"{rings}[1]"
+    return (f"(({on_edge(outer)}) OR {crossings(outer)} % 2 = 1) AND "
+            f"len(list_filter({rings}[2:], lambda h: {crossings('h')} % 2 = 1 "
+            f"AND NOT ({on_edge('h')}))) = 0")
+
+
+def tract_of_points_sql(points: str, x: str, y: str) -> str:
+    """SQL: (x, y, state, county, tract) for each distinct point inside some tract."""
+    return f"""(
+  SELECT px AS {x}, py AS {y}, arg_min(state, geoid) AS state, arg_min(county, geoid) AS county,
+         arg_min(tract, geoid) AS tract
+  FROM (SELECT DISTINCT {x} AS px, {y} AS py FROM {points}
+        WHERE {x} IS NOT NULL AND {y} IS NOT NULL) p
+  JOIN tract_shapes t ON {_contains_sql('px', 'py', 't.rings')}
+  GROUP BY px, py
+)"""
+
+
+def _station_parts_sql() -> str:
+    from stationlens.plans import feeds, subway
+    parts = [
+        "SELECT station, avg_boardings_per_day, latitude, longitude, 'Seattle Link' AS agency, "
+        "'daily_ridership' AS dataset, line, period, notes FROM link_ridership",
+        feeds.WMATA_STATION_RIDERSHIP_SQL, feeds.MBTA_STATION_RIDERSHIP_SQL,
+        feeds.UTA_STATION_RIDERSHIP_SQL, subway.STATION_WEEK_RIDERSHIP_SQL,
+        feeds.CTA_STATION_RIDERSHIP_SQL,
+    ]
+    return " UNION ALL BY NAME ".join(f"({p})" for p in parts)
+
+
+def _station_table_sql(keep_keys: bool) -> str:
+    keys = ", k.state, k.county, k.tract" if keep_keys else ""
+    indicators = ", ".join(f"i.{c}" for c in STATION_INDICATORS)
+    from stationlens.plans.census import TRACT_INDICATORS_SQL
+    return f"""
+WITH s AS ({_station_parts_sql()}),
+k AS {tract_of_points_sql('s', 'longitude', 'latitude')},
+i AS ({TRACT_INDICATORS_SQL})
+SELECT s.station, s.avg_boardings_per_day, s.latitude, s.longitude, s.agency, s.dataset,
+       s.line, s.period, s.notes, {indicators}{keys}
+FROM s
+LEFT JOIN k ON s.longitude = k.longitude AND s.latitude = k.latitude
+LEFT JOIN i ON k.state = i.state AND k.county = i.county AND k.tract = i.tract
+"""
+
+
+STATION_CENSUS_TABLE_SQL = _station_table_sql(keep_keys=False)
+PLACED_STATIONS_SQL = _station_table_sql(keep_keys=True)
+
+STOP_TRACT_LOOKUP_SQL = f"""
+SELECT g.stop_id, k.state, k.county, k.tract
+FROM gtfs_stops g
+LEFT JOIN {tract_of_points_sql('gtfs_stops', 'stop_lon', 'stop_lat')} k
+  ON g.stop_lon = k.stop_lon AND g.stop_lat = k.stop_lat
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from stationlens.plans import census, feeds, jobs, quarterly, subway
+from stationlens.plans import (census, features, feeds, jobs, quarterly, reports, stations,
+                               subway)
 from stationlens.streaming import streams
 from tests.compare import assert_same_rows, duck
 
@@ -50,6 +51,25 @@ CASES = {
     "quarterly_lines_scan": (jobs.quarterly_lines_scan, quarterly.QUARTERLY_LINES_SCAN_SQL),
     "nyc_stream_daily": (streams.nyc_stream_daily, subway.DAILY_RIDERSHIP_SQL),
     "cta_stream_monthly": (streams.cta_stream_monthly, feeds.CTA_MONTHLY_RIDERSHIP_SQL),
+    "station_census_table": (jobs.station_census_table, stations.STATION_CENSUS_TABLE_SQL),
+    "stop_tract_lookup": (jobs.stop_tract_lookup, stations.STOP_TRACT_LOOKUP_SQL),
+    "agency_ridership_summary": (jobs.agency_ridership_summary,
+                                 reports.AGENCY_RIDERSHIP_SUMMARY_SQL),
+    "tract_station_counts": (jobs.tract_station_counts, reports.TRACT_STATION_COUNTS_SQL),
+    "duplicate_station_rows": (jobs.duplicate_station_rows, reports.DUPLICATE_STATION_ROWS_SQL),
+    "busiest_stations_top_k": (jobs.busiest_stations_top_k, reports.BUSIEST_STATIONS_TOP_K_SQL),
+    "agency_indicator_means": (jobs.agency_indicator_means, reports.AGENCY_INDICATOR_MEANS_SQL),
+    "indicator_correlation": (jobs.indicator_correlation, reports.INDICATOR_CORRELATION_SQL),
+    "unmatched_station_names": (jobs.unmatched_station_names,
+                                reports.UNMATCHED_STATION_NAMES_SQL),
+    "busy_vs_quiet_indicator_gap": (jobs.busy_vs_quiet_indicator_gap,
+                                    reports.BUSY_VS_QUIET_INDICATOR_GAP_SQL),
+    "agency_median_label": (jobs.agency_median_label, features.AGENCY_MEDIAN_LABEL_SQL),
+    "agency_percentile_ranks": (jobs.agency_percentile_ranks,
+                                features.AGENCY_PERCENTILE_RANKS_SQL),
+    "agency_one_hot": (jobs.agency_one_hot, features.AGENCY_ONE_HOT_SQL),
+    "feature_column_medians": (jobs.feature_column_medians, features.FEATURE_COLUMN_MEDIANS_SQL),
+    "station_feature_table": (jobs.station_feature_table, features.STATION_FEATURE_TABLE_SQL),
 }
 
 
