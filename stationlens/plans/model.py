@@ -164,3 +164,32 @@ def fixed_score_metrics(features: DataFrame) -> DataFrame:
               .where(F.col("logit").isNotNull()))
     return binary_metrics(scored, ["agency"]).select(
         "agency", "rows", "log_loss", "accuracy", "f1", "auc")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statement for the stand-in score metrics, over the feature table.
+
+def _fixed_score_sql() -> str:
+    from stationlens.plans.features import STATION_FEATURE_TABLE_SQL
+    return f"""
+WITH f AS ({STATION_FEATURE_TABLE_SQL}),
+s AS (SELECT agency, 4 * pct_commute_by_transit + 2 * population - 3 AS z,
+             CASE WHEN above_median THEN 1.0 ELSE 0.0 END AS y FROM f),
+s2 AS (SELECT *, CASE WHEN 1 / (1 + exp(-z)) > 0.5 THEN 1.0 ELSE 0.0 END AS p FROM s
+       WHERE z IS NOT NULL),
+a AS (SELECT agency,
+        sum(CASE WHEN pz.z > nz.z THEN 1.0 WHEN pz.z = nz.z THEN 0.5 ELSE 0.0 END) AS won,
+        count(*) AS pairs
+      FROM s2 pz JOIN s2 nz USING (agency) WHERE pz.y = 1 AND nz.y = 0 GROUP BY agency)
+SELECT s2.agency, count(*) AS rows,
+  avg(greatest(z, 0) - z * y + ln(1 + exp(-abs(z)))) AS log_loss,
+  avg(CASE WHEN p = y THEN 1.0 ELSE 0.0 END) AS accuracy,
+  coalesce(2.0 * count(*) FILTER (WHERE p = 1 AND y = 1) /
+    nullif(2 * count(*) FILTER (WHERE p = 1 AND y = 1) + count(*) FILTER (WHERE p = 1 AND y = 0)
+           + count(*) FILTER (WHERE p = 0 AND y = 1), 0), 0.0) AS f1,
+  any_value(a.won / a.pairs) AS auc
+FROM s2 LEFT JOIN a ON s2.agency = a.agency GROUP BY s2.agency
+"""
+
+
+FIXED_SCORE_METRICS_SQL = _fixed_score_sql()

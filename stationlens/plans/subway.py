@@ -394,3 +394,10 @@ SELECT src_order, 'bad_ridership', ridership FROM parsed WHERE rides IS NULL
 UNION ALL
 SELECT src_order, 'bad_location', latitude FROM parsed WHERE lat IS NULL OR lon IS NULL
 """
+
+HEAVY_HITTERS_SQL = "WITH " + _RECORDS_SQL + r""", c AS (
+  SELECT station_complex_id, coalesce(sum(rides), 0) AS r FROM parsed GROUP BY ALL
+)
+SELECT station_complex_id, r / nullif(sum(r) OVER (), 0) AS share_estimate
+FROM c QUALIFY share_estimate >= 0.01
+"""

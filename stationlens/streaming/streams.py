@@ -216,3 +216,34 @@ def nyc_stream_late_split(spark: SparkSession, base_dir: str) -> DataFrame:
     main, _ = run_late_split(spark, f"{base_dir.rstrip('/')}/subway_hourly.parquet",
                              StreamRun.fresh(spark, "nyc-late-split"))
     return main
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables stating the final streamed results.
+
+STATION_TOTALS_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM subway_hourly)
+SELECT station_complex_id,
+  coalesce(sum(CASE WHEN regexp_matches(regexp_replace(ridership, '^\s+|\s+$', '', 'g'),
+                          '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+               THEN CAST(regexp_replace(ridership, '^\s+|\s+$', '', 'g') AS DOUBLE) END), 0)
+    AS ridership,
+  count(*) AS records, max(src_order) AS last_src_order
+FROM r GROUP BY station_complex_id
+"""
+
+
+def _late_split_sql() -> str:
+    from stationlens.plans.subway import _RECORDS_SQL
+    return "WITH " + _RECORDS_SQL + r""", s AS (
+  SELECT *, max(ts) OVER (ORDER BY src_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS seen
+  FROM parsed WHERE ts IS NOT NULL
+)
+SELECT borough, ts AS hour, coalesce(sum(rides), 0) AS ridership, count(*) AS records
+FROM s WHERE seen IS NULL OR NOT (seen - ts > INTERVAL 24 HOUR)
+GROUP BY borough, ts
+"""
+
+
+LATE_SPLIT_MAIN_SQL = _late_split_sql()

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from stationlens.plans import (census, features, feeds, jobs, quarterly, reports, stations,
-                               subway)
+from stationlens.plans import (census, features, feeds, jobs, model, quarterly, reports,
+                               stations, subway)
 from stationlens.streaming import streams
 from tests.compare import assert_same_rows, duck
 
@@ -70,6 +70,10 @@ CASES = {
     "agency_one_hot": (jobs.agency_one_hot, features.AGENCY_ONE_HOT_SQL),
     "feature_column_medians": (jobs.feature_column_medians, features.FEATURE_COLUMN_MEDIANS_SQL),
     "station_feature_table": (jobs.station_feature_table, features.STATION_FEATURE_TABLE_SQL),
+    "fixed_score_metrics": (jobs.fixed_score_metrics, model.FIXED_SCORE_METRICS_SQL),
+    "nyc_heavy_hitters_approx": (jobs.nyc_heavy_hitters_approx, subway.HEAVY_HITTERS_SQL),
+    "nyc_stream_station_totals": (streams.nyc_stream_station_totals, streams.STATION_TOTALS_SQL),
+    "nyc_stream_late_split": (streams.nyc_stream_late_split, streams.LATE_SPLIT_MAIN_SQL),
 }
 
 
