@@ -58,3 +58,8 @@ def row_mean(columns: list[Column]) -> Column:
 def tag(df: DataFrame, **constants: str) -> DataFrame:
     """Add constant provenance columns such as agency and dataset."""
     return df.withColumns({k: F.lit(v) for k, v in constants.items()})
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct non-NULL values of a column (for example agency labels)."""
+    return df.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.functions.census import CENSUS_SENTINEL, STATION_INDICATORS
+from stationlens.operators.aggregates import distinct_values
 from stationlens.operators.lineage import freeze
 from stationlens.operators.ranking import exact_column_medians, exact_medians, percentile_ranks
 
@@ -79,6 +80,19 @@ def one_hot(df: DataFrame, column: str = "agency",
                            for name, value in labels})
 
 
+def dummy_labels(df: DataFrame, column: str = "agency", prefix: str = "agency_"
+                 ) -> list[tuple[str, str]]:
+    """(column name, value) pairs for every distinct value, in sorted order.
+
+    The distinct values (a handful of labels) are the only thing brought to
+    the driver; names are the prefix plus the value lower-cased with runs of
+    non-alphanumerics as '_'.
+    """
+    import re
+    values = [r[0] for r in distinct_values(df, column).collect()]
+    return [(prefix + re.sub(r"[^0-9a-z]+", "_", v.lower()).strip("_"), v) for v in values]
+
+
 def fractions(df: DataFrame, columns: list[str] = FRACTIONS) -> DataFrame:
     return df.withColumns({c: F.col(c) / 100.0 for c in columns})
 

@@ -103,9 +103,26 @@ def station_census_table(spark: SparkSession, base_dir: str,
     return attach_census(stacked, tracts, indicators, cell_size, keep_keys)
 
 
-def write_station_table(df: DataFrame, out_dir: str) -> str:
+# Stacking order of the agencies, used to order the published table.
+AGENCY_ORDER = ["Seattle Link", "WMATA", "MBTA", "UTA", "NYC Subway", "Chicago CTA"]
+
+
+def order_stations(df: DataFrame) -> DataFrame:
+    """Sort rows by agency in stacking order, then station and coordinates.
+
+    A global sort (range-partitioned, so it spreads over tasks) that makes
+    the published file order repeatable; unknown agencies go last.
+    """
+    rank = F.coalesce(F.array_position(F.array(*[F.lit(a) for a in AGENCY_ORDER]),
+                                       F.col("agency")), F.lit(len(AGENCY_ORDER) + 1))
+    return df.orderBy(rank, F.col("agency"), F.col("station"), F.col("latitude"),
+                      F.col("longitude"), F.col("avg_boardings_per_day"))
+
+
+def write_station_table(df: DataFrame, out_dir: str, ordered: bool = True) -> str:
     """Write the station table as one headered CSV folder and publish it."""
-    return write_csv(df.select(*STATION_TABLE_COLUMNS), out_dir)
+    table = df.select(*STATION_TABLE_COLUMNS)
+    return write_csv(order_stations(table) if ordered else table, out_dir)
 
 
 def read_station_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -118,3 +118,11 @@ def test_top_k_matches_sorting(spark):
         ordered = sorted((r for r in rows if r[0] == a), key=lambda r: (-r[2], r[1]))[:10]
         want += [(a, i + 1, s, v) for i, (_, s, v) in enumerate(ordered)]
     assert got == sorted(want)
+
+
+def test_dummy_labels_discovered_in_sorted_order(spark):
+    from stationlens.plans.features import dummy_labels
+    df = spark.createDataFrame([("NYC Subway",), ("MBTA",), (None,), ("Chicago CTA",)],
+                               "agency string")
+    assert dummy_labels(df) == [("agency_chicago_cta", "Chicago CTA"), ("agency_mbta", "MBTA"),
+                                ("agency_nyc_subway", "NYC Subway")]

@@ -47,3 +47,17 @@ def test_first_non_null_per_column(spark):
            .agg(first_non_null("lat", "o").alias("lat"), first_non_null("lon", "o").alias("lon"))
            .collect())
     assert [(r.lat, r.lon) for r in out] == [(2.0, 5.0)]
+
+
+def test_json_records_round_trip(spark, tmp_dir):
+    import json
+    import os
+
+    from stationlens.sources.json_files import read_json_records
+    # Made-up export records, one with a missing field.
+    records = [{"station_complex_id": "1", "ridership": "12"}, {"station_complex_id": "2"}]
+    path = os.path.join(tmp_dir, "export.json")
+    with open(path, "w") as fh:
+        json.dump(records, fh)
+    df = read_json_records(spark, path, "station_complex_id string, ridership string")
+    assert [tuple(r) for r in df.collect()] == [("1", "12"), ("2", None)]
