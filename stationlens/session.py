@@ -33,11 +33,13 @@ def build_session(app_name: str = "stationlens", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, stream state and job outputs.
 
-    On a cluster this must be set (to shared storage such as HDFS or an object
-    store); jobs only read it. Checkpoints, stream state and job outputs that
-    have no caller-given home are placed below it.
+    On a cluster ``spark.checkpoint.dir`` names shared storage (HDFS, an
+    object store) and is used as is. When a session leaves it unset, the
+    folder ``_checkpoints`` below the session's warehouse directory is used
+    instead: the warehouse is the storage the session already writes its
+    tables to, so it is shared whenever tables are.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,8 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

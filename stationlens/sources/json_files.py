@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType,
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str,
                       multiline: bool = True) -> DataFrame:
     """Read a JSON array of flat records (or JSON lines) with a declared schema.
 
