@@ -48,3 +48,20 @@ def test_census_fetch_retries_until_usable(spark, sf01):
     last = got.groupBy("state", "county").agg(F.max_by("http_status", "fetched_at").alias("s"))
     assert {r.s for r in last.collect()} <= {200, 404, 429, 500, 503}
     assert got.select("state", "county").distinct().count() == counties.count()
+
+
+def test_layer_ingest_resumes_after_partial_run(spark, sf01, tmp_dir):
+    fetcher = f"recorded-layer:{sf01}/ons_pages.parquet"
+    out = f"{tmp_dir}/layer"
+    layer.register(spark)
+    # A run that stopped after committing the first two ranges.
+    (spark.read.format("maplayer").option("fetcher", fetcher).option("page_size", "50")
+     .option("pages_per_partition", "1").option("ranges", "[0, 1]").load()
+     .write.partitionBy("range_id").parquet(out))
+    assert layer.completed_ranges(spark, out) == [0, 1]
+    raw = layer.ingest_layer(spark, fetcher, out, page_size=50, pages_per_partition=1)
+    offsets = [r.result_offset for r in raw.select("result_offset").collect()]
+    assert len(offsets) == len(set(offsets))
+    got = ingest.flatten_features(layer.parse_pages(raw, ONS_PAGES))
+    want = feeds.ons_features(spark.read.parquet(f"{sf01}/ons_pages.parquet"))
+    assert _rows(got) == _rows(want)
