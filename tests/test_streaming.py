@@ -98,3 +98,37 @@ def test_late_split_matches_batch_definition(spark, sf01, tmp_dir):
         F.count(F.lit(1)).alias("records"))
     assert _rows(main, ["borough", "hour", "records"]) == _rows(
         want_main, ["borough", "hour", "records"])
+
+
+def test_late_split_restart_gives_same_result(spark, sf01, tmp_dir):
+    paths = _chunks(spark, f"{sf01}/subway_hourly.parquet", f"{tmp_dir}/chunks", "src_order", 4)
+    source = f"{tmp_dir}/source"
+    run = streams.StreamRun(checkpoint=f"{tmp_dir}/ck", output=f"{tmp_dir}/out")
+    _link_files(paths, source, 2)
+    streams.run_late_split(spark, source, run, max_files=1)
+    _link_files(paths, source, 4)
+    main, late = streams.run_late_split(spark, source, run, max_files=1)
+    whole = streams.StreamRun(checkpoint=f"{tmp_dir}/ck2", output=f"{tmp_dir}/out2")
+    main_once, late_once = streams.run_late_split(spark, source, whole)
+    cols = ["borough", "hour", "records"]
+    assert _rows(main, cols) == _rows(main_once, cols)
+    assert sorted(r.src_order for r in late.collect()) == sorted(
+        r.src_order for r in late_once.collect())
+
+
+def test_monthly_stream_drops_copies_across_batches(spark, sf01, tmp_dir):
+    daily = spark.read.parquet(f"{sf01}/station_daily.parquet")
+    source = f"{tmp_dir}/source"
+    # The same rows delivered again in a later file.
+    daily.coalesce(1).write.parquet(f"{tmp_dir}/chunks/a")
+    daily.limit(100).coalesce(1).write.parquet(f"{tmp_dir}/chunks/b")
+    _link_files([f"{tmp_dir}/chunks/a", f"{tmp_dir}/chunks/b"], source, 2)
+    assert len(os.listdir(source)) == 2
+    run = streams.StreamRun(checkpoint=f"{tmp_dir}/ck", output=f"{tmp_dir}/out")
+    got = streams.run_monthly_rides(spark, source, run, max_files=1)
+    # Two micro-batches ran; the second held only copies and changed nothing.
+    commits = [f for f in os.listdir(f"{run.checkpoint}/commits") if f.isdigit()]
+    assert sorted(commits) == ["0", "1"]
+    want = feeds.cta_monthly_ridership(daily)
+    cols = ["station_id", "month", "rides", "days"]
+    assert _rows(got, cols) == _rows(want, cols)
