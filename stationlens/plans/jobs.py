@@ -56,7 +56,9 @@ def nyc_station_ridership(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nyc_busier_than_median(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = nyc_station_ridership(spark, base_dir)
+    # The station averages are read twice (median, then the label join), so
+    # they are materialised once rather than recomputed from the export.
+    rows = freeze(nyc_station_ridership(spark, base_dir))
     labelled = features.median_label(rows)
     return labelled.select("station", "avg_boardings_per_day", "agency", "above_median")
 

@@ -126,3 +126,15 @@ def test_dummy_labels_discovered_in_sorted_order(spark):
                                "agency string")
     assert dummy_labels(df) == [("agency_chicago_cta", "Chicago CTA"), ("agency_mbta", "MBTA"),
                                 ("agency_nyc_subway", "NYC Subway")]
+
+
+def test_prefix_totals_paths_agree(spark, monkeypatch):
+    from stationlens.operators import ranking
+    rng = random.Random(9)
+    rows = [(f"g{rng.randrange(4)}", float(rng.randrange(50)), 1) for _ in range(3000)]
+    keyed = (spark.createDataFrame(rows, "g string, v double, w int")
+             .groupBy("g", "v").agg(F.sum("w").alias("w")))
+    small = sorted(tuple(r) for r in ranking.prefix_totals(keyed, ["g"], ["v"], "w").collect())
+    monkeypatch.setattr(ranking, "SMALL_KEYED_ROWS", 0)
+    large = sorted(tuple(r) for r in ranking.prefix_totals(keyed, ["g"], ["v"], "w").collect())
+    assert small == large
