@@ -112,7 +112,7 @@ def indicator_columns() -> list[Column]:
     """The 22 indicator expressions over a row holding the 48 variables as text."""
     exprs: dict[str, Column] = {}
     for name, variable in COPIED:
-        exprs[name] = census_number(variable).cast("bigint")
+        exprs[name] = census_number(variable).try_cast("bigint")
     exprs[GINI[0]] = census_number(GINI[1])
     for name, parts, total in SHARES:
         exprs[name] = share_pct(parts, total)

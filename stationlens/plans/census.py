@@ -134,7 +134,7 @@ def _indicator_sql() -> str:
     from stationlens.functions.census import COMPLEMENTS, COPIED, GINI, SHARES
     exprs = {}
     for name, v in COPIED:
-        exprs[name] = f"CAST({_num_sql(v)} AS BIGINT)"
+        exprs[name] = f"TRY_CAST({_num_sql(v)} AS BIGINT)"
     exprs[GINI[0]] = _num_sql(GINI[1])
     for name, parts, total in SHARES:
         num = " + ".join(_num_sql(p) for p in parts)

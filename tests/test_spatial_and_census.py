@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 import duckdb
 from pyspark.sql import functions as F
 
@@ -141,3 +143,26 @@ def test_station_table_csv_round_trip(spark, sf01, tmp_dir):
     # A second write is published and read instead of the first.
     stations.write_station_table(table.limit(3), out)
     assert stations.read_station_table(spark, out).count() == 3
+
+
+def test_indicator_formulas(spark):
+    import datetime as dt
+
+    from stationlens.functions.census import CENSUS_VARIABLES
+    values = {v: "100" for v in CENSUS_VARIABLES}
+    values.update({"B01001_003E": "5", "B01001_027E": "5", "B25003_001E": "0",
+                   "B19013_001E": "-666666666", "B19301_001E": "", "B27010_001E": "200",
+                   "B27010_017E": "10", "B27010_033E": "10", "B27010_050E": None,
+                   "B01003_001E": "99999999999999999999"})
+    header = CENSUS_VARIABLES + ["state", "county", "tract"]
+    row = [values[v] for v in CENSUS_VARIABLES] + ["01", "001", "000100"]
+    body = json.dumps([header, row])
+    df = spark.createDataFrame([(1, "01", "001", dt.datetime(2025, 1, 1), 200, body)],
+                               ACS_RESPONSES)
+    out = census.tract_indicators(df).first()
+    assert out.median_income == -666666666 and out.per_capita_income is None
+    assert out.population is None  # too large for a count: NULL, not an error
+    assert out.percent_under_5 == pytest.approx(100.0 * 10 / 99999999999999999999.0)
+    assert out.pct_renter_occupied is None  # zero denominator
+    assert out.pct_with_health_insurance is None  # one part missing
+    assert out.pct_with_internet == pytest.approx(0.0)
