@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,7 +99,7 @@ def completed_ranges(spark: SparkSession, out_dir: str) -> list[int]:
     """Range ids already committed below ``out_dir`` (empty when nothing is)."""
     try:
         done = spark.read.parquet(out_dir).select("range_id").distinct()
-    except Exception:  # nothing written yet
+    except AnalysisException:  # nothing written yet
         return []
     return sorted(r[0] for r in done.collect())
 

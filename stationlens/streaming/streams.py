@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,7 +171,7 @@ def late_split_writer(spark: SparkSession, out: str, late_hours: float = LATE_HO
             prior = (spark.read.parquet(progress).where(F.col(BATCH) < batch_id)
                      .agg(F.max("max_src_order").alias("max_src_order"),
                           F.max("max_ts").alias("seen_before")))
-        except Exception:  # no batch has finished yet
+        except AnalysisException:  # no batch has finished yet
             prior = spark.createDataFrame(
                 [(None, None)], "max_src_order bigint, seen_before timestamp_ntz")
         prior_row = prior.first()
