@@ -364,3 +364,10 @@ def census_api_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     counties = ingest.counties_with_stations(_station_rows(spark, base_dir))
     fetcher = f"recorded-census:{base_dir.rstrip('/')}/acs_responses.parquet"
     return ingest.fetch_census_responses(counties, fetcher)
+
+
+def station_tract_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every station row with the tract it was placed in (NULL keys when none)."""
+    return _station_rows(spark, base_dir).select(
+        "station", "agency", "avg_boardings_per_day", "latitude", "longitude",
+        "state", "county", "tract")

@@ -205,3 +205,8 @@ FROM gtfs_stops g
 LEFT JOIN {tract_of_points_sql('gtfs_stops', 'stop_lon', 'stop_lat')} k
   ON g.stop_lon = k.stop_lon AND g.stop_lat = k.stop_lat
 """
+
+STATION_TRACT_ASSIGNMENT_SQL = f"""
+SELECT station, agency, avg_boardings_per_day, latitude, longitude, state, county, tract
+FROM ({PLACED_STATIONS_SQL})
+"""

@@ -74,6 +74,8 @@ CASES = {
     "nyc_heavy_hitters_approx": (jobs.nyc_heavy_hitters_approx, subway.HEAVY_HITTERS_SQL),
     "nyc_stream_station_totals": (streams.nyc_stream_station_totals, streams.STATION_TOTALS_SQL),
     "nyc_stream_late_split": (streams.nyc_stream_late_split, streams.LATE_SPLIT_MAIN_SQL),
+    "station_tract_assignment": (jobs.station_tract_assignment,
+                                 stations.STATION_TRACT_ASSIGNMENT_SQL),
 }
 
 
