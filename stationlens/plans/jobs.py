@@ -371,3 +371,12 @@ def station_tract_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     return _station_rows(spark, base_dir).select(
         "station", "agency", "avg_boardings_per_day", "latitude", "longitude",
         "state", "county", "tract")
+
+
+def feed_coverage_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations reporting and total boardings per agency and month, across feeds."""
+    return reports.feed_coverage_by_month(
+        nyc_daily_ridership(spark, base_dir),
+        feeds.daily_rows(_t(spark, base_dir, "station_daily")),
+        feeds.monthly_features(_t(spark, base_dir, "monthly_pages")),
+        feeds.metro_features(_t(spark, base_dir, "metro_pages")))

@@ -76,6 +76,7 @@ CASES = {
     "nyc_stream_late_split": (streams.nyc_stream_late_split, streams.LATE_SPLIT_MAIN_SQL),
     "station_tract_assignment": (jobs.station_tract_assignment,
                                  stations.STATION_TRACT_ASSIGNMENT_SQL),
+    "feed_coverage_by_month": (jobs.feed_coverage_by_month, reports.FEED_COVERAGE_BY_MONTH_SQL),
 }
 
 
