@@ -380,3 +380,8 @@ def feed_coverage_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
         feeds.daily_rows(_t(spark, base_dir, "station_daily")),
         feeds.monthly_features(_t(spark, base_dir, "monthly_pages")),
         feeds.metro_features(_t(spark, base_dir, "metro_pages")))
+
+
+def quarterly_stop_ridership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean weekday ons and offs per stop of the quarterly export."""
+    return quarterly.quarterly_stop_ridership(quarterly_lines_parse(spark, base_dir))

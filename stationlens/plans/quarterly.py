@@ -60,3 +60,23 @@ QUARTERLY_LINES_SCAN_SQL = """
 SELECT line_no, value, 'Portland TriMet' AS agency, 'quarterly_ridership' AS dataset
 FROM quarterly_lines
 """
+
+
+def quarterly_stop_ridership(records: DataFrame, agency: str = QUARTERLY_AGENCY) -> DataFrame:
+    """Mean weekday boardings per stop over the parsed quarterly records.
+
+    One row per stop id: the most common name (ties to the smaller text),
+    the number of (year, quarter, line) records, and the mean of the non-NULL
+    weekday ons and offs.
+    """
+    names = records.groupBy("stop_id", "stop_name").agg(F.count(F.lit(1)).alias("_n"))
+    main = names.groupBy("stop_id").agg(
+        F.min(F.struct((-F.col("_n")).alias("k"), F.col("stop_name").alias("name")))
+        .getField("name").alias("stop_name"))
+    stats = records.groupBy("stop_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg("avg_weekday_ons").alias("avg_weekday_ons"),
+        F.avg("avg_weekday_offs").alias("avg_weekday_offs"))
+    return stats.join(main, "stop_id").select(
+        "stop_id", "stop_name", "records", "avg_weekday_ons", "avg_weekday_offs",
+        F.lit(agency).alias("agency"))

@@ -65,3 +65,26 @@ def test_parse_on_table(spark, sf01):
     df = spark.read.parquet(f"{sf01}/quarterly_lines.parquet")
     records, _ = quarterly.quarterly_lines_parse(df)
     assert sorted(tuple(r) for r in records.collect()) == _brute_force(lines)
+
+
+def test_stop_ridership_matches_brute_force(spark, sf01):
+    from stationlens.plans import jobs
+    con = duckdb.connect()
+    lines = con.execute(f"SELECT line_no, value FROM read_parquet('{sf01}/quarterly_lines.parquet')"
+                        ).fetchall()
+    recs = _brute_force(lines)
+    want = {}
+    for stop in {r[3] for r in recs}:
+        mine = [r for r in recs if r[3] == stop]
+        counts = {}
+        for r in mine:
+            counts[r[4]] = counts.get(r[4], 0) + 1
+        name = sorted(counts, key=lambda n: (-counts[n], n))[0]
+        ons = [r[6] for r in mine if r[6] is not None]
+        want[stop] = (name, len(mine), sum(ons) / len(ons) if ons else None)
+    got = {r.stop_id: (r.stop_name, r.records, r.avg_weekday_ons)
+           for r in jobs.quarterly_stop_ridership(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:2] == want[k][:2]
+        assert abs(got[k][2] - want[k][2]) < 1e-9
