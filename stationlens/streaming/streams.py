@@ -15,13 +15,15 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationlens.functions.parsing import export_timestamp, lenient_double
 from stationlens.operators.aggregates import sum_or_zero
 from stationlens.plans.subway import LATE_BLOCK, flag_late
 from stationlens.session import scratch_path
 from stationlens.sources.schemas import STATION_DAILY, SUBWAY_HOURLY
-from stationlens.streaming.sinks import BATCH, changelog_writer, latest_per_key, write_batch
+from stationlens.streaming.sinks import (BATCH, changelog_writer, latest_per_key, read_log,
+                                        write_batch)
 
 # Copies of a record share its src_order and arrive next to it; dedup state
 # is kept for this many positions behind the newest one and then evicted.
@@ -87,10 +89,10 @@ def daily_ridership_stream(hourly: DataFrame) -> DataFrame:
 
 def run_daily_ridership(spark: SparkSession, source: str, run: StreamRun,
                         max_files: int | None = None) -> DataFrame:
-    stream = table_stream(spark, source, SUBWAY_HOURLY, max_files)
-    _run(daily_ridership_stream(stream), run, changelog_writer(run.output))
+    query = daily_ridership_stream(table_stream(spark, source, SUBWAY_HOURLY, max_files))
+    _run(query, run, changelog_writer(run.output))
     return latest_per_key(spark, run.output, ["station_complex_id", "date"],
-                          ["ridership", "records"])
+                          ["ridership", "records"], query.schema)
 
 
 def nyc_stream_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,10 +113,10 @@ def station_totals_stream(hourly: DataFrame) -> DataFrame:
 
 def run_station_totals(spark: SparkSession, source: str, run: StreamRun,
                        max_files: int | None = None) -> DataFrame:
-    stream = table_stream(spark, source, SUBWAY_HOURLY, max_files)
-    _run(station_totals_stream(stream), run, changelog_writer(run.output))
+    query = station_totals_stream(table_stream(spark, source, SUBWAY_HOURLY, max_files))
+    _run(query, run, changelog_writer(run.output))
     return latest_per_key(spark, run.output, ["station_complex_id"],
-                          ["ridership", "records", "last_src_order"])
+                          ["ridership", "records", "last_src_order"], query.schema)
 
 
 def nyc_stream_station_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,10 +141,10 @@ def monthly_rides_stream(daily: DataFrame) -> DataFrame:
 
 def run_monthly_rides(spark: SparkSession, source: str, run: StreamRun,
                       max_files: int | None = None) -> DataFrame:
-    stream = table_stream(spark, source, STATION_DAILY, max_files)
-    _run(monthly_rides_stream(stream), run, changelog_writer(run.output))
+    query = monthly_rides_stream(table_stream(spark, source, STATION_DAILY, max_files))
+    _run(query, run, changelog_writer(run.output))
     return latest_per_key(spark, run.output, ["station_id", "month"],
-                          ["rides", "days", "avg_daily_rides"])
+                          ["rides", "days", "avg_daily_rides"], query.schema)
 
 
 def cta_stream_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,6 +156,13 @@ def cta_stream_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ late split
 
 LATE_HOURS = 24.0
+LATE_SPLIT_MAIN_SCHEMA = T.StructType([
+    T.StructField("borough", T.StringType()), T.StructField("hour", T.TimestampNTZType()),
+    T.StructField("ridership", T.DoubleType()), T.StructField("records", T.LongType())])
+LATE_RECORDS_SCHEMA = T.StructType([
+    T.StructField("src_order", T.LongType()), T.StructField("borough", T.StringType()),
+    T.StructField("transit_timestamp", T.TimestampNTZType()),
+    T.StructField("ridership", T.StringType()), T.StructField("lateness_hours", T.DoubleType())])
 
 
 def late_split_writer(spark: SparkSession, out: str, late_hours: float = LATE_HOURS):
@@ -205,10 +214,11 @@ def run_late_split(spark: SparkSession, source: str, run: StreamRun,
     """(main per-borough hourly result, late records side table)."""
     stream = table_stream(spark, source, SUBWAY_HOURLY, max_files)
     _run(stream, run, late_split_writer(spark, run.output, late_hours), mode="append")
-    main = (spark.read.parquet(f"{run.output}/main").groupBy("borough", "hour")
+    main = (read_log(spark, f"{run.output}/main", LATE_SPLIT_MAIN_SCHEMA)
+            .groupBy("borough", "hour")
             .agg(F.sum("ridership").alias("ridership"),
                  F.sum("records").cast("bigint").alias("records")))
-    late = spark.read.parquet(f"{run.output}/late").drop(BATCH)
+    late = read_log(spark, f"{run.output}/late", LATE_RECORDS_SCHEMA).drop(BATCH)
     return main, late
 
 

@@ -132,3 +132,14 @@ def test_monthly_stream_drops_copies_across_batches(spark, sf01, tmp_dir):
     want = feeds.cta_monthly_ridership(daily)
     cols = ["station_id", "month", "rides", "days"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_streams_over_empty_input(spark, sf01, tmp_dir):
+    # An export with no rows at all still gives an (empty) result.
+    empty = spark.read.parquet(f"{sf01}/subway_hourly.parquet").limit(0)
+    empty.write.parquet(f"{tmp_dir}/source")
+    run = streams.StreamRun(checkpoint=f"{tmp_dir}/ck", output=f"{tmp_dir}/out")
+    assert streams.run_daily_ridership(spark, f"{tmp_dir}/source", run).count() == 0
+    run2 = streams.StreamRun(checkpoint=f"{tmp_dir}/ck2", output=f"{tmp_dir}/out2")
+    main, late = streams.run_late_split(spark, f"{tmp_dir}/source", run2)
+    assert main.count() == 0 and late.count() == 0
