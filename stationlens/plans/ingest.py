@@ -74,3 +74,14 @@ def fetch_census_responses(counties: DataFrame, fetcher: str,
     ship_package(counties.sparkSession)
     spread = counties.repartition("state", "county")
     return spread.mapInPandas(_fetch_partition(fetcher, max_attempts), ACS_RESPONSES)
+
+
+# Reference SQL (DuckDB): ingesting the recorded hourly-boardings layer yields
+# every layer position once, with its attributes and point coordinates.
+def _layer_sql() -> str:
+    from stationlens.plans.feeds import _features_sql
+    return (f"SELECT feature_offset, a.*, g.x AS longitude, g.y AS latitude "
+            f"FROM {_features_sql('ons_pages')}")
+
+
+LAYER_FEATURES_SQL = _layer_sql()
