@@ -139,13 +139,17 @@ def percentile_ranks(df: DataFrame, row_id: str, groups: list[str], columns: lis
     """Average-tie percentile rank of each column within its group.
 
     Rank = (values below + (ties + 1) / 2) / non-null count, in (0, 1]; NULL
-    values stay NULL. Returns ``row_id`` plus one rank column per input column.
+    values stay NULL. Returns ``row_id`` plus one rank column per input column
+    for rows with at least one non-NULL value; callers left-join it back.
     """
     long = long_format(df, [row_id, *groups], columns)
     ranks = value_ranks(long, [*groups, "column"], "value")
     scored = ranks.select(
         *groups, "column", "value",
         ((F.col("below") + (F.col("ties") + 1) / 2.0) / F.col("n")).alias("_pct"))
-    joined = long.join(scored, on=[*groups, "column", "value"], how="left")
+    # NULL values have no rank; leaving them out of the join keeps a mostly
+    # empty column from piling its rows into the single NULL-key partition.
+    present = long.where(F.col("value").isNotNull())
+    joined = present.join(scored, on=[*groups, "column", "value"], how="inner")
     wide = joined.groupBy(row_id).pivot("column", columns).agg(F.first("_pct"))
     return wide.select(row_id, *[F.col(c).cast("double").alias(c) for c in columns])
