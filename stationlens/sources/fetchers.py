@@ -13,6 +13,7 @@ import datetime as dt
 import json
 from functools import lru_cache
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 
@@ -37,7 +38,17 @@ class RecordedLayer:
         return tuple(by_position[k] for k in sorted(by_position))
 
     def count(self) -> int:
-        return len(self._features(self.path))
+        """Number of layer positions: the end of the furthest recorded page.
+
+        Computed with Arrow kernels on the offsets and list lengths, without
+        turning features into Python objects.
+        """
+        table = pq.read_table(self.path, columns=["result_offset", "features"])
+        if table.num_rows == 0:
+            return 0
+        lengths = pc.fill_null(pc.list_value_length(table["features"]), 0)
+        ends = pc.add(table["result_offset"], lengths)
+        return int(pc.max(ends).as_py() or 0)
 
     def page(self, offset: int, size: int) -> str:
         """JSON text of one page: {"features": [...]} with up to ``size`` features."""
