@@ -11,7 +11,6 @@ exact group-wide running totals.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,20 +39,15 @@ def prefix_totals(keyed: DataFrame, groups: list[str], order: list[str], weight:
     ``below`` = sum of ``weight`` over rows of the same group that come strictly
     earlier; ``total`` = the group's sum. Other columns pass through.
     """
-    # Keep the keyed rows for the size check and the computation that follows,
-    # so the plan that produced them runs once; the result is checkpointed,
-    # which lets the cached copy be released again.
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if keyed.limit(SMALL_KEYED_ROWS + 1).count() <= SMALL_KEYED_ROWS:
-            return freeze(_prefix_totals_small(keyed, groups, order, weight, below, total))
-        n = slices or _slices(keyed)
-        ranged = keyed.repartitionByRange(n, *[F.col(c) for c in groups + order])
-        # Freeze the slice assignment: range bounds come from sampling, and a
-        # recomputation must not move rows between slices.
-        ranged = freeze(ranged.withColumn(_PART, F.spark_partition_id()))
-    finally:
-        keyed.unpersist()
+    # The size check reads ``keyed`` once more; callers pass reduced rows over
+    # materialised inputs, so that second read is cheap.
+    if keyed.limit(SMALL_KEYED_ROWS + 1).count() <= SMALL_KEYED_ROWS:
+        return _prefix_totals_small(keyed, groups, order, weight, below, total)
+    n = slices or _slices(keyed)
+    ranged = keyed.repartitionByRange(n, *[F.col(c) for c in groups + order])
+    # Freeze the slice assignment: range bounds come from sampling, and a
+    # recomputation must not move rows between slices.
+    ranged = freeze(ranged.withColumn(_PART, F.spark_partition_id()))
     earlier = (Window.partitionBy(_PART, *groups).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
