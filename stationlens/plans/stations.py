@@ -113,8 +113,8 @@ def order_stations(df: DataFrame) -> DataFrame:
     A global sort (range-partitioned, so it spreads over tasks) that makes
     the published file order repeatable; unknown agencies go last.
     """
-    rank = F.coalesce(F.array_position(F.array(*[F.lit(a) for a in AGENCY_ORDER]),
-                                       F.col("agency")), F.lit(len(AGENCY_ORDER) + 1))
+    position = F.array_position(F.array(*[F.lit(a) for a in AGENCY_ORDER]), F.col("agency"))
+    rank = F.when(position > 0, position).otherwise(F.lit(len(AGENCY_ORDER) + 1))
     return df.orderBy(rank, F.col("agency"), F.col("station"), F.col("latitude"),
                       F.col("longitude"), F.col("avg_boardings_per_day"))
 

@@ -166,3 +166,24 @@ def test_indicator_formulas(spark):
     assert out.pct_renter_occupied is None  # zero denominator
     assert out.pct_with_health_insurance is None  # one part missing
     assert out.pct_with_internet == pytest.approx(0.0)
+
+
+def test_order_stations_follows_agency_order(spark):
+    rows = [("b", 1.0, 0.0, 0.0, "UTA"), ("a", 2.0, 0.0, 0.0, "Chicago CTA"),
+            ("c", 3.0, 0.0, 0.0, "Seattle Link"), ("d", 4.0, 0.0, 0.0, "Elsewhere")]
+    df = spark.createDataFrame(rows, "station string, avg_boardings_per_day double, "
+                                     "latitude double, longitude double, agency string")
+    got = [r.agency for r in stations.order_stations(df).collect()]
+    assert got == ["Seattle Link", "UTA", "Chicago CTA", "Elsewhere"]
+
+
+def test_command_line_writes_a_job_result(sf01, tmp_dir):
+    import subprocess
+    import sys
+    out = f"{tmp_dir}/result"
+    root = __file__.rsplit("/tests/", 1)[0]
+    done = subprocess.run([sys.executable, "-m", "stationlens", "cta_monthly_ridership", sf01,
+                           out], cwd=root, capture_output=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    import os
+    assert any(f.endswith(".parquet") for f in os.listdir(out))
