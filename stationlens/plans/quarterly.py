@@ -80,3 +80,12 @@ def quarterly_stop_ridership(records: DataFrame, agency: str = QUARTERLY_AGENCY)
     return stats.join(main, "stop_id").select(
         "stop_id", "stop_name", "records", "avg_weekday_ons", "avg_weekday_offs",
         F.lit(agency).alias("agency"))
+
+
+def write_parsed_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Parse the raw lines and write records and malformed lines as two tables."""
+    records, malformed = quarterly_lines_parse(lines)
+    rec_dir, bad_dir = f"{out_dir.rstrip('/')}/records", f"{out_dir.rstrip('/')}/malformed"
+    records.write.mode("errorifexists").parquet(rec_dir)
+    malformed.write.mode("errorifexists").parquet(bad_dir)
+    return rec_dir, bad_dir

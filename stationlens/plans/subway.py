@@ -401,3 +401,16 @@ HEAVY_HITTERS_SQL = "WITH " + _RECORDS_SQL + r""", c AS (
 SELECT station_complex_id, r / nullif(sum(r) OVER (), 0) AS share_estimate
 FROM c QUALIFY share_estimate >= 0.01
 """
+
+
+def write_quarantine(hourly: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Validate the export and write valid records and failed checks as two tables.
+
+    Returns the (valid, quarantine) folders below ``out_dir``, which must not
+    exist yet; each is one Spark write, committed as a whole.
+    """
+    valid, failures = quarantine(hourly)
+    valid_dir, failed_dir = f"{out_dir.rstrip('/')}/valid", f"{out_dir.rstrip('/')}/quarantine"
+    valid.write.mode("errorifexists").parquet(valid_dir)
+    failures.write.mode("errorifexists").parquet(failed_dir)
+    return valid_dir, failed_dir

@@ -88,3 +88,16 @@ def test_stop_ridership_matches_brute_force(spark, sf01):
     for k in want:
         assert got[k][:2] == want[k][:2]
         assert abs(got[k][2] - want[k][2]) < 1e-9
+
+
+def test_quarantine_and_malformed_tables_are_written(spark, sf01, tmp_dir):
+    from stationlens.plans import subway
+    hourly = spark.read.parquet(f"{sf01}/subway_hourly.parquet")
+    valid_dir, failed_dir = subway.write_quarantine(hourly, f"{tmp_dir}/hourly")
+    valid = spark.read.parquet(valid_dir)
+    failed = spark.read.parquet(failed_dir)
+    records = hourly.select("src_order").distinct().count()
+    assert valid.count() + failed.select("src_order").distinct().count() == records
+    rec_dir, bad_dir = quarterly.write_parsed_lines(
+        spark.read.parquet(f"{sf01}/quarterly_lines.parquet"), f"{tmp_dir}/quarterly")
+    assert spark.read.parquet(rec_dir).count() > 0
