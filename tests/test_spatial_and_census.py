@@ -187,3 +187,25 @@ def test_command_line_writes_a_job_result(sf01, tmp_dir):
     assert done.returncode == 0, done.stderr[-2000:]
     import os
     assert any(f.endswith(".parquet") for f in os.listdir(out))
+
+
+def test_random_points_match_brute_force(spark, sf01):
+    import random
+
+    from stationlens.operators.spatial import locate_points
+    con = duckdb.connect()
+    tracts = con.execute(f"SELECT geoid, state, county, tract, rings FROM "
+                         f"read_parquet('{sf01}/tract_shapes.parquet')").fetchall()
+    xs = [p["x"] for t in tracts for r in t[4] for p in r]
+    ys = [p["y"] for t in tracts for r in t[4] for p in r]
+    rng = random.Random(17)
+    points = [(i, rng.uniform(min(xs) - 0.01, max(xs) + 0.01),
+               rng.uniform(min(ys) - 0.01, max(ys) + 0.01)) for i in range(300)]
+    # Vertices themselves: points on shared borders and corners.
+    points += [(1000 + i, x, y) for i, (x, y) in enumerate(zip(xs[:100], ys[:100]))]
+    df = spark.createDataFrame(points, "pid int, x double, y double")
+    got = {r.pid: r.geoid for r in locate_points(
+        df, spark.read.parquet(f"{sf01}/tract_shapes.parquet"), "pid", "x", "y").collect()}
+    for pid, x, y in points:
+        hits = sorted(t[0] for t in tracts if _inside(x, y, t[4]))
+        assert got.get(pid) == (hits[0] if hits else None), (pid, x, y)
