@@ -64,3 +64,17 @@ def test_two_mode_stops_and_uta_rows(spark):
         ("Central", 15.0, 1.0, 2.0, "UTA"), ("Central", 15.0, 1.5, 2.5, "UTA"),
         ("Central", 5.0, 1.0, 2.0, "UTA"), ("Central", 5.0, 1.5, 2.5, "UTA"),
         ("North", 0.0, None, None, "UTA")])
+
+
+def test_year_over_year_rules(spark):
+    d = dt.datetime
+    rows = [
+        (1, "A", d(2023, 5, 1), "W", 100.0), (1, "A", d(2024, 5, 1), "W", 150.0),
+        (1, "A", d(2024, 5, 1), "W", 150.0),  # a re-delivered copy counts once
+        (2, "B", d(2023, 5, 1), "W", 0.0), (2, "B", d(2024, 5, 1), "W", 5.0),
+        (3, "C", d(2024, 5, 1), "W", None),
+        (4, "D", d(2022, 5, 1), "W", 9.0),
+    ]
+    out = {r.station_id: (r.rides_2023, r.rides_2024, r.change_pct) for r in
+           feeds.cta_year_over_year(spark.createDataFrame(rows, STATION_DAILY)).collect()}
+    assert out == {1: (100.0, 150.0, 50.0), 2: (0.0, 5.0, None), 3: (None, None, None)}
