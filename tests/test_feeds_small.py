@@ -78,3 +78,19 @@ def test_year_over_year_rules(spark):
     out = {r.station_id: (r.rides_2023, r.rides_2024, r.change_pct) for r in
            feeds.cta_year_over_year(spark.createDataFrame(rows, STATION_DAILY)).collect()}
     assert out == {1: (100.0, 150.0, 50.0), 2: (0.0, 5.0, None), 3: (None, None, None)}
+
+
+def test_name_variants_tie_goes_to_smaller_text(spark):
+    from stationlens.plans import subway
+    from stationlens.sources.schemas import SUBWAY_HOURLY
+
+    def rec(order, cid, name):
+        return (order, "2024-10-07T01:00:00.000", "subway", cid, name, "X", "u", "omny",
+                "full", "1", "0", "33.0", "-118.0")
+    rows = [rec(0, "7", "7 St"), rec(1, "7", "7 St "), rec(2, "7", "7 ST"), rec(3, "7", "7 ST"),
+            rec(4, "7", "7 St"), rec(4, "7", "7 St"),  # a re-delivered copy
+            rec(5, "8", "Only")]
+    out = [tuple(r) for r in subway.name_variants(spark.createDataFrame(rows, SUBWAY_HOURLY))
+           .collect()]
+    # "7 ST" and "7 St" both hold two records; "7 ST" is smaller in binary order.
+    assert out == [("7", 3, "7 ST", 0.4)]
