@@ -94,3 +94,19 @@ def test_name_variants_tie_goes_to_smaller_text(spark):
            .collect()]
     # "7 ST" and "7 St" both hold two records; "7 ST" is smaller in binary order.
     assert out == [("7", 3, "7 ST", 0.4)]
+
+
+def test_wmata_rows_need_coordinates_and_a_month(spark):
+    from stationlens.sources.schemas import METRO_PAGES
+
+    def feat(name, months, geometry):
+        return ((1, name, "Red", "addr", *months), geometry)
+    twelve = [" 1,000 ", "N/A", "", None, "20", "40"] + [None] * 6
+    feats = [feat("A", twelve, (-77.0, 38.9)),
+             feat("B", ["5"] + [None] * 11, None),            # no geometry
+             feat("C", ["5"] + [None] * 11, (-77.0, None)),   # no latitude
+             feat("D", [None] * 12, (-77.0, 38.9)),          # no month value
+             feat("A", ["8"] + [None] * 11, (-77.1, 38.8))]  # repeated name stays
+    pages = spark.createDataFrame([(1, 0, dt.datetime(2025, 1, 1), feats)], METRO_PAGES)
+    rows = sorted(tuple(r) for r in feeds.wmata_station_ridership(pages).collect())
+    assert rows == [("A", 8.0, 38.8, -77.1, "WMATA"), ("A", 30.0, 38.9, -77.0, "WMATA")]
