@@ -110,3 +110,28 @@ def test_wmata_rows_need_coordinates_and_a_month(spark):
     pages = spark.createDataFrame([(1, 0, dt.datetime(2025, 1, 1), feats)], METRO_PAGES)
     rows = sorted(tuple(r) for r in feeds.wmata_station_ridership(pages).collect())
     assert rows == [("A", 8.0, 38.8, -77.1, "WMATA"), ("A", 30.0, 38.9, -77.0, "WMATA")]
+
+
+def test_service_days_and_per_service_day(spark):
+    from stationlens.sources.schemas import ONS_PAGES
+
+    def feat(day_type, stop, ons, days):
+        attrs = (1, "R", "Route", 0, day_type, "weekday", "t1", "AM", stop, "p1", ons, 0.0,
+                 0.0, 0.0, days)
+        return (attrs, None)
+    page0 = [feat("w", "Alder", 10.0, 60), feat("w", "Alder", None, None),
+             feat("s", "Birch", 4.0, 20), feat(None, "Birch", 6.0, 99)]
+    # The first page fetched twice and an empty last page.
+    pages = spark.createDataFrame([(1, 0, dt.datetime(2025, 1, 1), page0),
+                                   (2, 0, dt.datetime(2025, 1, 2), page0),
+                                   (3, 4, dt.datetime(2025, 1, 2), [])], ONS_PAGES)
+    days = {r.day_type_id: (r.max_service_days, r.total_service_days)
+            for r in feeds.mbta_service_days(pages).collect()}
+    assert days == {"w": (60, 80), "s": (20, 80)}
+    stops = spark.createDataFrame([], "stop_id string, src_order bigint, feed string, "
+                                      "station string, stop_lat double, stop_lon double, "
+                                      "location_type int, parent_station string, "
+                                      "platform_code string, wheelchair_boarding int")
+    got = {r.station: r.avg_boardings_per_day
+           for r in feeds.mbta_station_ridership(pages, stops).collect()}
+    assert got == {"Alder": 10.0 / 80, "Birch": 10.0 / 80}
