@@ -135,3 +135,18 @@ def test_service_days_and_per_service_day(spark):
     got = {r.station: r.avg_boardings_per_day
            for r in feeds.mbta_station_ridership(pages, stops).collect()}
     assert got == {"Alder": 10.0 / 80, "Birch": 10.0 / 80}
+
+
+def test_heavy_hitters_threshold(spark):
+    from stationlens.plans import subway
+    from stationlens.sources.schemas import SUBWAY_HOURLY
+
+    def rec(order, cid, ridership):
+        return (order, "2024-10-07T01:00:00.000", "subway", cid, "n", "X", "u", "omny",
+                "full", ridership, "0", "33.0", "-118.0")
+    rows = [rec(0, "big", "9000"), rec(1, "edge", "100"), rec(2, "small", "40"),
+            rec(3, "bad", "1,204"), rec(4, "rest", " 860 ")]
+    # Total parsed ridership is 10,000: "edge" holds exactly one percent.
+    got = {r.station_complex_id: r.share_estimate
+           for r in subway.heavy_hitters(spark.createDataFrame(rows, SUBWAY_HOURLY)).collect()}
+    assert got == {"big": 0.9, "edge": 0.01, "rest": 0.086}
