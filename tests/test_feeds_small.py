@@ -150,3 +150,17 @@ def test_heavy_hitters_threshold(spark):
     got = {r.station_complex_id: r.share_estimate
            for r in subway.heavy_hitters(spark.createDataFrame(rows, SUBWAY_HOURLY)).collect()}
     assert got == {"big": 0.9, "edge": 0.01, "rest": 0.086}
+
+
+def test_weekday_weekend_ratio_rules(spark):
+    from stationlens.plans import subway
+    d = dt.date
+    daily = spark.createDataFrame([
+        ("a", d(2024, 10, 7), 10.0, 1), ("a", d(2024, 10, 8), 30.0, 1),   # Mon, Tue
+        ("a", d(2024, 10, 12), 10.0, 1),                                  # Sat
+        ("b", d(2024, 10, 7), 5.0, 1),                                    # weekdays only
+        ("c", d(2024, 10, 13), 0.0, 1), ("c", d(2024, 10, 9), 4.0, 1),    # weekend mean 0
+    ], "station_complex_id string, date date, ridership double, records long")
+    out = {r.station_complex_id: (r.weekday_mean, r.weekend_mean, r.ratio)
+           for r in subway.weekday_weekend_ratio(daily).collect()}
+    assert out == {"a": (20.0, 10.0, 2.0), "b": (5.0, None, None), "c": (4.0, 0.0, None)}
