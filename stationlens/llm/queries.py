@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlens.llm.decontamination import benchmark_overlaps
 from stationlens.llm.jaccard_join import jaccard_join
+from stationlens.llm.line_dedup import repeated_lines
+from stationlens.llm.packing import pack
 from stationlens.llm.toxicity import toxicity_score, train_toxicity
+from stationlens.llm.url_filter import Rule, url_verdicts
 from stationlens.sources.tables import read_table
 
+HOST_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"),
+              Rule("allow", "www.example.com", "/en/"), Rule("block", "net", "/es/"),
+              Rule("block", "net", "/fr/")]
+
+
+def word_tokenizer() -> str:
+    """Content of the word tokenizer's file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
 
 def held_out(doc_id: F.Column) -> F.Column:
     """A fixed fifth of the documents, kept away from training."""
@@ -27,3 +43,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of near duplicates of every document."""
     return jaccard_join(read_table(spark, folder, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by host rules and then by vocabulary."""
+    return url_verdicts(read_table(spark, folder, "pages"), HOST_RULES)
+
+
+def repeated_passage_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the lines that repeat a passage of an earlier place."""
+    return repeated_lines(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into training sequences, with a checksum instead of the token ids."""
+    packed = pack(read_table(spark, folder, "documents"), word_tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "bucket")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the item and the words in common."""
+    return benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
