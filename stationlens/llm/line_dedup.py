@@ -48,8 +48,8 @@ def repeated_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> Data
     first = places.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"))
     later = places.join(first, "hash").where(F.struct("doc_id", "at") > F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).select(
-        "doc_id", F.array_distinct(F.flatten(F.transform(
-            "starts", lambda s: F.sequence(s, s + WINDOW - 1)))).alias("covered"))
+        "doc_id", F.array_sort(F.array_distinct(F.flatten(F.transform(
+            "starts", lambda s: F.sequence(s, s + WINDOW - 1))))).alias("covered"))
 
 
 def drop_repeated_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.llm.decontamination import benchmark_overlaps
+from stationlens.llm.domain_score import domain_scores
 from stationlens.llm.jaccard_join import jaccard_join
 from stationlens.llm.line_dedup import repeated_lines
 from stationlens.llm.packing import pack
 from stationlens.llm.toxicity import toxicity_score, train_toxicity
 from stationlens.llm.url_filter import Rule, url_verdicts
+from stationlens.llm.vector_search import nearest_vectors
+from stationlens.llm.words import broadcast_if_small
 from stationlens.sources.tables import read_table
 
 HOST_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"),
@@ -65,3 +68,17 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark passages, with the item and the words in common."""
     return benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def good_text_resemblance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles those labelled as good, against the whole corpus."""
+    good = (read_table(spark, folder, "labels").where("quality = 1 and doc_id is not null")
+            .select("doc_id", F.lit(True).alias("target")).distinct())
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return domain_scores(documents.join(broadcast_if_small(good, 2_000_000), "doc_id", "left"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)

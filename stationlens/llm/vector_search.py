@@ -23,10 +23,11 @@ from pyspark.sql import Window
 from stationlens.llm.words import sorted_groups
 from stationlens.session import ship_package
 
-LINES = 32               # projections
-WIDTH = 0.5              # first half window, in typical distances from a query to its neighbours
-GROWTH = 1.4             # of the windows from one round to the next
-SHARE = 0.72             # of the windows that a candidate must be in
+LINES = 24               # projections
+WIDTH = 1.1              # first half window, as a share of the longest vector
+GROWTH = 1.2             # of the windows from one round to the next
+SHARE = 0.62             # of the windows that a candidate must be in
+REACH = 1.0              # last half window, in distances to the k-th best
 ROWS, QUERIES = 8192, 4096
 
 
@@ -43,38 +44,39 @@ def _search(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: n
     lines = np.random.default_rng(3).normal(size=(LINES, rows.shape[1] + 1))
     norms = (rows ** 2).sum(1)
     lift = np.sqrt(np.maximum(length ** 2 - norms, 0))
-    places = np.c_[rows, lift] @ lines.T
-    order = np.argsort(places, axis=0, kind="stable").T
-    places = np.take_along_axis(places.T, order, 1)
+    places = (np.c_[rows, lift] @ lines.T).T
+    order = np.argsort(places, axis=1, kind="stable")
+    sorted_places = np.take_along_axis(places, order, 1)
+    rank = np.empty(order.shape, np.uint16)          # of each row on each line
+    np.put_along_axis(rank, order, np.arange(len(rows), dtype=np.uint16)[None, :], 1)
+    rough = rows.astype(np.float32)
     for query_id, query in zip(query_ids, queries):
-        scaled = query * (length / np.sqrt((query ** 2).sum()))
-        centre = lines[:, :-1] @ scaled
-        found = np.zeros(len(rows), bool)
+        unit = length / np.sqrt((query ** 2).sum())
+        centre = lines[:, :-1] @ (query * unit)
         scores = np.full(len(rows), -np.inf)
         half = WIDTH * length
         while True:
-            hits = np.zeros(len(rows), np.int32)
-            inside = 0
-            for line in range(LINES):
-                a, b = np.searchsorted(places[line], [centre[line] - half, centre[line] + half])
-                hits[order[line, a:b]] += 1
-                inside += b - a
-            new = np.flatnonzero((hits >= SHARE * LINES) & ~found)
+            window = np.array([np.searchsorted(line, (c - half, c + half))
+                               for line, c in zip(sorted_places, centre)])
+            first, size = window[:, :1].astype(np.uint16), np.diff(window, axis=1).astype(np.uint16)
+            hits = np.add.reduce(((rank - first) < size).view(np.uint8), axis=0, dtype=np.uint8)
+            new = np.flatnonzero((hits >= SHARE * LINES) & (scores == -np.inf))
             new = new[ids[new] != query_id]
-            found[new] = True
-            scores[new] = (rows[new] * query).sum(1)
-            good = found.sum()
-            if inside == LINES * len(rows):
+            scores[new] = rough[new] @ query.astype(np.float32)
+            if (size == len(rows)).all():
                 break
-            if good >= k:
-                # Distance on the lifted vectors; windows must reach past the k-th best.
-                kth = np.partition(scores, -k)[-k] * (length / np.sqrt((query ** 2).sum()))
-                if half >= np.sqrt(max(2 * length ** 2 - 2 * kth, 0)):
+            if (scores > -np.inf).sum() >= k:
+                # On the lifted vectors, windows must reach as far as the k-th best.
+                kth = np.partition(scores, -k)[-k] * unit
+                if half >= REACH * np.sqrt(max(2 * length ** 2 - 2 * kth, 0)):
                     break
             half *= GROWTH
-        some = np.flatnonzero(found)
-        best = some[np.lexsort((ids[some], -scores[some]))[:k]]
-        yield query_id, ids[best], scores[best]
+        some = np.flatnonzero(scores > -np.inf)
+        if len(some) > k:
+            some = some[scores[some] >= np.partition(scores[some], -k)[-k] - 1e-4 * length / unit * length]
+        exact = (rows[some] * query).sum(1)           # the same for equal vectors, unlike a matrix product
+        best = np.lexsort((ids[some], -exact))[:k]
+        yield query_id, ids[some[best]], exact[best]
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -98,10 +100,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         "v", F.lit(0.0), lambda s, x: s + x * x)))).first()
     parts, blocks = -(-max(n, 1) // ROWS), -(-max(asked.count(), 1) // QUERIES)
     place = F.xxhash64("vec_id")
-    units = (rows.withColumn("part", F.pmod(place, F.lit(parts)))
+    units = (rows.withColumn("part", F.pmod(place, F.lit(parts).cast("bigint")))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("asks", F.lit(False))
              .unionByName(asked.withColumn("block", F.pmod(place, F.lit(blocks)).cast("int"))
-                          .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("bigint"))
+                          .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
                           .withColumn("asks", F.lit(True))))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
