@@ -68,7 +68,7 @@ class KernelMachine:
         gram = self._basis.T @ self._basis
         values, vectors = np.linalg.eigh(gram.astype(np.float64))
         keep = values > 1e-4 * values.max()
-        self._whiten = vectors[:, keep] / np.sqrt(values[keep])
+        self._whiten = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
         self.table = np.zeros(1 << TABLE_BITS, np.float32)
         self.bias = 0.0
 
@@ -95,15 +95,16 @@ class KernelMachine:
 
     def fit(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> None:
         """Squared-hinge machine in the primal by Newton steps; y is -1 or 1."""
-        x = np.hstack([x, np.ones((len(x), 1))])
+        x = np.hstack([x, np.ones((len(x), 1), np.float32)])
         w = np.zeros(x.shape[1])
         share = weight / weight.sum()
         penalty = np.full(x.shape[1], ridge)
         penalty[-1] = 1e-8
         for _ in range(30):
             active = y * (x @ w) < 1
-            xa = x[active] * share[active, None]
-            new = np.linalg.solve(xa.T @ x[active] + np.diag(penalty), xa.T @ y[active])
+            rows = x[active]
+            scaled = (rows * share[active, None].astype(np.float32)).T
+            new = np.linalg.solve((scaled @ rows).astype(np.float64) + np.diag(penalty), scaled @ y[active])
             done = np.abs(new - w).max() < 1e-6
             w = new
             if done:
@@ -115,6 +116,8 @@ class KernelMachine:
 
     def score(self, words: list[str]) -> np.ndarray:
         """Decision value per word; the highest of its pieces for a long word."""
+        if len(words) > 20_000:
+            return np.concatenate([self.score(words[i:i + 20_000]) for i in range(0, len(words), 20_000)])
         if not words:
             return np.zeros(0, np.float32)
         cut = [pieces(w) for w in words]

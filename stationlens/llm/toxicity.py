@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from stationlens.llm.string_kernel import KernelMachine
 from stationlens.session import ship_package
 
-MAX_TEXTS = 5000     # most labelled texts of each class used for training
-LANDMARKS = 300
+MAX_TEXTS = 2000     # most labelled texts of each class used for training
+LANDMARKS = 250
 PASSES = 3
 CACHED_WORDS = 300_000
 
@@ -102,7 +102,8 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarr
 def fit_texts(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
     """Train on labelled texts (see the module docstring). Copies count once."""
     unique = dict(zip(texts, toxic))
-    bags = [{plain(w) for w in sentence_words(t)} - {""} for t in unique]
+    pool: dict[str, str] = {}                # one string per word, however many texts hold it
+    bags = [[pool.setdefault(w, w) for w in {plain(w) for w in sentence_words(t)} if w] for t in unique]
     y = np.array(list(unique.values()))
     rng = np.random.default_rng(seed)
     held = rng.random(len(y)) < 0.3          # for the logistic function only
@@ -117,7 +118,7 @@ def fit_texts(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityMode
     rest = common[LANDMARKS // 4:]
     others += [rest[i] for i in rng.permutation(len(rest))[:LANDMARKS // 4]]
     machine = KernelMachine(seeds + others or ["-"])
-    negatives = common[:5000] + [rest[i] for i in rng.permutation(len(rest))[:15000]]
+    negatives = common[:3000] + [rest[i] for i in rng.permutation(len(rest))[:9000]]
     negatives = list(dict.fromkeys(negatives)) or ["-"]
     positives = Counter({w: bad[w] for w in seeds if bad[w] > 1} or {w: 1 for w in seeds} or {"+": 1})
     toxic_bags = [[w for w in b if w not in clean] for b, t, h in zip(bags, y, held) if t and not h]
@@ -138,7 +139,7 @@ def fit_texts(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityMode
         positives = positives or Counter({"+": 1})
         hard = machine.score(clean_words)
         known = set(negatives)
-        more = [clean_words[i] for i in np.argsort(-hard)[:3000]
+        more = [clean_words[i] for i in np.argsort(-hard)[:2000]
                 if hard[i] > -0.5 and clean_words[i] not in known]
         negatives += more
         clean_x = np.vstack([clean_x, machine.features(more)])
