@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.llm.words import broadcast_if_small
+from stationlens.llm.words import broadcast_if_small, stored
 
 MARKS = ".!?,;:"
 WINDOW = 3
@@ -32,7 +32,7 @@ def _lines(text: F.Column, keep_ends: bool) -> F.Column:
 def _windows(documents: DataFrame, least_bytes: int) -> DataFrame:
     """(doc_id, at, hash) of every window that is long enough."""
     lines = documents.where(F.octet_length("text") >= least_bytes).select(
-        "doc_id", _lines(F.lower("text"), keep_ends=False).alias("lines"))
+        "doc_id", _lines(F.col("text"), keep_ends=False).alias("lines"))
     at = lines.where(F.size("lines") >= WINDOW).select("doc_id", "lines", F.explode(F.sequence(
         F.lit(0), F.size("lines") - WINDOW)).alias("at"))
     parts = [F.get("lines", F.col("at") + k) for k in range(WINDOW)]
@@ -42,7 +42,7 @@ def _windows(documents: DataFrame, least_bytes: int) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """(doc_id, covered): positions of the lines that later occurrences cover, merged per text."""
-    windows = _windows(documents.where("doc_id is not null"), least_bytes)
+    windows = stored(_windows(documents.where("doc_id is not null"), least_bytes), "line-windows")
     repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     places = windows.join(broadcast_if_small(repeated, BROADCAST_ROWS), "hash")
     first = places.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"))

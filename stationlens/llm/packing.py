@@ -12,7 +12,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,22 +87,24 @@ def pack(documents: DataFrame, tokenizer_json: str, longest: int = 2048, end_id:
     content = spark.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(content.value)
         for batch in batches:
-            for first in range(0, len(batch), 1000):
+            for first in range(0, len(batch), 500):
                 rows = []
-                part = batch.iloc[first:first + 1000]
-                for doc_id, text in zip(part["doc_id"], part["text"]):
+                part = batch.slice(first, 500)
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = encoder.encode(text) + end
                     total = len(ids) // 4
                     rows += [(doc_id, start, size, ids[4 * start:4 * (start + size)], total)
                              for start, size in binary_pieces(total, longest)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), fields.types)], schema=fields)
 
-    pieces = documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
-        cut, "doc_id string, start bigint, length bigint, ids binary, doc_tokens bigint")
+    fields = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
+                        ("ids", pa.binary()), ("doc_tokens", pa.int64())])
+    pieces = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+        cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
     return pieces.select(
-        F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), "start", "length", "ids",
-        "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
+        "doc_id", "start", "length", "ids", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"), F.log2("length").cast("int").alias("bucket"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.operators.lineage import freeze
+from stationlens.session import scratch_path
 
 _PRIME = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,3 +89,10 @@ def broadcast_if_small(df: DataFrame, most_rows: int) -> DataFrame:
     """
     stored = freeze(df)
     return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a compact table in the shared folder, for several uses."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
