@@ -17,7 +17,7 @@ from stationlens.llm.words import broadcast_if_small, stored
 MARKS = ".!?,;:"
 WINDOW = 3
 LEAST_BYTES = 40         # shorter windows are common phrases, not passages
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 100_000
 _CUT = "\x01"
 
 
@@ -44,7 +44,7 @@ def repeated_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> Data
     """(doc_id, covered): positions of the lines that later occurrences cover, merged per text."""
     windows = stored(_windows(documents.where("doc_id is not null"), least_bytes), "line-windows")
     repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    places = windows.join(broadcast_if_small(repeated, BROADCAST_ROWS), "hash")
+    places = windows.join(repeated, "hash")
     first = places.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"))
     later = places.join(first, "hash").where(F.struct("doc_id", "at") > F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).select(
@@ -62,7 +62,7 @@ def drop_repeated_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) ->
     """
     covered = repeated_lines(documents, least_bytes).select(
         F.col("doc_id").alias("_covered_id"), F.col("covered").alias("_covered"))
-    joined = documents.join(broadcast_if_small(covered, BROADCAST_ROWS // 10),
+    joined = documents.join(broadcast_if_small(covered, BROADCAST_ROWS),
                             F.col("doc_id") == F.col("_covered_id"), "left")
     kept = F.array_join(F.filter(_lines(F.col("text"), keep_ends=True),
                                  lambda line, i: ~F.array_contains("_covered", i)), "")
