@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Hourly export timestamps: YYYY-MM-DDTHH:MM:SS.fff with no zone.
-EXPORT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+EXPORT_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]{3}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,7 +49,7 @@ def lenient_double(c: Column | str) -> Column:
 def plain_integer(c: Column | str) -> Column:
     """Untrimmed optionally signed integer text to bigint, anything else to NULL."""
     text = _col(c)
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
 
 
 def export_timestamp(c: Column | str) -> Column:

@@ -18,13 +18,6 @@ from stationlens.operators.lineage import freeze
 
 _PART = "_slice"
 
-# Below this many distinct (group, order key) rows, running totals are taken
-# with ordinary group windows: every group then fits one task by the check
-# itself, and the range partitioning and checkpoint of the general path would
-# cost more than they save.
-SMALL_KEYED_ROWS = 200_000
-
-
 def _slices(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -39,10 +32,6 @@ def prefix_totals(keyed: DataFrame, groups: list[str], order: list[str], weight:
     ``below`` = sum of ``weight`` over rows of the same group that come strictly
     earlier; ``total`` = the group's sum. Other columns pass through.
     """
-    # The size check reads ``keyed`` once more; callers pass reduced rows over
-    # materialised inputs, so that second read is cheap.
-    if keyed.limit(SMALL_KEYED_ROWS + 1).count() <= SMALL_KEYED_ROWS:
-        return _prefix_totals_small(keyed, groups, order, weight, below, total)
     n = slices or _slices(keyed)
     ranged = keyed.repartitionByRange(n, *[F.col(c) for c in groups + order])
     # Freeze the slice assignment: range bounds come from sampling, and a
@@ -68,17 +57,6 @@ def prefix_totals(keyed: DataFrame, groups: list[str], order: list[str], weight:
                          F.col(f"_o{total}").alias(total))
 
 
-def _prefix_totals_small(keyed: DataFrame, groups: list[str], order: list[str], weight: str,
-                         below: str, total: str) -> DataFrame:
-    """prefix_totals for a keyed table known to hold few rows."""
-    earlier = (Window.partitionBy(*groups).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    return keyed.select(
-        *keyed.columns,
-        F.coalesce(F.sum(weight).over(earlier), F.lit(0)).alias(below),
-        F.sum(weight).over(Window.partitionBy(*groups)).alias(total))
-
-
 def value_counts(df: DataFrame, groups: list[str], value: str, count: str = "ties"
                  ) -> DataFrame:
     """Distinct non-null (groups, value) with their multiplicity; NULL groups dropped."""

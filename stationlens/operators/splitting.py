@@ -2,9 +2,9 @@
 
 Each row's position in its group is a seeded hash of the row's own content,
 so the draw is uniform, repeatable for a seed and independent of partitioning.
-Identical rows are interchangeable; they are handled as one distinct row with
-a multiplicity, which keeps a heavily repeated row from concentrating in one
-task. Positions come from distributed running totals (no per-group window).
+Fractional numbers stay out of the hash: computed averages differ in their last
+digits with the order of summing. Identical rows are numbered, and the number
+is hashed too, so copies are drawn one by one. Positions come from distributed running totals (no per-group window).
 """
 
 from __future__ import annotations
@@ -33,22 +33,15 @@ def stratified_split(df: DataFrame, group: str, seed: int, split_col: str = "spl
     floor(validation*n) 'validation' and the rest 'test'.
     """
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
-    keyed = distinct.withColumn("_draw", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
-    # Ordering by the draw and then by content makes every distinct row's
-    # position unique even if two rows' hashes collide.
-    positioned = prefix_totals(keyed, [group], ["_draw", *cols], "_mult",
-                               below="_before", total="_n")
+    stable = [f.name for f in df.schema if f.dataType.typeName() not in ("double", "float")]
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
+                          F.lit(1).alias("_one"))
+    keyed = keyed.withColumn("_draw", F.xxhash64(F.lit(seed), "_copy", *stable))
+    # Ordering by the draw and then by content makes every position unique even
+    # if two rows' hashes collide.
+    placed = prefix_totals(keyed, [group], ["_draw", "_copy", *cols], "_one", below="_before", total="_n")
     n_train, n_val = split_sizes(F.col("_n"), train, validation)
-    start, end = F.col("_before"), F.col("_before") + F.col("_mult")
-
-    def overlap(lo: F.Column, hi: F.Column) -> F.Column:
-        return F.greatest(F.least(end, hi) - F.greatest(start, lo), F.lit(0)).cast("int")
-
-    c_train = overlap(F.lit(0), n_train)
-    c_val = overlap(n_train, n_train + n_val)
-    c_test = (F.col("_mult") - c_train - c_val).cast("int")
-    labels = F.concat(F.array_repeat(F.lit("train"), c_train),
-                      F.array_repeat(F.lit("validation"), c_val),
-                      F.array_repeat(F.lit("test"), c_test))
-    return positioned.select(*cols, F.explode(labels).alias(split_col))
+    split = (F.when(F.col("_before") < n_train, "train")
+             .when(F.col("_before") < n_train + n_val, "validation").otherwise("test"))
+    return placed.select(*cols, split.alias(split_col))

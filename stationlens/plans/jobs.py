@@ -17,7 +17,8 @@ from stationlens.operators.ranking import exact_column_medians
 from stationlens.plans import (census, features, feeds, ingest, model, quarterly, reports,
                                stations, subway)
 from stationlens.sources.schemas import ONS_PAGES
-from stationlens.session import scratch_path
+from stationlens.session import published_folder, scratch_path
+from stationlens.sources.csv_files import write_table
 from stationlens.sources.tables import read_table
 
 
@@ -104,8 +105,10 @@ def subway_hourly_page(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def subway_hourly_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, failures = subway.quarantine(_t(spark, base_dir, "subway_hourly"))
-    return failures
+    """Failed checks; they and the valid records are published as two tables."""
+    valid, failures = subway.quarantine(_t(spark, base_dir, "subway_hourly"))
+    write_table(valid, published_folder(spark, "subway-hourly-valid"))
+    return write_table(failures, published_folder(spark, "subway-hourly-quarantine"))
 
 
 # ------------------------------------------------------------ MBTA layer
@@ -215,11 +218,14 @@ def census_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tract_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
-    return census.tract_indicators(_t(spark, base_dir, "acs_responses"))
+    """Indicators of every tract, published as a table."""
+    return write_table(census.tract_indicators(_t(spark, base_dir, "acs_responses")),
+                       published_folder(spark, "tract-indicators"))
 
 
 def indicator_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return census.indicator_quantiles_approx(tract_indicators(spark, base_dir))
+    return census.indicator_quantiles_approx(
+        census.tract_indicators(_t(spark, base_dir, "acs_responses")))
 
 
 # ------------------------------------------------------------ quarterly export
@@ -229,14 +235,19 @@ def quarterly_lines_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarterly_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    records, _ = quarterly.quarterly_lines_parse(_t(spark, base_dir, "quarterly_lines"))
-    return records
+    """Typed records; they and the malformed lines are published as two tables."""
+    records, malformed = quarterly.quarterly_lines_parse(_t(spark, base_dir, "quarterly_lines"))
+    write_table(malformed, published_folder(spark, "quarterly-malformed"))
+    return write_table(records, published_folder(spark, "quarterly-records"))
 
 
 # ------------------------------------------------------------ station table
 
 def station_census_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stations.station_census_table(spark, base_dir)
+    """The station table; each run publishes it as a headered CSV that replaces the last one."""
+    table = freeze(stations.station_census_table(spark, base_dir))
+    stations.write_station_table(table, published_folder(spark, "station-census"))
+    return table
 
 
 def published_station_table(spark: SparkSession, base_dir: str) -> DataFrame:

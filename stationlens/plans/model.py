@@ -30,7 +30,6 @@ MAX_ROUNDS = 29_999
 ITERATIONS_PER_ROUND = 5
 DEFAULT_SEED = 7
 SPLITS = ["train", "validation", "test"]
-ROWS_PER_SLICE = 50_000
 
 
 @dataclass
@@ -46,9 +45,15 @@ def split_features(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def assemble(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Add the ``features`` vector and a double ``label`` (above_median)."""
-    out = VectorAssembler(inputCols=features, outputCol="features",
-                          handleInvalid="keep").transform(df)
+    """Add the ``features`` vector and a double ``label`` (above_median).
+
+    A feature without any value has no median to fill its gaps; it enters as a
+    constant 0, which the model cannot learn from.
+    """
+    filled = df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f_{c}")
+                              for c in features])
+    out = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="features",
+                          handleInvalid="keep").transform(filled).drop(*[f"_f_{c}" for c in features])
     return out.withColumn("label", F.col("above_median").cast("double"))
 
 
@@ -87,14 +92,11 @@ def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int
     if n_train == 0:
         raise ValueError("training split is empty")
     n_features = len(train.select("features").first()[0])
-    # Every optimiser iteration is one pass over the training rows; one row
-    # per station is small, so a few large partitions keep the per-iteration
-    # task overhead low while still spreading a large table.
-    slices = max(1, min(spark.sparkContext.defaultParallelism, n_train // ROWS_PER_SLICE))
-    train = train.coalesce(slices).persist(StorageLevel.MEMORY_AND_DISK)
+    # One stored copy serves both the optimiser and the losses of each round.
     both = (train.withColumn("_part", F.lit("train"))
             .unionByName(validation.withColumn("_part", F.lit("validation")))
-            .coalesce(slices).persist(StorageLevel.MEMORY_AND_DISK))
+            .select("features", "label", "_part").hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK))
+    train = both.where(F.col("_part") == "train")
     layers = [n_features, *HIDDEN_LAYERS, 2]
     weights = None
     best = (float("inf"), 0, None)
@@ -114,7 +116,6 @@ def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int
             best = (val_loss, round_no, model)
         elif round_no - best[1] >= patience:
             break
-    train.unpersist()
     both.unpersist()
     rows = [(r, t, v, r == best[1]) for r, t, v in history]
     hist = spark.createDataFrame(

@@ -78,13 +78,14 @@ def indicator_correlation(stations: DataFrame) -> DataFrame:
     both = F.col("value").isNotNull() & F.col("avg_boardings_per_day").isNotNull()
     x = F.when(both, F.col("avg_boardings_per_day"))
     y = F.when(both, F.col("value"))
-    # Population covariance over the product of population deviations; zero
-    # variance gives NULL through try_divide instead of a division error.
+    # Population covariance over the product of population deviations. A constant
+    # side is told by its extremes: rounding can leave it a tiny deviation.
     out = long.groupBy("agency", "indicator").agg(
         F.count_if(both).alias("pairs"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varies"),
         F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("_r"))
     # GREATEST and LEAST skip NULLs, so the clamp only applies to defined values.
-    r = F.when((F.col("pairs") >= 2) & F.col("_r").isNotNull() & ~F.isnan("_r"),
+    r = F.when((F.col("pairs") >= 2) & F.col("_varies") & F.col("_r").isNotNull() & ~F.isnan("_r"),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))))
     return out.select("agency", "indicator", "pairs", r.alias("r"))
 

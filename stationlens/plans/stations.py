@@ -11,7 +11,7 @@ from stationlens.operators.lineage import freeze
 from stationlens.operators.spatial import DEFAULT_CELL_SIZE, locate_points
 from stationlens.plans import feeds, subway
 from stationlens.plans.census import tract_indicators
-from stationlens.sources.csv_files import latest_csv_folder, read_csv, write_csv
+from stationlens.sources.csv_files import latest_folder, read_csv, write_csv
 from stationlens.sources.tables import read_table
 
 BASE_COLUMNS = ["station", "avg_boardings_per_day", "latitude", "longitude", "agency",
@@ -127,7 +127,7 @@ def write_station_table(df: DataFrame, out_dir: str, ordered: bool = True) -> st
 
 def read_station_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read the newest published station table back with its declared schema."""
-    return read_csv(spark, latest_csv_folder(spark, out_dir), STATION_TABLE_SCHEMA)
+    return read_csv(spark, latest_folder(spark, out_dir), STATION_TABLE_SCHEMA)
 
 
 # ------------------------------------------------------------ reference SQL

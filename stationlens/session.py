@@ -58,6 +58,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/stationlens/{purpose}-{uuid.uuid4().hex}"
 
 
+def published_folder(spark: SparkSession, name: str) -> str:
+    """Where runs publish table ``name``; readers follow its newest commit."""
+    return f"{checkpoint_root(spark)}/stationlens/published/{name}"
+
+
 _SHIPPED: set[str] = set()
 
 

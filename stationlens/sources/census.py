@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from stationlens.functions.census import CENSUS_VARIABLES, TRACT_KEYS
 
-RESPONSE_JSON = "array<array<string>>"
+RESPONSE_JSON = "body array<array<string>>"
 
 
 def parsed_body(body: Column | str = "body") -> Column:
-    """The body as array<array<string>>, NULL when it is not such JSON."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, RESPONSE_JSON)
+    """The body as array<array<string>>, NULL when it is not such JSON.
+
+    The parser ignores text after a complete value; as a field of an object,
+    a body with such text is malformed.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    return F.from_json(F.concat(F.lit('{"body":'), text, F.lit("}")), RESPONSE_JSON)["body"]
 
 
 def explode_tract_rows(responses: DataFrame) -> DataFrame:

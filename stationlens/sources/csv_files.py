@@ -36,17 +36,26 @@ def write_csv(df: DataFrame, out_dir: str) -> str:
     Returns the folder holding the part files. Earlier attempts stay in place
     but are superseded; only committed attempts are ever read.
     """
+    return _publish(df, out_dir, "csv", _CSV_OPTIONS)
+
+
+def write_table(df: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``df`` as Parquet below ``out_dir``, publish it like ``write_csv``, and read it back."""
+    return df.sparkSession.read.parquet(_publish(df, out_dir, "parquet", {}))
+
+
+def _publish(df: DataFrame, out_dir: str, kind: str, options: dict[str, str]) -> str:
     out_dir = out_dir.rstrip("/")
     attempt = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{out_dir}/{attempt}"
-    df.write.options(**_CSV_OPTIONS).mode("errorifexists").csv(target)
+    df.write.options(**options).mode("errorifexists").format(kind).save(target)
     spark = df.sparkSession
     record = spark.createDataFrame([(attempt,)], "attempt string")
     record.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/_commits/{attempt}")
     return target
 
 
-def latest_csv_folder(spark: SparkSession, out_dir: str) -> str:
+def latest_folder(spark: SparkSession, out_dir: str) -> str:
     """The folder of the newest committed write below ``out_dir``."""
     out_dir = out_dir.rstrip("/")
     commits = spark.read.text(f"{out_dir}/_commits/*").agg(F.max("value")).first()[0]

@@ -25,10 +25,6 @@ from stationlens.sources.schemas import STATION_DAILY, SUBWAY_HOURLY
 from stationlens.streaming.sinks import (BATCH, changelog_writer, latest_per_key, read_log,
                                         write_batch)
 
-# Copies of a record share its src_order and arrive next to it; dedup state
-# is kept for this many positions behind the newest one and then evicted.
-DEDUP_HORIZON = 1_000_000
-
 
 @dataclass
 class StreamRun:
@@ -60,18 +56,13 @@ def _run(query_df: DataFrame, run: StreamRun, sink, mode: str = "update") -> Non
     q.awaitTermination()
 
 
-def deduplicated_records(hourly: DataFrame, horizon: int = DEDUP_HORIZON) -> DataFrame:
+def deduplicated_records(hourly: DataFrame) -> DataFrame:
     """Streamed hourly rows with re-delivered copies (same src_order) dropped.
 
-    The record position doubles as the event clock for the watermark, so the
-    dedup state only covers a window of recent positions. The clock starts
-    one horizon after the epoch: a record stamped at the initial watermark
-    itself would count as late and be dropped.
+    Files may arrive in any order, so every position seen stays in the keyed
+    state, which is spread over the state partitions; no record is too late.
     """
-    clock = F.timestamp_seconds(F.col("src_order") + F.lit(horizon))
-    clocked = (hourly.withColumn("_pos_clock", clock)
-               .withWatermark("_pos_clock", f"{horizon} seconds"))
-    return clocked.dropDuplicatesWithinWatermark(["src_order"])
+    return hourly.dropDuplicates(["src_order"])
 
 
 # ------------------------------------------------------------ daily per complex
@@ -168,8 +159,8 @@ LATE_RECORDS_SCHEMA = T.StructType([
 def late_split_writer(spark: SparkSession, out: str, late_hours: float = LATE_HOURS):
     """foreachBatch function: per-borough hourly deltas, late records aside.
 
-    The stream arrives in src_order. Progress (largest src_order and latest
-    timestamp so far) is logged per batch next to the output; a batch reads
+    Progress (the latest timestamp so far) is logged per batch next to the
+    output; a batch reads
     the progress of earlier batches only, so a replayed batch recomputes the
     same result and overwrites its own partitions.
     """
@@ -178,32 +169,23 @@ def late_split_writer(spark: SparkSession, out: str, late_hours: float = LATE_HO
     def write(batch: DataFrame, batch_id: int) -> None:
         try:
             prior = (spark.read.parquet(progress).where(F.col(BATCH) < batch_id)
-                     .agg(F.max("max_src_order").alias("max_src_order"),
-                          F.max("max_ts").alias("seen_before")))
+                     .agg(F.max("max_ts").alias("seen_before")))
         except AnalysisException:  # no batch has finished yet
-            prior = spark.createDataFrame(
-                [(None, None)], "max_src_order bigint, seen_before timestamp_ntz")
-        prior_row = prior.first()
+            prior = spark.createDataFrame([(None,)], "seen_before timestamp_ntz")
         recs = batch.select("src_order", "transit_timestamp", "borough", "ridership")
         recs = recs.dropDuplicates(["src_order"])
-        if prior_row["max_src_order"] is not None:
-            # Copies of the previous batch's last records.
-            recs = recs.where(F.col("src_order") > F.lit(prior_row["max_src_order"]))
         recs = (recs.withColumn("ts", export_timestamp("transit_timestamp"))
                 .withColumn("rides", lenient_double("ridership"))
                 .withColumn("_block", F.floor(F.col("src_order") / LATE_BLOCK)))
         ordered = recs.where(F.col("ts").isNotNull())
-        carried = prior.select("seen_before")
-        flagged = flag_late(ordered, late_hours, carried).persist()
+        flagged = flag_late(ordered, late_hours, prior).persist()
         deltas = flagged.where(~F.col("late")).groupBy("borough", F.col("ts").alias("hour")).agg(
             sum_or_zero("rides").alias("ridership"), F.count(F.lit(1)).alias("records"))
         write_batch(deltas, main, batch_id)
         write_batch(flagged.where(F.col("late")).select(
             "src_order", "borough", F.col("ts").alias("transit_timestamp"), "ridership",
             "lateness_hours"), late, batch_id)
-        summary = recs.agg(F.max("src_order").alias("max_src_order"),
-                           F.max("ts").alias("max_ts"))
-        write_batch(summary, progress, batch_id)
+        write_batch(recs.agg(F.max("ts").alias("max_ts")), progress, batch_id)
         flagged.unpersist()
     return write
 
@@ -212,7 +194,7 @@ def run_late_split(spark: SparkSession, source: str, run: StreamRun,
                    max_files: int | None = None, late_hours: float = LATE_HOURS
                    ) -> tuple[DataFrame, DataFrame]:
     """(main per-borough hourly result, late records side table)."""
-    stream = table_stream(spark, source, SUBWAY_HOURLY, max_files)
+    stream = deduplicated_records(table_stream(spark, source, SUBWAY_HOURLY, max_files))
     _run(stream, run, late_split_writer(spark, run.output, late_hours), mode="append")
     main = (read_log(spark, f"{run.output}/main", LATE_SPLIT_MAIN_SCHEMA)
             .groupBy("borough", "hour")

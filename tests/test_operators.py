@@ -128,13 +128,46 @@ def test_dummy_labels_discovered_in_sorted_order(spark):
                                 ("agency_nyc_subway", "NYC Subway")]
 
 
-def test_prefix_totals_paths_agree(spark, monkeypatch):
+def test_prefix_totals_match_plain_python(spark):
     from stationlens.operators import ranking
     rng = random.Random(9)
-    rows = [(f"g{rng.randrange(4)}", float(rng.randrange(50)), 1) for _ in range(3000)]
-    keyed = (spark.createDataFrame(rows, "g string, v double, w int")
-             .groupBy("g", "v").agg(F.sum("w").alias("w")))
-    small = sorted(tuple(r) for r in ranking.prefix_totals(keyed, ["g"], ["v"], "w").collect())
-    monkeypatch.setattr(ranking, "SMALL_KEYED_ROWS", 0)
-    large = sorted(tuple(r) for r in ranking.prefix_totals(keyed, ["g"], ["v"], "w").collect())
-    assert small == large
+    weights: dict = {}
+    for _ in range(3000):
+        key = (f"g{rng.randrange(4)}", float(rng.randrange(50)))
+        weights[key] = weights.get(key, 0) + 1
+    keyed = spark.createDataFrame([(*k, w) for k, w in weights.items()], "g string, v double, w int")
+    got = {tuple(r) for r in ranking.prefix_totals(keyed, ["g"], ["v"], "w").collect()}
+    assert got == {(g, v, w, sum(x for (h, u), x in weights.items() if h == g and u < v),
+                    sum(x for (h, _), x in weights.items() if h == g)) for (g, v), w in weights.items()}
+
+
+def test_split_does_not_depend_on_layout(spark):
+    from stationlens.operators.splitting import stratified_split
+    rows = [(f"s{i % 60}", "a", 0.1 * k) for i in range(120) for k in range(7)]
+    raw = spark.createDataFrame(rows, "station string, agency string, x double")
+
+    def split(parts: int) -> list:
+        means = raw.repartition(parts).groupBy("station", "agency").agg(F.avg("x").alias("mean"))
+        return sorted((r.station, r.split) for r in stratified_split(means, "agency", 3).collect())
+
+    assert split(3) == split(7)
+    copies = spark.createDataFrame([("s", "a")] * 80, "station string, agency string")
+    assert {r.split: r["count"] for r in stratified_split(copies, "agency", 3).groupBy("split").count().collect()} == {
+        "train": 60, "validation": 10, "test": 10}
+
+
+def test_constant_columns_have_no_correlation(spark):
+    from stationlens.functions.census import STATION_INDICATORS
+    from stationlens.plans.reports import indicator_correlation
+    values = ", ".join(f"0.1D AS {c}" for c in STATION_INDICATORS)
+    rows = spark.range(0, 999, 1, 13).selectExpr("'a' AS agency", "cast(id AS double) AS avg_boardings_per_day", values)
+    assert {r.r for r in indicator_correlation(rows).collect()} == {None}
+
+
+def test_second_60_and_text_after_a_body_are_rejected(spark):
+    from stationlens.functions.parsing import export_timestamp, plain_integer
+    from stationlens.sources.census import parsed_body
+    row = spark.sql("""SELECT '2024-10-01T10:59:60.000' AS t, '[["a"],["1"]] rest' AS bad, '[["a"],["1"]]' AS good,
+                       '9223372036854775807' AS n""").select(
+        export_timestamp("t"), parsed_body("bad"), parsed_body("good"), plain_integer("n")).first()
+    assert list(row) == [None, None, [["a"], ["1"]], 2**63 - 1]

@@ -66,13 +66,13 @@ def test_json_records_round_trip(spark, tmp_dir):
 def test_csv_reader_nulls_na_tokens_and_keeps_text(spark, tmp_dir):
     from pyspark.sql import types as T
 
-    from stationlens.sources.csv_files import latest_csv_folder, read_csv, write_csv
+    from stationlens.sources.csv_files import latest_folder, read_csv, write_csv
     schema = T.StructType([T.StructField("station", T.StringType()),
                            T.StructField("value", T.DoubleType())])
     rows = [("Oak St, North ", 1.5), ("NA", None), ('say "hi"', float("nan")), (" lead", 2.0)]
     out = f"{tmp_dir}/csv"
     write_csv(spark.createDataFrame(rows, schema), out)
-    back = read_csv(spark, latest_csv_folder(spark, out), schema).collect()
+    back = read_csv(spark, latest_folder(spark, out), schema).collect()
     got = sorted((r.station or "", r.value if r.value is not None else -1.0) for r in back)
     assert got == sorted([("Oak St, North ", 1.5), ("", -1.0), ('say "hi"', -1.0),
                           (" lead", 2.0)])

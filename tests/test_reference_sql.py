@@ -87,18 +87,3 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     base = f"{data_root}/{folder}"
     job, sql = CASES[name]
     assert_same_rows(job(spark, base), duck(base), sql)
-
-
-LARGE_PATH = ["nyc_busier_than_median", "agency_percentile_ranks", "station_feature_table",
-              "fixed_score_metrics"]
-
-
-@pytest.mark.parametrize("name", LARGE_PATH)
-def test_range_partitioned_running_totals_match(spark, data_root, name, monkeypatch):
-    """The same jobs with running totals forced through range partitioning."""
-    from stationlens.operators import ranking
-    monkeypatch.setattr(ranking, "SMALL_KEYED_ROWS", 0)
-    monkeypatch.setattr(jobs, "_ARTIFACTS", {})  # rebuild session artifacts on this path
-    base = f"{data_root}/odd"
-    job, sql = CASES[name]
-    assert_same_rows(job(spark, base), duck(base), sql)
