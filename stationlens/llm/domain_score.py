@@ -4,7 +4,8 @@ Two bigram models, of the target texts and of the whole corpus, share one
 vocabulary, one order and one smoothing, and the corpus counts are scaled to the
 target's size. Each word's loss under the target model minus its loss under the
 corpus model, averaged over the text, is the score: the lower, the more it
-resembles the target.
+resembles the target. A text's own words are taken out of both models first, so
+that target texts gain nothing from having been counted.
 
 The vocabulary has a fixed number of slots into which words are hashed, and word
 pairs have theirs, so the models' size is bounded however large the corpus is.
@@ -34,6 +35,12 @@ def _slots(text: str | None) -> tuple[np.ndarray, np.ndarray]:
             (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + _WORDS)
 
 
+def _own(slots: np.ndarray) -> np.ndarray:
+    """For each word or pair, how often the text itself holds it."""
+    _, place, times = np.unique(slots, return_inverse=True, return_counts=True)
+    return times[place]
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of a task's words and pairs: in all texts and in target texts."""
     total = np.zeros((2, _WORDS + _PAIRS), np.int64)
@@ -71,27 +78,30 @@ def domain_scores(documents: DataFrame) -> DataFrame:
     slot = rows["slot"].to_numpy()
     table[0, slot], table[1, slot] = rows["corpus"].to_numpy(), rows["target"].to_numpy()
     sizes = table[:, :_WORDS].sum(1, dtype=np.float64)
-    table[0] *= sizes[1] / max(sizes[0], 1)
+    scale = float(sizes[1] / max(sizes[0], 1))
+    table[0] *= scale
     shared = spark.sparkContext.broadcast(table)
 
     @F.pandas_udf("words bigint, target_loss double, corpus_loss double")
-    def losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def losses(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         counts = shared.value
         size = float(counts[1, :_WORDS].sum(dtype=np.float64))
-        for batch in batches:
+        for texts, targets in batches:
             out = []
-            for text in batch:
+            for text, is_target in zip(texts, targets):
                 word, pair = _slots(text)
                 if not len(word):
                     out.append((0, None, None))
                     continue
-                single = (counts[:, word] + 1.0) / (size + _WORDS)
-                chance = single.astype(np.float64)
-                chance[:, 1:] = ((counts[:, pair] + PRIOR * single[:, 1:]) / (counts[:, word[:-1]] + PRIOR))
+                share = np.array([[scale], [float(is_target)]])
+                words = np.maximum(counts[:, word] - share * _own(word), 0)
+                pairs = np.maximum(counts[:, pair] - share * _own(pair), 0)
+                chance = (words + 1) / (size + _WORDS)
+                chance[:, 1:] = (pairs + PRIOR * chance[:, 1:]) / np.maximum(words[:, :-1] + PRIOR, pairs + PRIOR)
                 corpus, target = -np.log(chance).mean(1)
                 out.append((len(word), target, corpus))
             yield pd.DataFrame(out, columns=["words", "target_loss", "corpus_loss"])
 
-    return texts.select("doc_id", losses("text").alias("l")).select(
+    return texts.select("doc_id", losses("text", "target").alias("l")).select(
         "doc_id", "l.words", "l.target_loss", "l.corpus_loss",
         (F.col("l.target_loss") - F.col("l.corpus_loss")).alias("score"))
