@@ -159,8 +159,8 @@ def test_split_does_not_depend_on_layout(spark):
 def test_constant_columns_have_no_correlation(spark):
     from stationlens.functions.census import STATION_INDICATORS
     from stationlens.plans.reports import indicator_correlation
-    values = ", ".join(f"0.1D AS {c}" for c in STATION_INDICATORS)
-    rows = spark.range(0, 999, 1, 13).selectExpr("'a' AS agency", "cast(id AS double) AS avg_boardings_per_day", values)
+    values = [f"0.1D AS {c}" for c in STATION_INDICATORS]
+    rows = spark.range(0, 999, 1, 13).selectExpr("'a' AS agency", "cast(id AS double) AS avg_boardings_per_day", *values)
     assert {r.r for r in indicator_correlation(rows).collect()} == {None}
 
 
