@@ -19,10 +19,10 @@ DEFAULT_CELL_SIZE = 0.02
 
 
 def tract_cells(tracts: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """One row per (tract, grid cell touched by its widened bounding box)."""
+    """One row per (tract, grid cell touched by its widened bounding box), without its rings."""
     pts = F.flatten("rings")
     boxed = tracts.select(
-        "geoid", "state", "county", "tract", "rings",
+        "geoid",
         (F.array_min(F.transform(pts, lambda p: p["x"])) - EDGE_TOLERANCE).alias("min_x"),
         (F.array_max(F.transform(pts, lambda p: p["x"])) + EDGE_TOLERANCE).alias("max_x"),
         (F.array_min(F.transform(pts, lambda p: p["y"])) - EDGE_TOLERANCE).alias("min_y"),
@@ -54,7 +54,10 @@ def locate_points(points: DataFrame, tracts: DataFrame, point_id: str, x: str, y
     candidates = located.join(cells, on=["cx", "cy"], how="inner").where(
         F.col("_px").between(F.col("min_x"), F.col("max_x"))
         & F.col("_py").between(F.col("min_y"), F.col("max_y")))
-    hits = candidates.where(polygon_contains("rings", "_px", "_py"))
+    # Rings join by tract only for points inside its box, never once per cell.
+    hits = (candidates.select(point_id, "_px", "_py", "geoid")
+            .join(tracts.select("geoid", "state", "county", "tract", "rings"), "geoid")
+            .where(polygon_contains("rings", "_px", "_py")))
     best = hits.groupBy(point_id).agg(
         F.min(F.struct("geoid", "state", "county", "tract")).alias("_t"))
     return best.select(point_id, *[F.col("_t").getField(c).alias(c)

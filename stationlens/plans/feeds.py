@@ -51,8 +51,9 @@ def feed_locations(stops: DataFrame, feed: str) -> DataFrame:
 
 # ---------------------------------------------------------------- MBTA
 
-def ons_features(pages: DataFrame) -> DataFrame:
-    return flatten_features(pages)
+def layer_attributes(pages: DataFrame, *names: str) -> DataFrame:
+    """One row per layer position with the attributes ``names``."""
+    return flatten_features(pages, [(n, n) for n in names], point=False)
 
 
 def service_days_by_day_type(features: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def mbta_station_ridership(pages: DataFrame, stops: DataFrame,
                            agency: str = MBTA_AGENCY) -> DataFrame:
     """Boardings per service day for each stop name; unmatched stops are kept
     with NULL coordinates."""
-    feats = ons_features(pages)
+    feats = layer_attributes(pages, "day_type_id", "number_service_days", "stop_name", "total_ons")
     days = total_service_days(feats)
     per_stop = (feats.where(F.col("stop_name").isNotNull())
                 .groupBy("stop_name").agg(sum_or_zero("total_ons").alias("_ons")))
@@ -90,13 +91,13 @@ def mbta_station_ridership(pages: DataFrame, stops: DataFrame,
 
 
 def mbta_service_days(pages: DataFrame) -> DataFrame:
-    per_type = service_days_by_day_type(ons_features(pages))
+    per_type = service_days_by_day_type(layer_attributes(pages, "day_type_id", "number_service_days"))
     total = per_type.agg(F.sum("max_service_days").alias("total_service_days"))
     return per_type.crossJoin(F.broadcast(total))
 
 
 def mbta_route_ridership(pages: DataFrame) -> DataFrame:
-    feats = ons_features(pages)
+    feats = layer_attributes(pages, "day_type_id", "number_service_days", "route_id", "stop_id", "total_ons")
     days = total_service_days(feats)
     routes = (feats.where(F.col("route_id").isNotNull()).groupBy("route_id").agg(
         sum_or_zero("total_ons").alias("total_ons"),
@@ -107,7 +108,8 @@ def mbta_route_ridership(pages: DataFrame) -> DataFrame:
 
 
 def mbta_time_period_profile(pages: DataFrame) -> DataFrame:
-    feats = ons_features(pages)
+    feats = layer_attributes(pages, "day_type_name", "time_period_name", "stop_id",
+                             "total_ons", "average_ons")
     return (feats.where(F.col("day_type_name").isNotNull()
                         & F.col("time_period_name").isNotNull())
             .groupBy("day_type_name", "time_period_name").agg(
@@ -118,16 +120,12 @@ def mbta_time_period_profile(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- UTA
 
-def monthly_features(pages: DataFrame) -> DataFrame:
-    return flatten_features(pages)
-
-
 def uta_station_ridership(pages: DataFrame, stops: DataFrame, modes: list[str] = UTA_MODES,
                           agency: str = UTA_AGENCY) -> DataFrame:
     """Mean of monthly boardings sums per (mode, stop), joined to every stop row
     of the same name. Modes are kept apart, so a two-mode stop gives two rows
     (times its stop rows)."""
-    feats = monthly_features(pages).where(F.col("mode").isin(modes))
+    feats = layer_attributes(pages, "mode", "stopname", "year_", "month_", "avgboardings").where(F.col("mode").isin(modes))
     monthly = period_sums(feats, ["mode", "stopname"], ["month_", "year_"], "avgboardings")
     per_stop = monthly.groupBy("mode", "stopname").agg(
         F.avg("period_sum").alias("avg_boardings_per_day"))
@@ -140,7 +138,7 @@ def uta_station_ridership(pages: DataFrame, stops: DataFrame, modes: list[str] =
 
 
 def uta_stop_monthly_series(pages: DataFrame) -> DataFrame:
-    feats = monthly_features(pages)
+    feats = layer_attributes(pages, "mode", "stopname", "year_", "month_", "avgboardings", "route")
     keys = ["mode", "stopname", "year_", "month_"]
     return period_sums(feats, ["mode", "stopname"], ["year_", "month_"], "avgboardings",
                        extra=[F.count_distinct("route").alias("routes"),
@@ -149,7 +147,7 @@ def uta_stop_monthly_series(pages: DataFrame) -> DataFrame:
 
 
 def uta_mode_monthly(pages: DataFrame) -> DataFrame:
-    feats = monthly_features(pages)
+    feats = layer_attributes(pages, "mode", "stopname", "year_", "month_", "avgboardings")
     return period_sums(feats, ["mode"], ["year_", "month_"], "avgboardings",
                        extra=[F.count_distinct("stopname").alias("stops")],
                        alias="boardings")
@@ -157,7 +155,7 @@ def uta_mode_monthly(pages: DataFrame) -> DataFrame:
 
 def uta_two_mode_stops(pages: DataFrame, modes: tuple[str, str] = ("Light Rail", "Streetcar")
                        ) -> DataFrame:
-    feats = monthly_features(pages).where(F.col("stopname").isNotNull())
+    feats = layer_attributes(pages, "mode", "stopname", "year_", "month_").where(F.col("stopname").isNotNull())
     month = F.struct("year_", "month_")
     both = feats.groupBy("stopname").agg(
         F.count_distinct(F.when(F.col("mode") == modes[0], month)).alias("light_rail_months"),

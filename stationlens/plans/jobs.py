@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.lineage import freeze
 from stationlens.operators.ranking import exact_column_medians
-from stationlens.plans import (census, features, feeds, ingest, model, quarterly, reports,
+from stationlens.plans import (census, features, feeds, model, quarterly, reports,
                                stations, subway)
-from stationlens.sources.schemas import ONS_PAGES
 from stationlens.session import published_folder, scratch_path
 from stationlens.sources.csv_files import write_table
-from stationlens.sources.tables import read_table
+from stationlens.sources.tables import files_state, read_table
+
+
+STATION_INPUTS = ["subway_hourly", "ons_pages", "monthly_pages", "metro_pages", "station_daily",
+                  "link_ridership", "gtfs_stops", "tract_shapes", "acs_responses"]
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -29,15 +32,17 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 # Artifacts built once per session and input folder: the materialised station
 # table, its published CSV copy and the trained model. Reports over the
 # station table read the materialised copy instead of rebuilding six feeds,
-# the spatial join and the census parse every time.
-_ARTIFACTS: dict[tuple[str, str, str], object] = {}
+# the spatial join and the census parse every time. They are built anew once
+# any input file has changed.
+_ARTIFACTS: dict[tuple[str, str, str], tuple[int, object]] = {}
 
 
 def _artifact(spark: SparkSession, base_dir: str, what: str, build):
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), what)
-    if key not in _ARTIFACTS:
-        _ARTIFACTS[key] = build()
-    return _ARTIFACTS[key]
+    state = files_state(spark, base_dir, STATION_INPUTS)
+    if key not in _ARTIFACTS or _ARTIFACTS[key][0] != state:
+        _ARTIFACTS[key] = state, build()
+    return _ARTIFACTS[key][1]
 
 
 def _station_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,9 +273,9 @@ def tract_station_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_station_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    mbta = feeds.ons_features(_t(spark, base_dir, "ons_pages")).select(
+    mbta = feeds.layer_attributes(_t(spark, base_dir, "ons_pages"), "stop_name").select(
         F.lit("mbta").alias("feed"), F.col("stop_name").alias("station"))
-    uta = feeds.monthly_features(_t(spark, base_dir, "monthly_pages")).select(
+    uta = feeds.layer_attributes(_t(spark, base_dir, "monthly_pages"), "stopname").select(
         F.lit("uta").alias("feed"), F.col("stopname").alias("station"))
     cta = _t(spark, base_dir, "station_daily").select(
         F.lit("cta").alias("feed"), F.col("stationname").alias("station"))
@@ -361,22 +366,6 @@ def early_stopping_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return _evaluation(spark, base_dir).training.history
 
 
-
-# ------------------------------------------------------------ remote sources
-
-def layer_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the hourly-boardings layer page by page (replaying recorded pages)."""
-    fetcher = f"recorded-layer:{base_dir.rstrip('/')}/ons_pages.parquet"
-    return ingest.ingest_layer_features(spark, fetcher, scratch_path(spark, "layer"), ONS_PAGES)
-
-
-def census_api_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Request census variables for every county holding a station (recorded replies)."""
-    counties = ingest.counties_with_stations(_station_rows(spark, base_dir))
-    fetcher = f"recorded-census:{base_dir.rstrip('/')}/acs_responses.parquet"
-    return ingest.fetch_census_responses(counties, fetcher)
-
-
 def station_tract_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every station row with the tract it was placed in (NULL keys when none)."""
     return _station_rows(spark, base_dir).select(
@@ -389,10 +378,17 @@ def feed_coverage_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.feed_coverage_by_month(
         nyc_daily_ridership(spark, base_dir),
         feeds.daily_rows(_t(spark, base_dir, "station_daily")),
-        feeds.monthly_features(_t(spark, base_dir, "monthly_pages")),
+        feeds.layer_attributes(_t(spark, base_dir, "monthly_pages"), "stopname", "year_", "month_",
+                               "avgboardings"),
         feeds.metro_features(_t(spark, base_dir, "metro_pages")))
 
 
 def quarterly_stop_ridership(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean weekday ons and offs per stop of the quarterly export."""
     return quarterly.quarterly_stop_ridership(quarterly_lines_parse(spark, base_dir))
+
+
+def quarterly_station_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station rows of the quarterly export, ready for the station table."""
+    records, _ = quarterly.quarterly_lines_parse(_t(spark, base_dir, "quarterly_lines"))
+    return quarterly.quarterly_station_rows(records, _t(spark, base_dir, "quarterly_stops"))

@@ -28,6 +28,8 @@ HIDDEN_LAYERS = [32, 16]
 PATIENCE = 20
 MAX_ROUNDS = 29_999
 ITERATIONS_PER_ROUND = 5
+# A pass over this many rows takes about as long as starting a task.
+ROWS_PER_TASK = 20_000
 DEFAULT_SEED = 7
 SPLITS = ["train", "validation", "test"]
 
@@ -95,7 +97,8 @@ def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int
     # One stored copy serves both the optimiser and the losses of each round.
     both = (train.withColumn("_part", F.lit("train"))
             .unionByName(validation.withColumn("_part", F.lit("validation")))
-            .select("features", "label", "_part").hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK))
+            .select("features", "label", "_part").repartition(1 + n_train // ROWS_PER_TASK)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     train = both.where(F.col("_part") == "train")
     layers = [n_features, *HIDDEN_LAYERS, 2]
     weights = None

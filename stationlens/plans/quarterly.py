@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.functions.parsing import lenient_double, plain_integer
+from stationlens.operators.aggregates import first_non_null, sum_or_zero
 
 QUARTERLY_AGENCY = "Portland TriMet"
 QUARTERLY_DATASET = "quarterly_ridership"
@@ -82,6 +83,32 @@ def quarterly_stop_ridership(records: DataFrame, agency: str = QUARTERLY_AGENCY)
         F.lit(agency).alias("agency"))
 
 
+def quarterly_station_rows(records: DataFrame, stops: DataFrame, agency: str = QUARTERLY_AGENCY,
+                           dataset: str = QUARTERLY_DATASET) -> DataFrame:
+    """Average weekday boardings per station: the mean of its quarterly sums over all stops and lines.
+
+    A stop belongs to the station that the stop list names for it; an unlisted
+    one goes by the name on its earliest record. A station's coordinates are the
+    first non-NULL ones of its listed stops, NULL if it has none.
+    """
+    # One row per stop and quarter before any join, whatever the number of lines.
+    per_stop = records.groupBy("stop_id", "year", "quarter").agg(
+        sum_or_zero("avg_weekday_ons").alias("ons"),
+        F.min(F.struct("line_no", "stop_name")).alias("first_record"))
+    written = per_stop.groupBy("stop_id").agg(F.min("first_record").getField("stop_name").alias("written"))
+    order = F.struct("src_order", "stop_id")
+    listed = stops.groupBy("stop_id").agg(F.min_by("station", order).alias("listed"))
+    places = stops.groupBy("station").agg(first_non_null("stop_lat", order).alias("latitude"),
+                                          first_non_null("stop_lon", order).alias("longitude"))
+    return (per_stop.join(written, "stop_id").join(listed, "stop_id", "left")
+            .withColumn("station", F.coalesce("listed", "written"))
+            .groupBy("station", "year", "quarter").agg(F.sum("ons").alias("ons"))
+            .groupBy("station").agg(F.avg("ons").alias("avg_boardings_per_day"))
+            .join(places, "station", "left")
+            .select("station", "avg_boardings_per_day", "latitude", "longitude",
+                    F.lit(agency).alias("agency"), F.lit(dataset).alias("dataset")))
+
+
 def write_parsed_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Parse the raw lines and write records and malformed lines as two tables."""
     records, malformed = quarterly_lines_parse(lines)

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlens.functions.parsing import export_timestamp, in_half_open, lenient_double
 from stationlens.operators.aggregates import first_non_null, sum_or_zero
 from stationlens.operators.dedup import one_per_key
-from stationlens.sources.tables import read_table
 
 NYC_AGENCY = "NYC Subway"
 # The week the station averages are taken over, [start, end).
@@ -224,6 +223,7 @@ def quarantine(hourly: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Records are compared with everything earlier in the export; positions are cut
 # into blocks so the running maximum needs no single-task window.
 LATE_BLOCK = 1 << 16
+BLOCKS_PER_GROUP = 1 << 16
 
 
 def late_arrivals(hourly: DataFrame, late_hours: float = 24.0,
@@ -251,10 +251,17 @@ def flag_late(recs: DataFrame, late_hours: float, carried_max: DataFrame | None
     batch).
     """
     block_max = recs.groupBy("_block").agg(F.max("ts").alias("_bmax"))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per block: small even for a huge export, so an unpartitioned
-    # window over it is cheap.
-    prefix = block_max.select("_block", F.max("_bmax").over(earlier_blocks).alias("_prev"))
+    # Blocks are grouped once more, so the only window over the whole export
+    # sees one row per BLOCKS_PER_GROUP blocks (billions of positions).
+    grouped = block_max.withColumn("_group", F.floor(F.col("_block") / BLOCKS_PER_GROUP))
+    earlier_groups = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    before = (grouped.groupBy("_group").agg(F.max("_bmax").alias("_gmax"))
+              .select("_group", F.max("_gmax").over(earlier_groups).alias("_before")))
+    earlier_blocks = (Window.partitionBy("_group").orderBy("_block")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    prefix = (grouped.withColumn("_near", F.max("_bmax").over(earlier_blocks))
+              .join(before, "_group")
+              .select("_block", F.greatest("_near", "_before").alias("_prev")))
     in_block = (Window.partitionBy("_block").orderBy("src_order")
                 .rowsBetween(Window.unboundedPreceding, -1))
     out = (recs.withColumn("_local", F.max("ts").over(in_block))
@@ -268,10 +275,6 @@ def flag_late(recs: DataFrame, late_hours: float, carried_max: DataFrame | None
     return out.withColumn("late", F.coalesce(F.col("lateness_hours") > late_hours, F.lit(False)))
 
 
-def read_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "subway_hourly")
-
-
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables (registered as views under their
 # names) stating what the jobs above return; tests compare the two.

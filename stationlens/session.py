@@ -69,8 +69,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Jobs that run Python on executors (the paged-layer data source, the
-    census fetcher) need the package there. The package is zipped on the
+    Jobs that run Python on executors need the package there. The package is zipped on the
     driver and distributed with ``addPyFile``, Spark's own mechanism for
     shipping Python dependencies to every executor.
     """

@@ -14,27 +14,25 @@ from pyspark.sql import functions as F
 from stationlens.operators.dedup import one_per_key
 
 
-def flatten_features(pages: DataFrame, attributes: list[tuple[str, str]] | None = None
-                     ) -> DataFrame:
-    """One row per layer position with its attributes and point coordinates.
+def flatten_features(pages: DataFrame, attributes: list[tuple[str, str]],
+                     point: bool = True) -> DataFrame:
+    """One row per layer position with the named attributes and point coordinates.
 
     ``attributes`` lists (attribute name, output column) pairs; names may contain
-    dots. Without it every attribute keeps its own name. ``longitude`` and
-    ``latitude`` are the geometry's x and y, NULL when the geometry is absent.
+    dots. Only these are read and shuffled, so callers name what they use.
+    ``longitude`` and ``latitude`` are the geometry's x and y, NULL when the
+    geometry is absent; ``point=False`` leaves them out.
     Re-fetched pages repeat the same positions and are counted once.
     """
     exploded = pages.select(
         F.col("result_offset"), F.posexplode("features").alias("_pos", "_feature"))
     attrs = F.col("_feature").getField("attributes")
-    if attributes is None:
-        attr_type = pages.schema["features"].dataType.elementType["attributes"].dataType
-        attributes = [(f.name, f.name) for f in attr_type.fields]
     geometry = F.col("_feature").getField("geometry")
     flat = exploded.select(
         (F.col("result_offset") + F.col("_pos")).alias("feature_offset"),
         *[attrs.getField(name).alias(alias) for name, alias in attributes],
-        geometry.getField("x").alias("longitude"),
-        geometry.getField("y").alias("latitude"),
+        *([geometry.getField("x").alias("longitude"),
+           geometry.getField("y").alias("latitude")] if point else []),
     )
     # Re-fetched pages carry identical features at the same positions.
     return one_per_key(flat, ["feature_offset"])

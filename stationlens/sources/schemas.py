@@ -84,6 +84,9 @@ ACS_RESPONSES = _struct([("request_id", _L), ("state", _S), ("county", _S),
 
 QUARTERLY_LINES = _struct([("line_no", _L), ("value", _S)])
 
+QUARTERLY_STOPS = _struct([("stop_id", _L), ("src_order", _L), ("station", _S), ("stop_lat", _D),
+                           ("stop_lon", _D)])
+
 TABLE_SCHEMAS = {
     "subway_hourly": SUBWAY_HOURLY,
     "ons_pages": ONS_PAGES,
@@ -95,4 +98,5 @@ TABLE_SCHEMAS = {
     "tract_shapes": TRACT_SHAPES,
     "acs_responses": ACS_RESPONSES,
     "quarterly_lines": QUARTERLY_LINES,
+    "quarterly_stops": QUARTERLY_STOPS,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlens.sources.schemas import TABLE_SCHEMAS
 
@@ -22,3 +23,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def files_state(spark: SparkSession, base_dir: str, names: list[str]) -> int:
+    """A number that changes when files of these tables are added, removed or rewritten.
+
+    Only names, sizes and times are listed; no content is read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(base_dir, n) for n in names]).select("path", "modificationTime", "length"))
+    return files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)"))).first()[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -12,8 +13,10 @@ from stationlens.operators.metrics import binary_metrics
 from stationlens.operators.ranking import (exact_column_medians, exact_medians,
                                            percentile_ranks)
 from stationlens.operators.splitting import stratified_split
+from stationlens.plans import subway
 from stationlens.plans.features import median_label, one_hot
 from stationlens.plans.reports import top_k_per_group
+from stationlens.sources.tables import files_state
 
 
 def test_exact_median_and_label(spark):
@@ -171,3 +174,22 @@ def test_second_60_and_text_after_a_body_are_rejected(spark):
                        '9223372036854775807' AS n""").select(
         export_timestamp("t"), parsed_body("bad"), parsed_body("good"), plain_integer("n")).first()
     assert list(row) == [None, None, [["a"], ["1"]], 2**63 - 1]
+
+
+def test_late_records_across_groups_of_blocks(spark, monkeypatch):
+    # Made-up hours; blocks of 2 positions, two blocks to a group.
+    monkeypatch.setattr(subway, "BLOCKS_PER_GROUP", 2)
+    hours = [5, 90, 3, 91, 40, 200, 180, 100, 199, 201, 10, 176]
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, i // 2, start + dt.timedelta(hours=h)) for i, h in enumerate(hours)]
+    recs = spark.createDataFrame(rows, "src_order long, _block long, ts timestamp")
+    late = {r.src_order for r in subway.flag_late(recs, 24.0).where("late").collect()}
+    assert late == {i for i, h in enumerate(hours) if i and max(hours[:i]) - h > 24}
+
+
+def test_files_state_notices_rewritten_tables(spark, tmp_dir):
+    spark.range(3).write.parquet(f"{tmp_dir}/a.parquet")
+    first = files_state(spark, tmp_dir, ["a"])
+    assert files_state(spark, tmp_dir, ["a"]) == first
+    spark.range(4).write.mode("append").parquet(f"{tmp_dir}/a.parquet")
+    assert files_state(spark, tmp_dir, ["a"]) != first

@@ -7,7 +7,7 @@ import csv
 import duckdb
 
 from stationlens.plans import quarterly
-from stationlens.sources.schemas import QUARTERLY_LINES
+from stationlens.sources.schemas import QUARTERLY_LINES, QUARTERLY_STOPS
 
 
 def _brute_force(lines):
@@ -101,3 +101,17 @@ def test_quarantine_and_malformed_tables_are_written(spark, sf01, tmp_dir):
     rec_dir, bad_dir = quarterly.write_parsed_lines(
         spark.read.parquet(f"{sf01}/quarterly_lines.parquet"), f"{tmp_dir}/quarterly")
     assert spark.read.parquet(rec_dir).count() > 0
+
+
+def test_station_rows_average_quarterly_sums(spark):
+    # Made-up export lines: two stops of one station, an unlisted stop, an empty value.
+    lines = spark.createDataFrame([
+        (0, "Q1,2024,1,Old Oak,Red,10,0"), (1, "Q1,2024,1,Old Oak,Blue,5,0"),
+        (2, "Q1,2024,2,Oak B,Red,1,0"), (3, "Q2,2024,1,Old Oak,Red,,0"),
+        (4, "Q1,2024,9,Elm,Red,7,0"), (5, "Q2,2024,9,Elm Street,Red,9,0"),
+        (6, "Q2,2024,9,Elm Street,Red,9,0")], QUARTERLY_LINES)
+    stops = spark.createDataFrame([
+        (2, 0, "Oak", None, 4.0), (1, 1, "Oak", 3.0, 5.0), (3, 2, "Unused", 1.0, 1.0)], QUARTERLY_STOPS)
+    records, _ = quarterly.quarterly_lines_parse(lines)
+    got = sorted(tuple(r)[:4] for r in quarterly.quarterly_station_rows(records, stops).collect())
+    assert got == [("Elm", 12.5, None, None), ("Oak", 8.0, 3.0, 4.0)]

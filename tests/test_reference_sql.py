@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stationlens.plans import (census, features, feeds, ingest, jobs, model, quarterly,
+from stationlens.plans import (census, features, feeds, jobs, model, quarterly,
                                reports, stations, subway)
 from stationlens.streaming import streams
 from tests.compare import assert_same_rows, duck
@@ -77,7 +77,6 @@ CASES = {
     "station_tract_assignment": (jobs.station_tract_assignment,
                                  stations.STATION_TRACT_ASSIGNMENT_SQL),
     "feed_coverage_by_month": (jobs.feed_coverage_by_month, reports.FEED_COVERAGE_BY_MONTH_SQL),
-    "layer_page_ingest": (jobs.layer_page_ingest, ingest.LAYER_FEATURES_SQL),
 }
 
 
