@@ -9,7 +9,9 @@ one length form a bucket, from which equally shaped batches can be drawn.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,17 @@ from pyspark.sql import functions as F
 
 from stationlens.session import ship_package
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+LAST_LATIN = "\u00ff"        # beyond it, lower case can depend on the letters around
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"     # str.split() cuts here, tokenizers do not
 
 
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, remembered per word.
 
-    For tokenizers that never join characters across white space and drop it, so
-    that a text's ids are its words' ids in a row.
+    For tokenizers that drop white space, ignore case and never join characters
+    across white space or letters with punctuation marks, so that a text's ids are
+    its words' ids in a row.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -37,6 +41,12 @@ class WordEncoder:
 
         class Words(dict):
             def __missing__(self, word: str) -> bytes:
+                # Marks and capitals are looked up by their plain word, so only that is kept.
+                stem = word.rstrip(string.punctuation)
+                if stem != word and stem.isalpha():
+                    return self[stem] + self[word[len(stem):]]
+                if word.isalpha() and max(word) <= LAST_LATIN and not word.islower():
+                    return self[word.lower()]
                 ids = self[word] = encoder._ids(word)
                 return ids
 
@@ -59,6 +69,12 @@ class WordEncoder:
         return b"".join(map(self._words.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs in turn, with the words it has seen."""
+    return WordEncoder(tokenizer_json)
+
+
 def binary_pieces(length: int, longest: int) -> list[tuple[int, int]]:
     """(start, length) of each piece: whole sequences, then falling powers of two."""
     out = [(s, longest) for s in range(0, length - longest + 1, longest)]
@@ -88,7 +104,7 @@ def pack(documents: DataFrame, tokenizer_json: str, longest: int = 2048, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(content.value)
+        encoder = shared_encoder(content.value)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = []

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.llm.packing import WordEncoder
+from stationlens.llm.packing import shared_encoder
 from stationlens.session import ship_package
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -31,7 +31,7 @@ def token_count(documents: DataFrame, tokenizer_json: str) -> Column:
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = WordEncoder(content.value)
+        encoder = shared_encoder(content.value)
         for texts in batches:
             yield pd.Series([len(encoder.encode(t)) // 4 for t in texts], dtype="int64")
 

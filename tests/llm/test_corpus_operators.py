@@ -14,7 +14,7 @@ from stationlens.llm.domain_score import domain_scores
 from stationlens.llm.jaccard_join import jaccard_join
 from stationlens.llm.licences import LICENCES, licence_matches
 from stationlens.llm.line_dedup import drop_repeated_lines
-from stationlens.llm.packing import binary_pieces, pack
+from stationlens.llm.packing import WordEncoder, binary_pieces, pack
 from stationlens.llm.token_ledger import TokenLedger
 from stationlens.llm.toxicity import fit_texts
 from stationlens.llm.url_filter import Rule, url_verdicts
@@ -92,6 +92,17 @@ def test_packed_ids_are_the_tokenizer_s(documents):
     assert len({r.sequence_id for r in rows}) == len(rows)
 
 
+def test_word_by_word_ids_equal_those_of_the_whole_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    # Made-up text with marks, capitals and joined forms that tokenizers treat apart.
+    for text in ["dogs'. 's' %%%. or%%% a's' (a) a)b( _a_ a_b IT'S. re're'", "Übung!!! ßÉ. É. Ÿ ª º µ İo. ΑΣ. ΑΣ",
+                 "<|endoftext|>. Hello.<|endoftext|>", "ABC123. 12. 1, 中文。x fin\x1c. y\u2028z\u00a0Z."]:
+        for _ in range(2):       # unseen, then remembered
+            want = encoder._tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+
+
 def test_url_rules_then_terms(spark):
     rules = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     cases = {"http://WWW.example.com/en/1?q": "allow", "http://a.example.com/en/": "block", "http://b.com/x": "allow",
