@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stationlens.session import ship_package
 
 CACHED_WORDS = 500_000
+SHORT = 7                    # letters and marks of words that are kept in every form
 LAST_LATIN = "\u00ff"        # beyond it, lower case can depend on the letters around
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"     # str.split() cuts here, tokenizers do not
 
@@ -41,13 +42,16 @@ class WordEncoder:
 
         class Words(dict):
             def __missing__(self, word: str) -> bytes:
-                # Marks and capitals are looked up by their plain word, so only that is kept.
+                # Long words with marks or capitals are rare; only their plain form is kept.
                 stem = word.rstrip(string.punctuation)
                 if stem != word and stem.isalpha():
-                    return self[stem] + self[word[len(stem):]]
-                if word.isalpha() and max(word) <= LAST_LATIN and not word.islower():
-                    return self[word.lower()]
-                ids = self[word] = encoder._ids(word)
+                    ids = self[stem] + self[word[len(stem):]]
+                elif word.isalpha() and max(word) <= LAST_LATIN and not word.islower():
+                    ids = self[word.lower()]
+                else:
+                    ids = self[word] = encoder._ids(word)
+                if len(word) <= SHORT:
+                    self[word] = ids
                 return ids
 
         self._words = Words()
