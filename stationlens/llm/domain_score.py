@@ -7,101 +7,140 @@ corpus model, averaged over the text, is the score: the lower, the more it
 resembles the target. A text's own words are taken out of both models first, so
 that target texts gain nothing from having been counted.
 
-The vocabulary has a fixed number of slots into which words are hashed, and word
-pairs have theirs, so the models' size is bounded however large the corpus is.
+Every word and word pair of the corpus has its own count. The models are never in
+one place: the texts are dealt into groups, each group asks for the counts of its
+distinct words and pairs, and these are summed range by range of their hashes. A
+frequent word thus costs one row per group, not one per text.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.llm.words import mix, word_hashes
 from stationlens.session import ship_package
 
-WORD_BITS, PAIR_BITS = 18, 20
 PRIOR = 5.0              # weight of the single-word model in the pair model
-_WORDS, _PAIRS = 1 << WORD_BITS, 1 << PAIR_BITS
+GROUP_WORDS = 2_000_000  # words in a group of texts, about
+_COUNTS = "group int, range int, hashes binary, corpus binary, target binary"
 
 
-def _slots(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def _terms(text: str | None) -> np.ndarray:
+    """Hashes of the text's n words, then of its n - 1 word pairs."""
     h = word_hashes(text)
-    pairs = mix(h[:-1] * np.uint64(3) + h[1:])
-    return ((h >> np.uint64(64 - WORD_BITS)).astype(np.int64),
-            (pairs >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + _WORDS)
+    return np.concatenate([h, mix(h[:-1] * np.uint64(3) + h[1:])])
 
 
-def _own(slots: np.ndarray) -> np.ndarray:
+def _pack(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.int64)
+
+
+def _own(terms: np.ndarray) -> np.ndarray:
     """For each word or pair, how often the text itself holds it."""
-    _, place, times = np.unique(slots, return_inverse=True, return_counts=True)
+    _, place, times = np.unique(terms, return_inverse=True, return_counts=True)
     return times[place]
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of a task's words and pairs: in all texts and in target texts."""
-    total = np.zeros((2, _WORDS + _PAIRS), np.int64)
+def _tally(terms: list[np.ndarray], targets: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms in order, and their counts in all texts and in target texts."""
+    none = np.zeros(0, np.uint64)
+    distinct, corpus = np.unique(np.concatenate([none, *terms]), return_counts=True)
+    found, times = np.unique(np.concatenate([none, *(t for t, is_target in zip(terms, targets) if is_target)]),
+                             return_counts=True)
+    target = np.zeros(len(distinct), np.int64)
+    target[np.searchsorted(distinct, found)] = times
+    return distinct, corpus, target
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, len(batch), 2000):
-            part = batch.iloc[first:first + 2000]
-            for is_target in (False, True):
-                texts = part["text"][part["target"] == is_target]
-                slots = [s for t in texts for s in _slots(t)]
-                if slots:
-                    found = np.bincount(np.concatenate(slots), minlength=total.shape[1])
-                    total[0] += found
-                    if is_target:
-                        total[1] += found
-    slot = np.flatnonzero(total[0])
-    for first in range(0, len(slot), 100_000):
-        s = slot[first:first + 100_000]
-        yield pd.DataFrame({"slot": s.astype(np.int32), "corpus": total[0, s], "target": total[1, s]})
-
-
-def domain_scores(documents: DataFrame) -> DataFrame:
+        words, corpus, target = _tally([word_hashes(t) for t in batch["text"].to_pylist()],
+                                       batch["target"].to_pylist())
+        yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "corpus": corpus, "target": target})
+
+
+def _ask(texts: pa.Table, ranges: int) -> pa.Table:
+    """A group's own counts, one row per range of hashes."""
+    distinct, corpus, target = _tally([_terms(t) for t in texts["text"].to_pylist()], texts["target"].to_pylist())
+    place = ((distinct >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    used, start = np.unique(place, return_index=True)
+    cuts = [slice(a, b) for a, b in zip(start, [*start[1:], len(distinct)])]
+    return pa.table({
+        "group": pa.array([texts["group"][0].as_py()] * len(used), pa.int32()), "range": used.astype(np.int32),
+        "hashes": pa.array([distinct[c].tobytes() for c in cuts], pa.binary()),
+        "corpus": pa.array([_pack(corpus[c]) for c in cuts], pa.binary()),
+        "target": pa.array([_pack(target[c]) for c in cuts], pa.binary())})
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The same rows with the counts of all groups, without the hashes."""
+    hashes = [np.frombuffer(b, np.uint64) for b in asked["hashes"].to_pylist()]
+    _, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    cuts = np.cumsum([len(h) for h in hashes])[:-1]
+    out = {"group": asked["group"], "range": asked["range"]}
+    for name in ("corpus", "target"):
+        own = np.concatenate([_unpack(b) for b in asked[name].to_pylist()])
+        total = np.bincount(place, own)[place]
+        out[name] = pa.array([_pack(part) for part in np.split(total, cuts)], pa.binary())
+    return pa.table(out)
+
+
+def domain_scores(documents: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
     """(doc_id, words, target_loss, corpus_loss, score) for documents (doc_id, text, target).
 
     ``target`` is a boolean; null counts as false. All texts are counted and
     scored. Texts without words, null ones included, have null losses and score;
     without any target text every score is about 0. Repeated rows count each time.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     texts = documents.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = (texts.select("text", "target").mapInPandas(_count, "slot int, corpus bigint, target bigint")
-              .groupBy("slot").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")))
-    table = np.zeros((2, _WORDS + _PAIRS), np.float32)
-    rows = counts.toArrow()          # at most one row per slot
-    slot = rows["slot"].to_numpy()
-    table[0, slot], table[1, slot] = rows["corpus"].to_numpy(), rows["target"].to_numpy()
-    sizes = table[:, :_WORDS].sum(1, dtype=np.float64)
-    scale = float(sizes[1] / max(sizes[0], 1))
-    table[0] *= scale
-    shared = spark.sparkContext.broadcast(table)
-
-    @F.pandas_udf("words bigint, target_loss double, corpus_loss double")
-    def losses(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        counts = shared.value
-        size = float(counts[1, :_WORDS].sum(dtype=np.float64))
-        for texts, targets in batches:
-            out = []
-            for text, is_target in zip(texts, targets):
-                word, pair = _slots(text)
-                if not len(word):
-                    out.append((0, None, None))
-                    continue
-                share = np.array([[scale], [float(is_target)]])
-                words = np.maximum(counts[:, word] - share * _own(word), 0)
-                pairs = np.maximum(counts[:, pair] - share * _own(pair), 0)
-                chance = (words + 1) / (size + _WORDS)
-                chance[:, 1:] = (pairs + PRIOR * chance[:, 1:]) / np.maximum(words[:, :-1] + PRIOR, pairs + PRIOR)
-                corpus, target = -np.log(chance).mean(1)
-                out.append((len(word), target, corpus))
-            yield pd.DataFrame(out, columns=["words", "target_loss", "corpus_loss"])
-
-    return texts.select("doc_id", losses("text", "target").alias("l")).select(
-        "doc_id", "l.words", "l.target_loss", "l.corpus_loss",
-        (F.col("l.target_loss") - F.col("l.corpus_loss")).alias("score"))
+    vocabulary, corpus_size, size = (
+        texts.select("text", "target").mapInArrow(_vocabulary, "word bigint, corpus bigint, target bigint")
+        .groupBy("word").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
+        .agg(F.count(F.lit(1)), F.coalesce(F.sum("corpus"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0))).first())
+    scale = size / max(corpus_size, 1)
+    groups = corpus_size // group_words + 1
+
+    def losses(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        terms = [_terms(t) for t in texts["text"].to_pylist()]
+        distinct = np.unique(np.concatenate(terms))
+        order = np.argsort(answers["range"].to_numpy())
+        counts = np.zeros((2, len(distinct)))
+        for row, name in enumerate(("corpus", "target")):
+            parts = answers[name].to_pylist()
+            counts[row] = np.concatenate([np.zeros(0), *(_unpack(parts[i]) for i in order)])
+        counts[0] *= scale
+        out = []
+        for own_terms, is_target in zip(terms, texts["target"].to_pylist()):
+            n = (len(own_terms) + 1) // 2
+            if not n:
+                out.append((0, None, None))
+                continue
+            share = np.array([[scale], [float(is_target)]])
+            rest = np.maximum(counts[:, np.searchsorted(distinct, own_terms)] - share * _own(own_terms), 0)
+            words, pairs = rest[:, :n], rest[:, n:]
+            chance = (words + 1) / (size + vocabulary)
+            chance[:, 1:] = (pairs + PRIOR * chance[:, 1:]) / np.maximum(words[:, :-1] + PRIOR, pairs + PRIOR)
+            corpus, target = -np.log(chance).mean(1)
+            out.append((n, float(target), float(corpus)))
+        words, target, corpus = zip(*out)
+        return pa.table({"doc_id": texts["doc_id"], "words": pa.array(words, pa.int64()),
+                         "target_loss": pa.array(target, pa.float64()), "corpus_loss": pa.array(corpus, pa.float64())})
+
+    dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+    asked = dealt.groupBy("group").applyInArrow(lambda t: _ask(t, groups), _COUNTS)
+    answers = asked.groupBy("range").applyInArrow(_answer, "group int, range int, corpus binary, target binary")
+    doc_id = texts.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+        losses, f"doc_id {doc_id}, words bigint, target_loss double, corpus_loss double").withColumn(
+        "score", F.col("target_loss") - F.col("corpus_loss"))

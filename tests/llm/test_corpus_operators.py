@@ -145,10 +145,21 @@ def test_target_like_texts_score_lower(documents, sentence):
     words = [sentence(k, 40).split() for k in (1, 2)]
     rng = np.random.default_rng(0)
     texts = {i: " ".join(rng.choice(words[i % 2], 50)) for i in range(60)} | {100: None, 101: ""}
-    rows = domain_scores(documents(texts).withColumn("target", (F.col("doc_id") % 2 == 0) & (F.col("doc_id") < 30)))
-    score = {r.doc_id: r.score for r in rows.collect()}
+    labelled = documents(texts).withColumn("target", (F.col("doc_id") % 2 == 0) & (F.col("doc_id") < 30))
+    score = {r.doc_id: r.score for r in domain_scores(labelled).collect()}
     assert max(score[i] for i in range(30, 60, 2)) < min(score[i] for i in range(31, 60, 2))
     assert score[100] is None and score[101] is None
+    assert {r.doc_id: r.score for r in domain_scores(labelled, group_words=100).collect()} == score
+
+
+@pytest.mark.parametrize("group_words", [300_000, 2_000_000])
+def test_no_words_share_a_count(documents, group_words):
+    words = np.char.add("w", np.arange(600_000).astype(str)).reshape(600, 1000)
+    texts = {i: " ".join(line) for i, line in enumerate(words)} | {600: "unseen words only", 601: None}
+    rows = domain_scores(documents(texts).withColumn("target", F.col("doc_id") < 300), group_words).collect()
+    assert len(rows) == 602
+    # Each word occurs once, so without the text's own words no model knows any of them.
+    assert all(abs(r.score) < 1e-9 for r in rows if r.words)
 
 
 def test_nearest_vectors_find_most_of_brute_force(spark):
