@@ -1,10 +1,13 @@
 """Removing passages that an earlier text already holds, line by line.
 
-A line ends at a line break or after a punctuation mark that a space follows,
-since extracted web text often keeps whole paragraphs on one line. Every three
-lines in a row form a window. A window that occurs more than once in the corpus
-stays where it stands first (smallest doc_id, then position); at every later place
-its three lines go. Overlapping windows thus remove whole passages.
+A line ends at a line break, after a punctuation mark that a space follows, and
+after about every fifth word, chosen by the word itself, since extracted web text
+often keeps whole paragraphs on one line and long sentences have few marks. Equal
+passages are thus cut at equal places. Every three lines in a row form a window. A
+window that occurs more than once in the corpus stays where it stands first
+(smallest doc_id, then position); at every later place its three lines go.
+Overlapping windows thus remove whole passages. Short stretches, which are common
+phrases, stay.
 """
 
 from __future__ import annotations
@@ -16,33 +19,35 @@ from stationlens.llm.words import broadcast_if_small, stored
 
 MARKS = ".!?,;:"
 WINDOW = 3
-LEAST_BYTES = 40         # shorter windows are common phrases, not passages
+WORDS_PER_CUT = 5
+LEAST_CHARS = 40         # shorter stretches are common phrases, not passages
 BROADCAST_ROWS = 100_000
-_CUT = "\x01"
+_CUT, _FROM, _TO = "\x01", "\x02", "\x03"
 
 
-def _lines(text: F.Column, keep_ends: bool) -> F.Column:
-    """The text's lines, with the space or line break that ends each or without it."""
-    text = F.replace(text, F.lit("\n"), F.lit(f"\n{_CUT}" if keep_ends else _CUT))
-    for mark in MARKS:
-        text = F.replace(text, F.lit(f"{mark} "), F.lit(f"{mark} {_CUT}" if keep_ends else f"{mark}{_CUT}"))
-    return F.split(text, _CUT)
+def _lines(text: F.Column) -> F.Column:
+    """The text's lines, each with the space or line break that ends it."""
+    def word(w: F.Column) -> F.Column:
+        ends = F.substring(w, -1, 1).isin(*MARKS) | (F.pmod(F.xxhash64(w), F.lit(WORDS_PER_CUT)) == 0)
+        return F.when((w != "") & ends, F.concat(w, F.lit(_CUT))).otherwise(w)
 
+    words = F.split(F.translate(text, _CUT + _FROM + _TO, ""), " ")
+    cut = F.replace(F.array_join(F.transform(words, word), " "), F.lit(f"{_CUT} "), F.lit(f" {_CUT}"))
+    return F.split(F.replace(cut, F.lit("\n"), F.lit(f"\n{_CUT}")), _CUT)
 
-def _windows(documents: DataFrame, least_bytes: int) -> DataFrame:
-    """(doc_id, at, hash) of every window that is long enough."""
-    lines = documents.where(F.octet_length("text") >= least_bytes).select(
-        "doc_id", _lines(F.col("text"), keep_ends=False).alias("lines"))
+
+def _windows(documents: DataFrame) -> DataFrame:
+    """(doc_id, at, hash) of every window; how its lines end does not matter."""
+    lines = documents.where(F.length("text") >= LEAST_CHARS).select("doc_id", _lines(F.col("text")).alias("lines"))
     at = lines.where(F.size("lines") >= WINDOW).select("doc_id", "lines", F.explode(F.sequence(
         F.lit(0), F.size("lines") - WINDOW)).alias("at"))
-    parts = [F.get("lines", F.col("at") + k) for k in range(WINDOW)]
-    return at.where(sum(F.octet_length(p) for p in parts) >= least_bytes).select(
-        "doc_id", "at", F.xxhash64(*parts).alias("hash"))
+    parts = [F.rtrim(F.get("lines", F.col("at") + k), F.lit(" \n")) for k in range(WINDOW)]
+    return at.select("doc_id", "at", F.xxhash64(*parts).alias("hash"))
 
 
-def repeated_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, covered): positions of the lines that later occurrences cover, merged per text."""
-    windows = stored(_windows(documents.where("doc_id is not null"), least_bytes), "line-windows")
+    windows = stored(_windows(documents.where("doc_id is not null")), "line-windows")
     repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     places = windows.join(repeated, "hash")
     first = places.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"))
@@ -52,19 +57,21 @@ def repeated_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> Data
             "starts", lambda s: F.sequence(s, s + WINDOW - 1))))).alias("covered"))
 
 
-def drop_repeated_lines(documents: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``; all other columns stay.
 
     Null texts, texts under three lines and rows without a doc_id stay as they are.
     Of equal texts the first is kept and the others become empty. Rows that share
     a doc_id are treated as one text that is stored several times. Control
-    characters U+0001 vanish from texts that lose lines.
+    characters U+0001 to U+0003 vanish from texts with repeated lines.
     """
-    covered = repeated_lines(documents, least_bytes).select(
+    covered = repeated_lines(documents).select(
         F.col("doc_id").alias("_covered_id"), F.col("covered").alias("_covered"))
     joined = documents.join(broadcast_if_small(covered, BROADCAST_ROWS),
                             F.col("doc_id") == F.col("_covered_id"), "left")
-    kept = F.array_join(F.filter(_lines(F.col("text"), keep_ends=True),
-                                 lambda line, i: ~F.array_contains("_covered", i)), "")
+    marked = F.array_join(F.transform(_lines(F.col("text")), lambda line, i: F.when(
+        F.array_contains("_covered", i), F.concat(F.lit(_FROM), line, F.lit(_TO))).otherwise(line)), "")
+    stretches = F.replace(marked, F.lit(_TO + _FROM), F.lit(""))
+    kept = F.translate(F.regexp_replace(stretches, f"{_FROM}[^{_TO}]{{{LEAST_CHARS},}}{_TO}", ""), _FROM + _TO, "")
     return joined.withColumn("text", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(kept)).select(
         *[F.col(f"`{c}`") for c in documents.columns])

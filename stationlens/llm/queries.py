@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationlens.llm.decontamination import benchmark_overlaps
 from stationlens.llm.domain_score import domain_scores
 from stationlens.llm.jaccard_join import jaccard_join
-from stationlens.llm.line_dedup import repeated_lines
+from stationlens.llm.line_dedup import drop_repeated_lines
 from stationlens.llm.packing import pack
 from stationlens.llm.toxicity import toxicity_score, train_toxicity
 from stationlens.llm.url_filter import Rule, url_verdicts
@@ -54,8 +54,9 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the lines that repeat a passage of an earlier place."""
-    return repeated_lines(read_table(spark, folder, "documents"))
+    """Digest and length of every document's text without the passages that an earlier place holds."""
+    return drop_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", F.md5("text").alias("digest"), F.length("text").alias("n_chars"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

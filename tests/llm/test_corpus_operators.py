@@ -57,6 +57,21 @@ def test_repeated_passage_stays_only_where_it_is_first(documents, sentence):
     assert drop_repeated_lines(documents(rows)).columns == ["doc_id", "text", "digest", "score"]
 
 
+def test_repeated_long_sentence_without_marks_goes(documents, sentence):
+    rows = {k: f"{sentence(k, 8)} {sentence(99, 60)} {sentence(k + 50, 8)}" for k in (1, 2)}
+    out = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()}
+    assert out[1] == rows[1]
+    assert len(out[2]) < len(rows[2]) - 0.7 * 60 * 8
+    assert out[2].startswith(sentence(2, 8)) and out[2].endswith(sentence(52, 8))
+
+
+def test_repeated_run_of_short_lines_goes(documents, sentence):
+    menu = "\n".join(sentence(7, 60).split())
+    rows = {k: f"{sentence(k, 8)}.\n{menu}\n{sentence(k + 50, 8)}." for k in (1, 2)} | {3: "a\nb\nc\nd", 4: "a\nb\nc\ne"}
+    out = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()}
+    assert out == rows | {2: f"{sentence(2, 8)}.\n{sentence(52, 8)}."}
+
+
 def test_leaks_with_replaced_words_are_found(spark, documents, sentence):
     item = sentence(3, 30)
     leaked = item.split()
