@@ -7,6 +7,8 @@ of the known licences. The whole text must be the licence.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ required.
 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
 software.
 3. This notice may not be removed or altered from any source distribution.""",
-}
+} | {f.stem: f.read_text(encoding="utf-8") for f in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
 
 # A form and the one that stands for it; applied to lower-case words without punctuation.
 SPELLINGS = {"licence": "license", "sublicence": "sublicense", "sub license": "sublicense",
@@ -61,7 +63,11 @@ SPELLINGS = {"licence": "license", "sublicence": "sublicense", "sub license": "s
              "merchantibility": "merchantability", "favour": "favor", "whilst": "while"}
 
 _TITLE = r"(?im)\A\s*(the\s+)?[\w\- ]{0,30}\blicen[cs]e\b[\w\-. ()]{0,30}$"
-_COPYRIGHT = r"(?im)^\W*(copyright\b|\(c\)|©|all rights reserved).*$"
+# A notice names a year or a holder; lines of a licence that begin with the same words do not.
+_NO_HOLDER = ("holders?|notices?|owners?|ownership|licen[cs]es?|statements?|laws?|permission|treaty|disclaimer|interest|"
+              "doctrines|resulting|and|or|of|are|if|on|(?-i:the)")
+_COPYRIGHT = (rf"(?im)^\W*(copyright[ \t]+(?!({_NO_HOLDER})\b)\S|copyright(\(c\)|©)|\(c\)\s*(copyright\b|\d{{4}})|©"
+              r"|all rights reserved).*$")
 
 
 def canonical(text: Column) -> Column:

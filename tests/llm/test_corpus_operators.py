@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import textwrap
 import uuid
 
 import numpy as np
@@ -156,6 +158,21 @@ def test_licence_in_other_layout(documents):
     assert {r.doc_id: r.licence for r in rows} == {1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_licences_wrapped_at_any_width(documents):
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= set(LICENCES)
+
+    def wrapped(text: str, width: int) -> str:
+        """Paragraphs filled anew; the heading and copyright notices keep their lines."""
+        head, *rest = text.strip("\n").split("\n\n")
+        return "\n\n".join([head if len(head) < 200 else textwrap.fill(head, width, break_on_hyphens=False)] + [
+            p if re.search(r"(?i)copyright\s+(\(c\)|[\[<])", p) else textwrap.fill(p, width, break_on_hyphens=False)
+            for p in rest])
+
+    cases = [(name, wrapped(text, width)) for name, text in LICENCES.items() for width in range(50, 100, 7)]
+    rows = licence_matches(documents(dict(enumerate(text for _, text in cases)))).collect()
+    assert {cases[r.doc_id][0] for r in rows if r.licence != cases[r.doc_id][0]} == set()
+
+
 def test_target_like_texts_score_lower(documents, sentence):
     words = [sentence(k, 40).split() for k in (1, 2)]
     rng = np.random.default_rng(0)
