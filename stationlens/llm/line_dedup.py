@@ -20,7 +20,7 @@ from stationlens.llm.words import broadcast_if_small, stored
 MARKS = ".!?,;:"
 WINDOW = 3
 WORDS_PER_CUT = 5
-LEAST_CHARS = 40         # shorter stretches are common phrases, not passages
+LEAST_BYTES = 40         # shorter stretches are common phrases, not passages
 BROADCAST_ROWS = 100_000
 _CUT, _FROM, _TO = "\x01", "\x02", "\x03"
 
@@ -38,7 +38,7 @@ def _lines(text: F.Column) -> F.Column:
 
 def _windows(documents: DataFrame) -> DataFrame:
     """(doc_id, at, hash) of every window; how its lines end does not matter."""
-    lines = documents.where(F.length("text") >= LEAST_CHARS).select("doc_id", _lines(F.col("text")).alias("lines"))
+    lines = documents.where(F.octet_length("text") >= LEAST_BYTES).select("doc_id", _lines(F.col("text")).alias("lines"))
     at = lines.where(F.size("lines") >= WINDOW).select("doc_id", "lines", F.explode(F.sequence(
         F.lit(0), F.size("lines") - WINDOW)).alias("at"))
     parts = [F.rtrim(F.get("lines", F.col("at") + k), F.lit(" \n")) for k in range(WINDOW)]
@@ -71,7 +71,12 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
                             F.col("doc_id") == F.col("_covered_id"), "left")
     marked = F.array_join(F.transform(_lines(F.col("text")), lambda line, i: F.when(
         F.array_contains("_covered", i), F.concat(F.lit(_FROM), line, F.lit(_TO))).otherwise(line)), "")
-    stretches = F.replace(marked, F.lit(_TO + _FROM), F.lit(""))
-    kept = F.translate(F.regexp_replace(stretches, f"{_FROM}[^{_TO}]{{{LEAST_CHARS},}}{_TO}", ""), _FROM + _TO, "")
+    stretches = F.split(F.replace(marked, F.lit(_TO + _FROM), F.lit("")), _TO)
+
+    def without_long(part: F.Column) -> F.Column:
+        own = F.substring_index(part, _FROM, 1)
+        return F.when(F.octet_length(part) - F.octet_length(own) > LEAST_BYTES, own).otherwise(part)
+
+    kept = F.translate(F.array_join(F.transform(stretches, without_long), ""), _FROM, "")
     return joined.withColumn("text", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(kept)).select(
         *[F.col(f"`{c}`") for c in documents.columns])
