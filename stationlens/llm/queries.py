@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlens.llm.collocations import collocations
 from stationlens.llm.decontamination import benchmark_overlaps
 from stationlens.llm.domain_score import domain_scores
 from stationlens.llm.jaccard_join import jaccard_join
 from stationlens.llm.line_dedup import drop_repeated_lines
 from stationlens.llm.packing import pack
+from stationlens.llm.token_shards import read_token_shards, write_token_shards
 from stationlens.llm.toxicity import toxicity_score, train_toxicity
 from stationlens.llm.url_filter import Rule, url_verdicts
 from stationlens.llm.vector_search import nearest_vectors
 from stationlens.llm.words import broadcast_if_small
+from stationlens.session import scratch_path
 from stationlens.sources.tables import read_table
 
 HOST_RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"),
@@ -83,3 +86,16 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def stored_token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and return a checksum of each one's ids as read back."""
+    target = scratch_path(spark, "token-shards")
+    write_token_shards(read_table(spark, folder, "documents"), word_tokenizer(), target)
+    return read_token_shards(spark, target).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language's documents."""
+    return collocations(read_table(spark, folder, "documents"))
