@@ -1,60 +1,62 @@
 """Removing passages that an earlier text already holds, line by line.
 
-A line ends at a line break, after a punctuation mark that a space follows, and
-after about every fifth word, chosen by the word itself, since extracted web text
-often keeps whole paragraphs on one line and long sentences have few marks. Equal
-passages are thus cut at equal places. Every three lines in a row form a window. A
-window that occurs more than once in the corpus stays where it stands first
-(smallest doc_id, then position); at every later place its three lines go.
-Overlapping windows thus remove whole passages. Short stretches, which are common
-phrases, stay.
+A line ends at a line break or the end of a sentence. Long sentences are also cut
+within, before words that begin with certain letters, since extracted web text often
+has few marks. Equal passages are thus cut at equal places. Every three lines in a row
+form a window. A window that occurs more than once in the corpus stays where it
+stands first (smallest doc_id, then position); at every later place its three lines
+go. Overlapping windows thus remove whole passages, while one repeated sentence stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlens.llm.words import broadcast_if_small, stored
+from stationlens.llm.words import stored
 
-MARKS = ".!?,;:"
 WINDOW = 3
-WORDS_PER_CUT = 5
-LEAST_BYTES = 40         # shorter stretches are common phrases, not passages
-BROADCAST_ROWS = 100_000
-_CUT, _FROM, _TO = "\x01", "\x02", "\x03"
+LONG_SENTENCE = 120          # characters
+HOT_SHARE = 2000             # a window with over 1/2000 of all places is joined apart
+BROADCAST_STRETCHES = 1_000_000
+_SENTENCE_END = r"(?<=[.!?…。！？]\s|\n)(?=\S)"
+_WITHIN = r"(?<=\s)(?=[acfhpwACFHPWαεκπбгкмс])"
 
 
 def _lines(text: F.Column) -> F.Column:
-    """The text's lines, each with the space or line break that ends it."""
-    def word(w: F.Column) -> F.Column:
-        ends = F.substring(w, -1, 1).isin(*MARKS) | (F.pmod(F.xxhash64(w), F.lit(WORDS_PER_CUT)) == 0)
-        return F.when((w != "") & ends, F.concat(w, F.lit(_CUT))).otherwise(w)
-
-    words = F.split(F.translate(text, _CUT + _FROM + _TO, ""), " ")
-    cut = F.replace(F.array_join(F.transform(words, word), " "), F.lit(f"{_CUT} "), F.lit(f" {_CUT}"))
-    return F.split(F.replace(cut, F.lit("\n"), F.lit(f"\n{_CUT}")), _CUT)
+    """The text's lines, each with the white space that ends it."""
+    return F.flatten(F.transform(F.split(text, _SENTENCE_END), lambda s: F.when(
+        F.length(s) > LONG_SENTENCE, F.split(s, _WITHIN)).otherwise(F.array(s))))
 
 
 def _windows(documents: DataFrame) -> DataFrame:
     """(doc_id, at, hash) of every window; how its lines end does not matter."""
-    lines = documents.where(F.octet_length("text") >= LEAST_BYTES).select("doc_id", _lines(F.col("text")).alias("lines"))
-    at = lines.where(F.size("lines") >= WINDOW).select("doc_id", "lines", F.explode(F.sequence(
-        F.lit(0), F.size("lines") - WINDOW)).alias("at"))
-    parts = [F.rtrim(F.get("lines", F.col("at") + k), F.lit(" \n")) for k in range(WINDOW)]
-    return at.select("doc_id", "at", F.xxhash64(*parts).alias("hash"))
+    hashes = documents.where("text is not null").select("doc_id", F.transform(
+        _lines(F.col("text")), lambda line: F.xxhash64(F.rtrim(line, F.lit(" \r\n")))).alias("lines"))
+    return hashes.where(F.size("lines") >= WINDOW).select("doc_id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.size("lines") - WINDOW),
+        lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(WINDOW)]))).alias("at", "hash"))
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, covered): positions of the lines that later occurrences cover, merged per text."""
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """(doc_id, stretches): the lines that later occurrences cover, merged, as first and last line from 1."""
     windows = stored(_windows(documents.where("doc_id is not null")), "line-windows")
-    repeated = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    places = windows.join(repeated, "hash")
-    first = places.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    later = places.join(first, "hash").where(F.struct("doc_id", "at") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).select(
-        "doc_id", F.array_sort(F.array_distinct(F.flatten(F.transform(
-            "starts", lambda s: F.sequence(s, s + WINDOW - 1))))).alias("covered"))
+    repeated = stored(windows.groupBy("hash").agg(
+        F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "at")).alias("first")).where("places > 1"),
+        "repeated-windows")
+    # Few windows can have a large share of all places; they are joined without moving those to one task.
+    hot = F.col("places") > windows.count() / HOT_SHARE
+    is_later = F.struct("doc_id", "at") > F.col("first")
+    common = F.broadcast(repeated.where(hot).select("hash", "first"))
+    later = (windows.join(common, "hash").where(is_later).select("doc_id", "at").unionAll(
+        windows.join(common, "hash", "left_anti").join(repeated.where(~hot).select("hash", "first"), "hash")
+        .where(is_later).select("doc_id", "at")))
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    gap = F.col("at") - F.lag("at").over(in_order)
+    merged = (later.withColumn("begins", (F.coalesce(gap, F.lit(WINDOW + 1)) > WINDOW).cast("int"))
+              .withColumn("stretch", F.sum("begins").over(in_order)).groupBy("doc_id", "stretch")
+              .agg((F.min("at") + 1).alias("first"), (F.max("at") + WINDOW).alias("last")))
+    return merged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("stretches"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -62,21 +64,22 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Null texts, texts under three lines and rows without a doc_id stay as they are.
     Of equal texts the first is kept and the others become empty. Rows that share
-    a doc_id are treated as one text that is stored several times. Control
-    characters U+0001 to U+0003 vanish from texts with repeated lines.
+    a doc_id are treated as one text that is stored several times.
     """
-    covered = repeated_lines(documents).select(
-        F.col("doc_id").alias("_covered_id"), F.col("covered").alias("_covered"))
-    joined = documents.join(broadcast_if_small(covered, BROADCAST_ROWS),
-                            F.col("doc_id") == F.col("_covered_id"), "left")
-    marked = F.array_join(F.transform(_lines(F.col("text")), lambda line, i: F.when(
-        F.array_contains("_covered", i), F.concat(F.lit(_FROM), line, F.lit(_TO))).otherwise(line)), "")
-    stretches = F.split(F.replace(marked, F.lit(_TO + _FROM), F.lit("")), _TO)
-
-    def without_long(part: F.Column) -> F.Column:
-        own = F.substring_index(part, _FROM, 1)
-        return F.when(F.octet_length(part) - F.octet_length(own) > LEAST_BYTES, own).otherwise(part)
-
-    kept = F.translate(F.array_join(F.transform(stretches, without_long), ""), _FROM, "")
-    return joined.withColumn("text", F.when(F.col("_covered").isNull(), F.col("text")).otherwise(kept)).select(
-        *[F.col(f"`{c}`") for c in documents.columns])
+    found = stored(repeated_stretches(documents), "repeated-stretches")
+    if found.agg(F.coalesce(F.sum(F.size("stretches")), F.lit(0))).first()[0] <= BROADCAST_STRETCHES:
+        found = F.broadcast(found)
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    joined = documents.select(F.col("doc_id").alias("id"), "text", whole).join(
+        found.withColumnRenamed("doc_id", "id"), "id", "left")
+    lines = joined.withColumn("lines", F.when(F.col("stretches").isNotNull(), _lines(F.col("text"))))
+    # What is kept lies before each stretch, and behind the last.
+    end = F.size("lines") + 1
+    ends = lines.withColumn("stretches", F.concat("stretches", F.array(F.struct(end.alias("first"), end.alias("last")))))
+
+    def before(stretch: F.Column, i: F.Column) -> F.Column:
+        start = F.when(i == 0, 1).otherwise(F.get("stretches", i - 1)["last"] + 1)
+        return F.array_join(F.slice("lines", start, stretch["first"] - start), "")
+
+    kept = F.coalesce(F.array_join(F.transform("stretches", before), ""), F.col("text"))
+    return ends.select(*[(kept if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns])

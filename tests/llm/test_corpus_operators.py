@@ -71,7 +71,36 @@ def test_repeated_run_of_short_lines_goes(documents, sentence):
     menu = "\n".join(sentence(7, 60).split())
     rows = {k: f"{sentence(k, 8)}.\n{menu}\n{sentence(k + 50, 8)}." for k in (1, 2)} | {3: "a\nb\nc\nd", 4: "a\nb\nc\ne"}
     out = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()}
-    assert out == rows | {2: f"{sentence(2, 8)}.\n{sentence(52, 8)}."}
+    assert out == rows | {2: f"{sentence(2, 8)}.\n{sentence(52, 8)}.", 4: "e"}
+
+
+def test_a_single_repeated_sentence_stays(documents):
+    # Made-up sentences.
+    quoted = "The cat sat on the warm mat, and then it slept. "
+    rows = {1: "It rained. " + quoted + "Nobody came.", 2: "A letter arrived. " + quoted + "It was short."}
+    assert {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()} == rows
+
+
+def plain_without_repeats(rows):
+    """The rule of ``drop_repeated_lines`` on lists of lines that end in line breaks."""
+    seen, out = set(), {}
+    for doc_id, lines in sorted(rows.items()):
+        covered = set()
+        for i in range(len(lines) - 2):
+            window = tuple(lines[i:i + 3])
+            covered |= set(range(i, i + 3)) if window in seen else set()
+            seen.add(window)
+        out[doc_id] = "".join(f"{line}\n" for i, line in enumerate(lines) if i not in covered)
+    return out
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    rng = np.random.default_rng(4)
+    rows = {i: [f"line {min(int(rng.exponential(4)), 30)}" for _ in range(rng.integers(40))] for i in range(200)}
+    table = [(i, "".join(f"{line}\n" for line in lines), i) for i, lines in rows.items()] + [(None, "line 1\n" * 9, 0)]
+    got = drop_repeated_lines(spark.createDataFrame(table, "doc_id int, text string, `a.b` int")).collect()
+    assert {r.doc_id: r.text for r in got} == plain_without_repeats(rows) | {None: "line 1\n" * 9}
+    assert all(r["a.b"] == (r.doc_id or 0) for r in got)
 
 
 def test_leaks_with_replaced_words_are_found(spark, documents, sentence):
