@@ -16,26 +16,43 @@ from pyspark.sql import functions as F
 from stationlens.llm.words import stored
 
 WINDOW = 3
-LONG_SENTENCE = 120          # characters
+LONG_SENTENCE = 120          # bytes
 HOT_SHARE = 2000             # a window with over 1/2000 of all places is joined apart
 BROADCAST_STRETCHES = 1_000_000
-_SENTENCE_END = r"(?<=[.!?…。！？]\s|\n)(?=\S)"
-_WITHIN = r"(?<=\s)(?=[acfhpwACFHPWαεκπбгкмс])"
+_CUT = "\x01"
+_ENDS = [". ", "! ", "? ", "。", "！", "？", "\n"]
+_WITHIN = [" a", " b", " c", " α", " κ", " в", " п"]     # cuts long sentences
 
 
-def _lines(text: F.Column) -> F.Column:
-    """The text's lines, each with the white space that ends it."""
-    return F.flatten(F.transform(F.split(text, _SENTENCE_END), lambda s: F.when(
-        F.length(s) > LONG_SENTENCE, F.split(s, _WITHIN)).otherwise(F.array(s))))
+def _lines(text: F.Column, for_comparison: bool = False) -> F.Column:
+    """The text's lines, each with the white space that ends it; for comparison a line break is a space.
+
+    Cuts are marked by plain replacements, which cost far less than a regular expression.
+    """
+    for end in _ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + _CUT))
+    text = F.replace(text, F.lit(f"{_CUT}\n"), F.lit("\n"))          # empty lines belong to the one before
+    if for_comparison:
+        text = F.replace(text, F.lit("\n"), F.lit(" "))
+
+    def parts(sentence: F.Column) -> F.Column:
+        cut = sentence
+        for start in _WITHIN:
+            cut = F.replace(cut, F.lit(start), F.lit(f" {_CUT}{start[1:]}"))
+        return F.when(F.octet_length(sentence) > LONG_SENTENCE, F.split(cut, _CUT)).otherwise(F.array(sentence))
+
+    return F.flatten(F.transform(F.split(text, _CUT), parts))
 
 
 def _windows(documents: DataFrame) -> DataFrame:
     """(doc_id, at, hash) of every window; how its lines end does not matter."""
     hashes = documents.where("text is not null").select("doc_id", F.transform(
-        _lines(F.col("text")), lambda line: F.xxhash64(F.rtrim(line, F.lit(" \r\n")))).alias("lines"))
-    return hashes.where(F.size("lines") >= WINDOW).select("doc_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.size("lines") - WINDOW),
-        lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(WINDOW)]))).alias("at", "hash"))
+        _lines(F.col("text"), for_comparison=True), lambda line: F.xxhash64(F.rtrim(line))).alias("lines"))
+    last = F.size("lines") - WINDOW - (F.element_at("lines", -1) == F.xxhash64(F.lit(""))).cast("int")
+    # Short texts give null, hence no rows; a filter would be moved ahead and cut every text twice.
+    return hashes.select("doc_id", F.posexplode(F.when(last >= 0, F.transform(
+        F.sequence(F.lit(0), last),
+        lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(WINDOW)])))).alias("at", "hash"))
 
 
 def repeated_stretches(documents: DataFrame) -> DataFrame:
@@ -64,7 +81,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Null texts, texts under three lines and rows without a doc_id stay as they are.
     Of equal texts the first is kept and the others become empty. Rows that share
-    a doc_id are treated as one text that is stored several times.
+    a doc_id are treated as one text that is stored several times. The control
+    character U+0001 vanishes from texts with repeated lines.
     """
     found = stored(repeated_stretches(documents), "repeated-stretches")
     if found.agg(F.coalesce(F.sum(F.size("stretches")), F.lit(0))).first()[0] <= BROADCAST_STRETCHES:
