@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stationlens.session import ship_package
 
 CACHED_WORDS = 500_000
+LONGEST_KEPT = 64            # characters of remembered words, which bounds their memory
 SHORT = 7                    # letters and marks of words that are kept in every form
 LAST_LATIN = "\u00ff"        # beyond it, lower case can depend on the letters around
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"     # str.split() cuts here, tokenizers do not
@@ -49,7 +50,9 @@ class WordEncoder:
                 elif word.isalpha() and max(word) <= LAST_LATIN and not word.islower():
                     ids = self[word.lower()]
                 else:
-                    ids = self[word] = encoder._ids(word)
+                    ids = encoder._ids(word)
+                    if len(word) <= LONGEST_KEPT:
+                        self[word] = ids
                 if len(word) <= SHORT:
                     self[word] = ids
                 return ids

@@ -27,7 +27,7 @@ from stationlens.session import ship_package
 MAX_TEXTS = 2000     # most labelled texts of each class used for training
 LANDMARKS = 250
 PASSES = 3
-CACHED_WORDS = 300_000
+CACHED_CHARACTERS = 5_000_000     # of remembered words
 
 _SPELLED = re.compile(r" \w \w \w(?: \w)*(?!\w)")
 _MARKS = re.compile(r"[\W_]+")
@@ -50,21 +50,24 @@ def plain(word: str) -> str:
 class ToxicityModel:
     """Scores texts; made by ``fit``. Small enough to ship with each task."""
 
-    def __init__(self, machine: KernelMachine, weights: np.ndarray):
+    def __init__(self, machine: KernelMachine | None, weights: np.ndarray):
         self.machine, self.weights = machine, weights
         self._cache: dict[str, float] = {}
+        self._cached = 0
 
     def __getstate__(self):
-        return {**self.__dict__, "_cache": {}}
+        return {**self.__dict__, "_cache": {}, "_cached": 0}
 
     def strongest(self, texts: list[str | None]) -> np.ndarray:
         """Per text: the three highest word scores and the log of its distinct words."""
         bags = [sentence_words(t) for t in texts]
         cache = self._cache
-        if len(cache) > CACHED_WORDS:
+        if self._cached > CACHED_CHARACTERS:
             cache.clear()
+            self._cached = 0
         new = [w for w in set().union(*bags) if w not in cache]
         if new:
+            self._cached += sum(map(len, new))
             cache.update(zip(new, self.machine.score([plain(w) for w in new]).tolist()))
         out = np.full((len(texts), 4), -1.5)
         for i, bag in enumerate(bags):
@@ -75,6 +78,8 @@ class ToxicityModel:
 
     def predict(self, texts: list[str | None]) -> np.ndarray:
         """Probability of toxicity; an empty or null text has no words and scores low."""
+        if self.machine is None:
+            return np.zeros(len(texts))
         parts = [self.strongest(texts[i:i + 500]) for i in range(0, len(texts), 500)]
         return _logistic(_inputs(np.vstack(parts)) @ self.weights) if parts else np.zeros(0)
 
@@ -100,13 +105,20 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarr
 
 
 def fit_texts(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityModel:
-    """Train on labelled texts (see the module docstring). Copies count once."""
+    """Train on labelled texts (see the module docstring). Copies count once.
+
+    Unless there are both clean and toxic texts, the model calls everything clean.
+    """
     unique = dict(zip(texts, toxic))
+    if len(set(unique.values())) < 2:
+        return ToxicityModel(None, np.zeros(5))
     pool: dict[str, str] = {}                # one string per word, however many texts hold it
     bags = [[pool.setdefault(w, w) for w in {plain(w) for w in sentence_words(t)} if w] for t in unique]
     y = np.array(list(unique.values()))
     rng = np.random.default_rng(seed)
     held = rng.random(len(y)) < 0.3          # for the logistic function only
+    if any(len(set(y[part])) < 2 for part in (held, ~held)):
+        held[:] = False                      # too few texts to set some apart
     spread = {c: Counter(w for b, t, h in zip(bags, y, held) if t == c and not h for w in b)
               for c in (0, 1)}
     clean, bad = spread[0], spread[1]
@@ -144,9 +156,8 @@ def fit_texts(texts: list[str], toxic: list[int], seed: int = 7) -> ToxicityMode
         negatives += more
         clean_x = np.vstack([clean_x, machine.features(more)])
     model = ToxicityModel(machine, np.zeros(5))
-    held_texts = [t for t, h in zip(unique, held) if h]
-    if held_texts:
-        model.weights = _fit_logistic(_inputs(model.strongest(held_texts)), y[held])
+    last = held if held.any() else ~held
+    model.weights = _fit_logistic(_inputs(model.strongest([t for t, h in zip(unique, last) if h])), y[last])
     machine.forget_training()
     return model
 
