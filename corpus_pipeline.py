@@ -21,23 +21,34 @@ from stationlens.session import scratch_path
 from stationlens.sources.tables import read_table
 
 
+def _columns(docs: DataFrame) -> list[F.Column]:
+    """All columns, whatever their names."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
-    columns = docs.columns
-    score = toxicity_score(docs, train_toxicity(docs, labels))
-    return docs.withColumn("_toxicity", score).where("_toxicity < 0.5").select(*columns)
+    return docs.where(toxicity_score(docs, train_toxicity(docs, labels)) < 0.5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; ``n_chars`` follows the text."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Documents without the passages that an earlier one holds; ``n_chars`` follows the text.
+
+    A document of which nothing is left goes; one that was blank before stays.
+    """
+    had_words = F.coalesce(F.trim("text") != "", F.lit(False))
+    whole = F.struct(*[c.alias(f"c{i}") for i, c in enumerate(_columns(docs))])
+    cut = drop_repeated_lines(docs.select("doc_id", "text", had_words.alias("had_words"), whole.alias("row")))
+    kept = cut.where(~F.col("had_words") | (F.trim("text") != ""))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return kept.select(*[changed.get(c, F.col(f"row.c{i}")).alias(c) for i, c in enumerate(docs.columns)])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, with the smallest doc_id, of each class of near duplicates."""
     others = jaccard_join(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(broadcast_if_small(others, 1_000_000), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(others, 1_000_000), "doc_id", "left_anti").select(*_columns(docs))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
