@@ -90,3 +90,18 @@ def ring_closed(rings: str) -> Column:
     return F.expr(
         f"forall({rings}, r -> size(r) >= 4 and element_at(r, 1).x = element_at(r, -1).x "
         f"and element_at(r, 1).y = element_at(r, -1).y)")
+
+
+def ring_centre(rings: str) -> Column:
+    """Area centroid (x, y) of the first ring in the plane; NULL for a ring without area."""
+    ring = f"if(size({rings}) > 0, element_at({rings}, 1), cast(array() as array<struct<x: double, y: double>>))"
+    # Counting from the first point keeps the digits that differ between the ring's points.
+    moved = f"transform({ring}, p -> named_struct('x', p.x - element_at({rings}, 1)[0].x, 'y', p.y - element_at({rings}, 1)[0].y))"
+    zero = "named_struct('a', cast(0 as double), 'x', cast(0 as double), 'y', cast(0 as double), 'r', cast(0 as double))"
+    cross = "(e.x1 * e.y2 - e.x2 * e.y1)"
+    return F.expr(
+        f"aggregate({_edges(moved)}, {zero}, (s, e) -> named_struct("
+        f"'a', s.a + {cross}, 'x', s.x + (e.x1 + e.x2) * {cross}, 'y', s.y + (e.y1 + e.y2) * {cross}, "
+        f"'r', s.r + e.x1 * e.x1 + e.y1 * e.y1), "
+        f"s -> if(abs(s.a) > 1e-13 * s.r, named_struct('x', s.x / (3 * s.a) + element_at({rings}, 1)[0].x, "
+        f"'y', s.y / (3 * s.a) + element_at({rings}, 1)[0].y), null))")
