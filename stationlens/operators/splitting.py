@@ -3,8 +3,10 @@
 Each row's position in its group is a seeded hash of the row's own content,
 so the draw is uniform, repeatable for a seed and independent of partitioning.
 Fractional numbers stay out of the hash: computed averages differ in their last
-digits with the order of summing. Identical rows are numbered, and the number
-is hashed too, so copies are drawn one by one. Positions come from distributed running totals (no per-group window).
+digits with the order of summing. Rows that are equal but for those are numbered in
+the order of their values instead, and the number is hashed, so they are drawn one
+by one, as are copies. All positions come from distributed running totals (no
+per-group window).
 """
 
 from __future__ import annotations
@@ -33,10 +35,13 @@ def stratified_split(df: DataFrame, group: str, seed: int, split_col: str = "spl
     floor(validation*n) 'validation' and the rest 'test'.
     """
     cols = df.columns
-    stable = [f.name for f in df.schema if f.dataType.typeName() not in ("double", "float")]
+    fractional = [f.name for f in df.schema if f.dataType.typeName() in ("double", "float")]
+    stable = [c for c in cols if c not in fractional]
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
-                          F.lit(1).alias("_one"))
+    numbered = (prefix_totals(copies, stable, fractional, "_copies", below="_equal", total="_all") if fractional
+                else copies.withColumn("_equal", F.lit(0)))
+    keyed = numbered.select(*cols, "_equal", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(
+        *cols, (F.col("_equal") + F.col("_copy")).alias("_copy"), F.lit(1).alias("_one"))
     keyed = keyed.withColumn("_draw", F.xxhash64(F.lit(seed), "_copy", *stable))
     # Ordering by the draw and then by content makes every position unique even
     # if two rows' hashes collide.

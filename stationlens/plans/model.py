@@ -1,11 +1,10 @@
 """Training and evaluating the above-median ridership classifier.
 
-The classifier is Spark ML's multilayer perceptron with hidden layers of 32
-and 16 units over the 25 features. Training runs in rounds: each round
-continues from the previous weights for a few optimiser iterations, then
-training and validation log loss are measured on executors. The model of the
-first round reaching the lowest validation loss is kept; training stops 20
-rounds after the last strict improvement (or at the round cap).
+The classifier is a multilayer perceptron with hidden layers of 32 and 16 units over
+the 25 features. It is trained in rounds (``operators.network``); the weights of the
+first round reaching the lowest validation loss are kept, and training stops 20
+rounds after the last strict improvement (or at the round cap). The result is a
+Spark ML model, which scores rows without Python.
 """
 
 from __future__ import annotations
@@ -17,17 +16,19 @@ from pyspark.ml.classification import (MultilayerPerceptronClassificationModel,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.operators.metrics import binary_metrics, log_loss_term, logit_to_class, sigmoid
+from stationlens.operators.metrics import binary_metrics, logit_to_class, sigmoid
+from stationlens.operators.network import training_rounds
 from stationlens.operators.splitting import stratified_split
 from stationlens.plans.features import FEATURES
 
 HIDDEN_LAYERS = [32, 16]
 PATIENCE = 20
 MAX_ROUNDS = 29_999
-ITERATIONS_PER_ROUND = 5
+PASSES_PER_ROUND = 1
 # A pass over this many rows takes about as long as starting a task.
 ROWS_PER_TASK = 20_000
 DEFAULT_SEED = 7
@@ -67,25 +68,19 @@ def with_logits(model: MultilayerPerceptronClassificationModel, df: DataFrame) -
         "rawPrediction", "probability", "prediction")
 
 
-def _losses(model: MultilayerPerceptronClassificationModel, both: DataFrame
-            ) -> tuple[float, float]:
-    """Mean log loss on the training and validation rows, in one pass."""
-    scored = with_logits(model, both)
-    row = scored.agg(
-        F.avg(F.when(F.col("_part") == "train", log_loss_term(F.col("logit"), F.col("label")))),
-        F.avg(F.when(F.col("_part") == "validation",
-                     log_loss_term(F.col("logit"), F.col("label"))))).first()
-    return float(row[0]), float(row[1])
+def _as_spark_model(sample: DataFrame, layers: list[int], weights) -> MultilayerPerceptronClassificationModel:
+    """A Spark ML model with the given weights; fitting stops before the first step."""
+    return MultilayerPerceptronClassifier(layers=layers, maxIter=0, solver="l-bfgs").setInitialWeights(
+        Vectors.dense(weights)).fit(sample)
 
 
 def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int = DEFAULT_SEED,
                               patience: int = PATIENCE, max_rounds: int = MAX_ROUNDS,
-                              iterations: int = ITERATIONS_PER_ROUND) -> TrainingResult:
-    """Fit in rounds; keep the model with the lowest validation loss.
+                              iterations: int = PASSES_PER_ROUND) -> TrainingResult:
+    """Fit in rounds of ``iterations`` passes; keep the model with the lowest validation loss.
 
     ``train`` and ``validation`` are assembled frames; they are persisted once
-    here and reused by every round. Only weights and two loss values per round
-    reach the driver.
+    here and reused by every round.
     """
     spark = train.sparkSession
     if validation.isEmpty():
@@ -94,36 +89,23 @@ def train_with_early_stopping(train: DataFrame, validation: DataFrame, seed: int
     if n_train == 0:
         raise ValueError("training split is empty")
     n_features = len(train.select("features").first()[0])
-    # One stored copy serves both the optimiser and the losses of each round.
-    both = (train.withColumn("_part", F.lit("train"))
-            .unionByName(validation.withColumn("_part", F.lit("validation")))
-            .select("features", "label", "_part").repartition(1 + n_train // ROWS_PER_TASK)
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    train = both.where(F.col("_part") == "train")
+    both = (train.withColumn("validates", F.lit(False)).unionByName(validation.withColumn("validates", F.lit(True)))
+            .select(vector_to_array("features").alias("x"), F.col("label").cast("int").alias("y"), "validates")
+            .repartition(1 + n_train // ROWS_PER_TASK).persist(StorageLevel.MEMORY_AND_DISK))
     layers = [n_features, *HIDDEN_LAYERS, 2]
-    weights = None
     best = (float("inf"), 0, None)
     history: list[tuple[int, float, float]] = []
-    round_no = 0
-    while round_no < max_rounds:
-        round_no += 1
-        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=seed,
-                                             blockSize=128, solver="l-bfgs")
-        if weights is not None:
-            mlp = mlp.setInitialWeights(weights)
-        model = mlp.fit(train)
-        weights = model.weights
-        train_loss, val_loss = _losses(model, both)
+    for round_no, (weights, train_loss, val_loss) in enumerate(training_rounds(both, layers, seed, iterations), 1):
         history.append((round_no, train_loss, val_loss))
         if val_loss < best[0]:
-            best = (val_loss, round_no, model)
-        elif round_no - best[1] >= patience:
+            best = (val_loss, round_no, weights)
+        if round_no - best[1] >= patience or round_no >= max_rounds:
             break
     both.unpersist()
     rows = [(r, t, v, r == best[1]) for r, t, v in history]
     hist = spark.createDataFrame(
         rows, "round bigint, train_loss double, validation_loss double, is_best boolean")
-    return TrainingResult(model=best[2], history=hist, best_round=best[1])
+    return TrainingResult(model=_as_spark_model(train.limit(1), layers, best[2]), history=hist, best_round=best[1])
 
 
 def score(model: MultilayerPerceptronClassificationModel, df: DataFrame) -> DataFrame:
@@ -143,7 +125,7 @@ class Evaluation:
 
 
 def train_and_evaluate(features: DataFrame, seed: int = DEFAULT_SEED,
-                       iterations: int = ITERATIONS_PER_ROUND) -> Evaluation:
+                       iterations: int = PASSES_PER_ROUND) -> Evaluation:
     """Split, fit with early stopping, score every row, report per split and agency."""
     split = assemble(split_features(features, seed)).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")

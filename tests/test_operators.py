@@ -193,3 +193,16 @@ def test_files_state_notices_rewritten_tables(spark, tmp_dir):
     assert files_state(spark, tmp_dir, ["a"]) == first
     spark.range(4).write.mode("append").parquet(f"{tmp_dir}/a.parquet")
     assert files_state(spark, tmp_dir, ["a"]) != first
+
+
+def test_rows_that_differ_in_values_only_are_drawn_apart(spark):
+    from stationlens.operators.splitting import stratified_split
+    rows = spark.createDataFrame([("A", f"s{i // 2}", i / 7) for i in range(2000)], "agency string, station string, x double")
+
+    def drawn(df):
+        return {(r.station, r.x): r.split for r in stratified_split(df, "agency", 5).collect()}
+
+    splits = drawn(rows)
+    same = sum(splits[f"s{i // 2}", i / 7] == splits[f"s{i // 2}", (i + 1) / 7] for i in range(0, 2000, 2)) / 1000
+    assert abs(same - (0.75 ** 2 + 2 * 0.125 ** 2)) < 0.06
+    assert drawn(rows.repartition(7)) == splits
