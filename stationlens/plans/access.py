@@ -1,4 +1,4 @@
-"""Who lives near rail: tracts around each station, and each tract's nearest station."""
+"""Who rail serves: people around each station, each tract's nearest station, fares by poverty."""
 
 from __future__ import annotations
 
@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from stationlens.functions.census import CENSUS_SENTINEL, TRACT_KEYS
 from stationlens.functions.geometry import ring_centre
+from stationlens.functions.parsing import lenient_double
+from stationlens.operators.aggregates import first_non_null, sum_or_zero
 from stationlens.operators.lineage import freeze
 from stationlens.operators.proximity import nearest, within_distance
 from stationlens.plans.features import FRACTIONS, null_sentinels
+from stationlens.plans.stations import locate_coordinates
+from stationlens.plans.subway import records
 
 MILE_M = 1_609.344
 
@@ -53,3 +57,29 @@ def station_catchment_census(stations: DataFrame, tracts: DataFrame, indicators:
     rows = stations.select("agency", "station", "latitude", "longitude")
     return rows.join(reached, (rows["latitude"] == reached["lat"]) & (rows["longitude"] == reached["lon"]), "left").select(
         *rows.columns, F.coalesce("tracts", F.lit(0)).alias("tracts"), "population", *FRACTIONS)
+
+
+def fare_class_by_poverty(hourly: DataFrame, tracts: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Ridership of each fare class by the poverty rate around its station complexes, in steps of ten percent.
+
+    A complex lies where its first known latitude and longitude place it. Those
+    without a tract or rate form a level of their own (null).
+    """
+    recs = records(hourly, ["station_complex_id", "fare_class_category", "ridership", "latitude", "longitude"])
+    # One row per complex and fare class, before anything is joined.
+    sums = freeze(recs.groupBy("station_complex_id", "fare_class_category").agg(
+        sum_or_zero(lenient_double("ridership")).alias("ridership"),
+        first_non_null(lenient_double("latitude"), "src_order").alias("lat"),
+        first_non_null(lenient_double("longitude"), "src_order").alias("lon"),
+        *[F.min(F.when(lenient_double(c).isNotNull(), F.col("src_order"))).alias(f"{c}_at") for c in ("latitude", "longitude")]))
+    complexes = sums.groupBy("station_complex_id").agg(first_non_null("lat", "latitude_at").alias("latitude"),
+                                                       first_non_null("lon", "longitude_at").alias("longitude"))
+    level = (F.floor(F.col("percent_below_poverty") / 10) * 10).cast("bigint").alias("poverty_from")
+    placed = locate_coordinates(complexes, tracts).join(
+        indicators.select(*TRACT_KEYS, "percent_below_poverty"), TRACT_KEYS, "left").select("station_complex_id", level)
+    by_level = sums.join(placed, "station_complex_id").groupBy("poverty_from", "fare_class_category").agg(
+        F.count(F.lit(1)).alias("complexes"), F.sum("ridership").alias("ridership"))
+    totals = by_level.groupBy(F.col("poverty_from").alias("level")).agg(F.sum("ridership").alias("total"))
+    return by_level.join(totals, F.col("poverty_from").eqNullSafe(F.col("level"))).select(
+        "poverty_from", "fare_class_category", "complexes", "ridership",
+        F.try_divide("ridership", F.when(F.col("total") != 0, F.col("total"))).alias("share"))

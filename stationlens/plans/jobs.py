@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.lineage import freeze
 from stationlens.operators.ranking import exact_column_medians
-from stationlens.plans import (census, features, feeds, model, quarterly, reports,
+from stationlens.plans import (access, census, effects, features, feeds, model, quarterly, reports,
                                stations, subway)
 from stationlens.session import published_folder, scratch_path
-from stationlens.sources.csv_files import write_table
+from stationlens.sources.csv_files import replace_rows, write_table
 from stationlens.sources.tables import files_state, read_table
 
 
@@ -392,3 +392,50 @@ def quarterly_station_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Station rows of the quarterly export, ready for the station table."""
     records, _ = quarterly.quarterly_lines_parse(_t(spark, base_dir, "quarterly_lines"))
     return quarterly.quarterly_station_rows(records, _t(spark, base_dir, "quarterly_stops"))
+
+
+# ------------------------------------------------------------ access to rail
+
+def tract_nearest_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every tract's population, nearest station and the distance to it."""
+    return access.tract_nearest_station(_station_table(spark, base_dir), _t(spark, base_dir, "tract_shapes"),
+                                        census.tract_indicators(_t(spark, base_dir, "acs_responses")))
+
+
+def station_catchment_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People and demographics within a mile of every station row."""
+    return access.station_catchment_census(_station_table(spark, base_dir), _t(spark, base_dir, "tract_shapes"),
+                                           census.tract_indicators(_t(spark, base_dir, "acs_responses")))
+
+
+def nyc_fare_class_by_poverty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subway ridership by fare class and poverty level of the station's tract."""
+    return access.fare_class_by_poverty(_t(spark, base_dir, "subway_hourly"), _t(spark, base_dir, "tract_shapes"),
+                                        census.tract_indicators(_t(spark, base_dir, "acs_responses")))
+
+
+def station_table_agency_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A copy of the station table in which the quarterly export's agency is replaced by its present rows."""
+    target = scratch_path(spark, "refreshed-stations")
+    write_table(_station_table(spark, base_dir), target)
+    rows = stations.with_census(quarterly_station_rows(spark, base_dir), _t(spark, base_dir, "tract_shapes"),
+                                census.tract_indicators(_t(spark, base_dir, "acs_responses")))
+    return replace_rows(rows, target, "agency", quarterly.QUARTERLY_AGENCY)
+
+
+# ------------------------------------------------------------ explaining ridership
+
+def demographic_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Effect of each feature on being busier than the agency's median, all others held equal."""
+    return effects.demographic_effects(station_feature_table(spark, base_dir))
+
+
+def ridership_vs_expected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each station's ridership rank is from what its neighbourhood suggests."""
+    return effects.ridership_vs_expected(station_feature_table(spark, base_dir))
+
+
+def leave_one_agency_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions for each agency by a model trained on all others."""
+    return _artifact(spark, base_dir, "leave-one-out", lambda: freeze(
+        model.leave_one_agency_out(station_feature_table(spark, base_dir))))

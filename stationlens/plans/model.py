@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.metrics import binary_metrics, logit_to_class, sigmoid
 from stationlens.operators.network import training_rounds
-from stationlens.operators.splitting import stratified_split
-from stationlens.plans.features import FEATURES
+from stationlens.operators.aggregates import distinct_values
+from stationlens.operators.splitting import VALIDATION_SHARE, stratified_split
+from stationlens.plans.features import FEATURES, FRACTIONS, RANKED
 
 HIDDEN_LAYERS = [32, 16]
 PATIENCE = 20
@@ -142,6 +143,43 @@ def train_and_evaluate(features: DataFrame, seed: int = DEFAULT_SEED,
                       split_metrics=split_metrics, test_accuracy=test_accuracy)
 
 
+def leave_one_agency_out(features: DataFrame, seed: int = DEFAULT_SEED, iterations: int = PASSES_PER_ROUND
+                         ) -> DataFrame:
+    """How well a model trained on all other agencies predicts each agency's busy stations.
+
+    Of every other agency's rows an eighth validates. The held-out agency has no part in
+    training or stopping, and agencies are no features. Without validation rows, or
+    with one label to learn, the metrics are null.
+    """
+    spark = features.sparkSession
+    columns = RANKED + FRACTIONS
+    drawn = stratified_split(features.select("station", "agency", "above_median", *columns), "agency", seed, train=0.0,
+                             validation=VALIDATION_SHARE)
+    rows = assemble(drawn, columns).select("agency", "features", "label", (F.col("split") == "validation").alias("validates")
+                                           ).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per agency and role: no more than there are models to train.
+    sizes = rows.groupBy("agency", "validates").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("busy")).collect()
+    agencies = [r[0] for r in distinct_values(rows, "agency").collect()]
+    counts, scored = [], None
+    for held in agencies:
+        others = [r for r in sizes if r["agency"] != held]
+        own = [r for r in sizes if r["agency"] == held]
+        n_train = sum(r["n"] for r in others if not r["validates"])
+        n_validation = sum(r["n"] for r in others if r["validates"])
+        n_test, busy = sum(r["n"] for r in own), sum(r["busy"] for r in own)
+        counts.append((held, n_train, n_validation, n_test, max(busy, n_test - busy) / n_test))
+        if n_validation and 0 < sum(r["busy"] for r in others if not r["validates"]) < n_train:
+            known = rows.where(~F.col("agency").eqNullSafe(held))
+            fitted = train_with_early_stopping(known.where("not validates"), known.where("validates"), seed, iterations=iterations)
+            tested = with_logits(fitted.model, rows.where(F.col("agency") == held)).select("agency", "label", "logit")
+            scored = tested if scored is None else scored.unionAll(tested)
+    table = spark.createDataFrame(
+        counts, "agency string, train_rows bigint, validation_rows bigint, test_rows bigint, baseline double")
+    metrics = (spark.createDataFrame([], "agency string, accuracy double, f1 double, auc double") if scored is None
+               else binary_metrics(scored, ["agency"]).select("agency", "accuracy", "f1", "auc"))
+    return table.join(metrics, "agency", "left")
+
+
 def fixed_score_metrics(features: DataFrame) -> DataFrame:
     """Per-agency metrics of the stand-in score z = 4*transit + 2*population - 3."""
     z = 4 * F.col("pct_commute_by_transit") + 2 * F.col("population") - 3

@@ -103,6 +103,13 @@ def station_census_table(spark: SparkSession, base_dir: str,
     return attach_census(stacked, tracts, indicators, cell_size, keep_keys)
 
 
+def with_census(rows: DataFrame, tracts: DataFrame, indicators: DataFrame) -> DataFrame:
+    """One agency's station rows as rows of the station table; columns they lack are NULL."""
+    lacking = [f for f in STATION_TABLE_SCHEMA if f.name in BASE_COLUMNS and f.name not in rows.columns]
+    return attach_census(freeze(rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})),
+                         tracts, indicators)
+
+
 # Stacking order of the agencies, used to order the published table.
 AGENCY_ORDER = ["Seattle Link", "WMATA", "MBTA", "UTA", "NYC Subway", "Chicago CTA"]
 

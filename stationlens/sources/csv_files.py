@@ -44,6 +44,19 @@ def write_table(df: DataFrame, out_dir: str) -> DataFrame:
     return df.sparkSession.read.parquet(_publish(df, out_dir, "parquet", {}))
 
 
+def replace_rows(rows: DataFrame, out_dir: str, column: str, value: str) -> DataFrame:
+    """Put ``rows`` in place of those whose ``column`` equals ``value`` in the table last published below ``out_dir``.
+
+    All other rows stay as they are, nulls and duplicates included. Readers see the
+    earlier table until the new one is complete, and repeating the call changes
+    nothing. Only one run may write to ``out_dir`` at a time.
+    """
+    spark = rows.sparkSession
+    table = spark.read.parquet(latest_folder(spark, out_dir))
+    kept = table.where(~F.col(column).eqNullSafe(value))
+    return write_table(kept.unionByName(rows.select(*table.columns)), out_dir)
+
+
 def _publish(df: DataFrame, out_dir: str, kind: str, options: dict[str, str]) -> str:
     out_dir = out_dir.rstrip("/")
     attempt = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
