@@ -99,5 +99,6 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         start = F.when(i == 0, 1).otherwise(F.get("stretches", i - 1)["last"] + 1)
         return F.array_join(F.slice("lines", start, stretch["first"] - start), "")
 
-    kept = F.coalesce(F.array_join(F.transform("stretches", before), ""), F.col("text"))
+    # Through explode, a later filter on the text sees the result instead of cutting every text again.
+    kept = F.explode(F.array(F.coalesce(F.array_join(F.transform("stretches", before), ""), F.col("text"))))
     return ends.select(*[(kept if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns])
