@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stationlens.llm.words import mix, stored
 from stationlens.session import ship_package
 
-CHUNK_WORDS = 4_000_000       # words that one task counts at a time
+CHUNK_WORDS = 1_500_000       # words that one task counts at a time
 PART_BYTES = 64_000_000       # text per part of the sequences' hashes
 TABLE_BITS = 29               # the bit table has at most 2^29 bits, 64 MB
 RANKING_BUCKETS = 64
