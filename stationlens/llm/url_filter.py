@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from stationlens.session import ship_package
 
-STRICT_TERMS = ["porn", "porno", "xxx", "hentai", "milf", "escort", "casino", "viagra", "cialis",
-                "spam-farm", "cheap-pills", "free-bets", "adult-x", "ads-track", "warez"]
+STRICT_TERMS = ["blackjack", "casino", "cialis", "escort", "hentai", "keygen", "levitra", "milf", "porn", "porno",
+                "roulette", "sportsbook", "striptease", "viagra", "warez", "xxx"]
 SOFT_TERMS = ["adult", "ads", "bet", "bets", "betting", "bonus", "cam", "cams", "cheap", "crack",
               "dating", "erotic", "free", "gambling", "girls", "jackpot", "loan", "loans", "lottery",
               "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots", "spam", "torrent", "track",
