@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.lineage import freeze
 from stationlens.operators.ranking import exact_column_medians
-from stationlens.plans import (access, census, effects, features, feeds, model, quarterly, reports,
-                               stations, subway)
+from stationlens.plans import (access, census, effects, features, feeds, gaps, model, quarterly,
+                               reports, stations, subway)
 from stationlens.session import published_folder, scratch_path
 from stationlens.sources.csv_files import replace_rows, write_table
 from stationlens.sources.tables import files_state, read_table
@@ -272,15 +272,19 @@ def tract_station_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.tract_station_counts(_station_rows(spark, base_dir))
 
 
-def unmatched_station_names(spark: SparkSession, base_dir: str) -> DataFrame:
+def _feed_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(feed, station) of the three feeds that take their locations from a stop list."""
     mbta = feeds.layer_attributes(_t(spark, base_dir, "ons_pages"), "stop_name").select(
         F.lit("mbta").alias("feed"), F.col("stop_name").alias("station"))
     uta = feeds.layer_attributes(_t(spark, base_dir, "monthly_pages"), "stopname").select(
         F.lit("uta").alias("feed"), F.col("stopname").alias("station"))
     cta = _t(spark, base_dir, "station_daily").select(
         F.lit("cta").alias("feed"), F.col("stationname").alias("station"))
-    return reports.unmatched_station_names(mbta.unionByName(uta).unionByName(cta),
-                                           _t(spark, base_dir, "gtfs_stops"))
+    return mbta.unionByName(uta).unionByName(cta)
+
+
+def unmatched_station_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.unmatched_station_names(_feed_names(spark, base_dir), _t(spark, base_dir, "gtfs_stops"))
 
 
 def duplicate_station_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -439,3 +443,23 @@ def leave_one_agency_out(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions for each agency by a model trained on all others."""
     return _artifact(spark, base_dir, "leave-one-out", lambda: freeze(
         model.leave_one_agency_out(station_feature_table(spark, base_dir))))
+
+
+# ------------------------------------------------------------ gaps in the data
+
+def station_name_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each feed station with the stop-list station it means, despite other spelling."""
+    return gaps.station_name_matching(freeze(_feed_names(spark, base_dir).distinct()),
+                                      _t(spark, base_dir, "gtfs_stops"))
+
+
+def feature_gap_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why station rows lack model features, per agency and feature."""
+    return gaps.feature_gap_causes(_station_rows(spark, base_dir),
+                                   census.census_response_parse(_t(spark, base_dir, "acs_responses")))
+
+
+def tract_gap_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing tract indicators, estimated from the tracts around."""
+    return gaps.tract_gap_estimates(_t(spark, base_dir, "tract_shapes"),
+                                    census.tract_indicators(_t(spark, base_dir, "acs_responses")))
