@@ -18,6 +18,9 @@ MASKS = [(0, 1, 3, 6), (0, 2, 5, 6), (0, 1, 2, 3), (0, 3, 4, 7)]     # compared
 STRETCH = 13             # words that are compared around a hit
 SAME = 0.8               # share of them that must be equal
 BROADCAST_ROWS = 1_000_000
+WIDTH = max(m[-1] for m in MASKS) + 1    # words that a seed spans
+# Texts with fewer words than that; the match gives up at the first word too many.
+SHORT = rf"^[^\p{{L}}\p{{M}}\p{{N}}]*+(?:[\p{{L}}\p{{M}}\p{{N}}]++[^\p{{L}}\p{{M}}\p{{N}}]*+){{1,{WIDTH - 1}}}+$"
 
 
 def _tokens(text: F.Column) -> F.Column:
@@ -29,21 +32,31 @@ def _seeds(texts: DataFrame, key: str) -> DataFrame:
     """(key, at, seed) for every position and mask."""
     words = texts.where("text is not null").select(key, F.split(
         F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+", " ")), " ").alias("words"))
-    width = max(m[-1] for m in MASKS) + 1
-    at = words.where(F.size("words") >= width).select(
-        key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
+    at = words.where(F.size("words") >= WIDTH).select(
+        key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)).alias("at"))
     seeds = [F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + k) for k in mask])
              for n, mask in enumerate(MASKS)]
     return at.select(key, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _whole_matches(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Texts that are nothing but an item too short for seeds."""
+    words = _tokens(F.col("text"))
+    short = items.where(F.col("text").rlike(SHORT)).select("item_id", words.alias("words"))
+    texts = documents.where("doc_id is not null").where(F.col("text").rlike(SHORT))
+    return (texts.select("doc_id", words.alias("words")).join(broadcast_if_small(short, BROADCAST_ROWS), "words")
+            .select("doc_id", "item_id", F.size("words").alias("same_words"), F.size("words").alias("item_words"))
+            .distinct())
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, stretch: int = STRETCH,
                        same: float = SAME) -> DataFrame:
     """(doc_id, item_id, same_words, item_words) for each text that holds part of an item.
 
     ``same_words`` counts equal words in the best alignment. Case and punctuation do not
-    matter. Items shorter than ``stretch`` must fit as a whole, and those under
-    eight words are not searched for, as they are ordinary phrases. Null and
+    matter. Items shorter than ``stretch`` must fit as a whole. Those under
+    eight words are ordinary phrases within other texts, so they only count where they
+    are the whole text. Null and
     empty texts overlap with nothing; rows without an id are not reported;
     repeated rows give one result.
     """
@@ -66,7 +79,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, stretch: int
             .select("doc_id", "item_id", "item_words",
                     F.aggregate("equal", F.lit(0), lambda a, b: a + b).alias("same_words"))
             .groupBy("doc_id", "item_id").agg(F.max("same_words").alias("same_words"),
-                                              F.max("item_words").alias("item_words")))
+                                              F.max("item_words").alias("item_words"))
+            .unionByName(_whole_matches(documents, items)))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

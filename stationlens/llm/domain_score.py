@@ -1,8 +1,9 @@
 """How much a text resembles a target domain: cross-entropy difference.
 
 Two bigram models, of the target texts and of the whole corpus, share one
-vocabulary, one order and one smoothing, and the corpus counts are scaled to the
-target's size. Each word's loss under the target model minus its loss under the
+vocabulary, one order and one smoothing. The corpus counts are thinned to the
+target's size, as if only so many words had been drawn from the whole corpus, so
+both models lack rare words alike. Each word's loss under the target model minus its loss under the
 corpus model, averaged over the text, is the score: the lower, the more it
 resembles the target. A text's own words are taken out of both models first, so
 that target texts gain nothing from having been counted.
@@ -28,6 +29,7 @@ from stationlens.session import ship_package
 
 PRIOR = 5.0              # weight of the single-word model in the pair model
 GROUP_WORDS = 2_000_000  # words in a group of texts, about
+_DRAW = np.uint64(0x5DEECE66D)
 _COUNTS = "group int, range int, hashes binary, corpus binary, target binary"
 
 
@@ -51,6 +53,26 @@ def _own(terms: np.ndarray) -> np.ndarray:
     return times[place]
 
 
+def thinned(expected: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """How often a sample holds each term, given the mean: a Poisson draw that is fixed per term.
+
+    From 50 on the mean itself is taken, as chance hardly matters there.
+    """
+    draw = (mix(terms ^ _DRAW) >> np.uint64(11)) * 2.0 ** -53
+    rare = expected < 50
+    mean = np.where(rare, expected, 0)
+    count, chance = np.zeros(len(terms)), np.exp(-mean)
+    below = chance.copy()
+    for k in range(1, 150):
+        more = draw > below
+        if not more.any():
+            break
+        count += more
+        chance = chance * mean / k
+        below += chance
+    return np.where(rare, count, expected)
+
+
 def _tally(terms: list[np.ndarray], targets: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct terms in order, and their counts in all texts and in target texts."""
     none = np.zeros(0, np.uint64)
@@ -119,15 +141,15 @@ def domain_scores(documents: DataFrame, group_words: int = GROUP_WORDS) -> DataF
         for row, name in enumerate(("corpus", "target")):
             parts = answers[name].to_pylist()
             counts[row] = np.concatenate([np.zeros(0), *(_unpack(parts[i]) for i in order)])
-        counts[0] *= scale
         out = []
         for own_terms, is_target in zip(terms, texts["target"].to_pylist()):
             n = (len(own_terms) + 1) // 2
             if not n:
                 out.append((0, None, None))
                 continue
-            share = np.array([[scale], [float(is_target)]])
+            share = np.array([[1.0], [float(is_target)]])
             rest = np.maximum(counts[:, np.searchsorted(distinct, own_terms)] - share * _own(own_terms), 0)
+            rest[0] = thinned(rest[0] * scale, own_terms)
             words, pairs = rest[:, :n], rest[:, n:]
             chance = (words + 1) / (size + vocabulary)
             chance[:, 1:] = (pairs + PRIOR * chance[:, 1:]) / np.maximum(words[:, :-1] + PRIOR, pairs + PRIOR)

@@ -8,6 +8,7 @@ One strict term rejects an address, soft terms only together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import pandas as pd
@@ -16,15 +17,25 @@ from pyspark.sql import functions as F
 
 from stationlens.session import ship_package
 
-STRICT_TERMS = ["blackjack", "casino", "cialis", "escort", "hentai", "keygen", "levitra", "milf", "porn", "porno",
-                "roulette", "sportsbook", "striptease", "viagra", "warez", "xxx"]
-SOFT_TERMS = ["adult", "ads", "bet", "bets", "betting", "bonus", "cam", "cams", "cheap", "crack",
-              "dating", "erotic", "free", "gambling", "girls", "jackpot", "loan", "loans", "lottery",
-              "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots", "spam", "torrent", "track",
-              "win"]
 SOFT_LIMIT = 2       # so many different soft terms reject an address
 
 
+class Terms(NamedTuple):
+    strict: list[str]
+    soft: list[str]
+
+
+def read_terms(path: str | Path = Path(__file__).parent / "url_terms.txt") -> Terms:
+    """The vocabulary in a text file: words below headings that begin with ``[strict]`` or ``[soft]``."""
+    terms, kind = Terms([], []), "strict"
+    for line in Path(path).read_text(encoding="utf-8").splitlines():
+        if line.startswith("["):
+            kind = line[1:line.index("]")]
+        elif not line.startswith("#"):
+            getattr(terms, kind).extend(line.split())
+    return terms
+
+
 class Rule(NamedTuple):
     verdict: str     # allow or block
     host: str        # with all its subdomains
@@ -51,12 +62,13 @@ def matching_rule(host: str, path: str, rules: dict[str, list[Rule]]) -> Rule |
     return best
 
 
-def url_verdicts(pages: DataFrame, rules: list[Rule], strict: list[str] = STRICT_TERMS,
-                 soft: list[str] = SOFT_TERMS, soft_limit: int = SOFT_LIMIT) -> DataFrame:
+def url_verdicts(pages: DataFrame, rules: list[Rule], vocabulary: Terms | None = None,
+                 soft_limit: int = SOFT_LIMIT) -> DataFrame:
     """(page_id, host, path, rule, verdict, strict_hits, soft_hits), one row per page.
 
     A rule that fits decides; else one strict term or ``soft_limit`` different
-    soft terms anywhere in the address block it. ``rule`` is the host and path of
+    soft terms anywhere in the address block it. Without a ``vocabulary`` the one
+    that comes with the library is taken. ``rule`` is the host and path of
     the rule, or null. A null or empty address has no terms and is allowed.
     Repeated pages are judged alike; other columns are not looked at.
     """
@@ -64,6 +76,7 @@ def url_verdicts(pages: DataFrame, rules: list[Rule], strict: list[str] = STRICT
     by_host: dict[str, list[Rule]] = {}
     for rule in rules:
         by_host.setdefault(rule.host, []).append(rule)
+    strict, soft = vocabulary or read_terms()
     terms = {**{t: False for t in soft}, **{t: True for t in strict}}
 
     @F.pandas_udf("rule string, rule_verdict string, strict_hits int, soft_hits int")

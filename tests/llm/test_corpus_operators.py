@@ -12,14 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlens.llm.decontamination import benchmark_overlaps, drop_contaminated
-from stationlens.llm.domain_score import domain_scores
+from stationlens.llm.domain_score import domain_scores, thinned
 from stationlens.llm.jaccard_join import jaccard_join
 from stationlens.llm.licences import LICENCES, licence_matches
 from stationlens.llm.line_dedup import drop_repeated_lines
 from stationlens.llm.packing import WordEncoder, binary_pieces, pack
 from stationlens.llm.token_ledger import TokenLedger
 from stationlens.llm.toxicity import fit_texts
-from stationlens.llm.url_filter import Rule, url_verdicts
+from stationlens.llm.url_filter import Rule, Terms, read_terms, url_verdicts
 from stationlens.llm.vector_search import nearest_vectors
 
 
@@ -114,6 +114,15 @@ def test_leaks_with_replaced_words_are_found(spark, documents, sentence):
     assert {r.doc_id for r in drop_contaminated(docs, bench).collect()} == {2, 3, 4, 5, None}
 
 
+def test_short_items_count_as_whole_texts(documents):
+    # Made-up questions.
+    docs = documents({1: "What is the capital of France?", 2: "He asked: what is the capital of France?", 3: "", 4: None,
+                      5: "WHAT is the capital, of France", 6: "What is the capital of Spain?", 7: "...", 8: "Why?"})
+    items = [(1, "What is the capital of France?"), (2, "Why?"), (3, ""), (4, "one two three four five six seven")]
+    bench = docs.sparkSession.createDataFrame(items, "item_id int, text string")
+    assert sorted(map(tuple, benchmark_overlaps(docs, bench).collect())) == [(1, 1, 6, 6), (5, 1, 6, 6), (8, 2, 1, 1)]
+
+
 def test_pieces_are_powers_of_two_without_gaps():
     for n in [*range(1, 70), 5000]:
         pieces = binary_pieces(n, 16)
@@ -149,13 +158,26 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
 
 
+def test_vocabulary_judges_unknown_addresses(spark):
+    # Made-up addresses.
+    bad = ["https://best-casino.example.org/", "http://x.example/free/PORN/1", "https://win.example.org/cash-jackpot",
+           "http://example.net/?q=cheap+pills"]
+    good = ["https://www.middlesex.example.org/", "http://example.org/analysis/free", "https://essexcountycouncil.example/",
+            "http://example.org/scunthorpe?tracking=1", None, ""]
+    rows = url_verdicts(spark.createDataFrame(list(enumerate(bad + good)), "page_id int, url string"), []).collect()
+    assert [r.verdict for r in sorted(rows)] == ["block"] * len(bad) + ["allow"] * len(good)
+    strict, soft = read_terms()
+    assert not set(strict) & set(soft) and all(t == t.lower() and t.isalnum() for t in strict + soft)
+
+
 def test_url_rules_then_terms(spark):
     rules = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     cases = {"http://WWW.example.com/en/1?q": "allow", "http://a.example.com/en/": "block", "http://b.com/x": "allow",
              "http://b.com": "allow", "https://casino.org/": "block", "https://casinos.org/": "allow",
              "https://cheap.org/pills": "block", "https://cheap.org/cheap": "allow", "no address": "allow",
              "": "allow", None: "allow"}
-    rows = url_verdicts(spark.createDataFrame(list(enumerate(cases)), "page_id int, url string"), rules).collect()
+    rows = url_verdicts(spark.createDataFrame(list(enumerate(cases)), "page_id int, url string"), rules,
+                        Terms(["casino"], ["cheap", "pills"])).collect()
     assert {u: r.verdict for u, r in zip(cases, sorted(rows))} == cases
     first = min(rows)
     assert (first.host, first.path, first.rule) == ("www.example.com", "/en/1", "www.example.com/en/")
@@ -213,6 +235,23 @@ def test_target_like_texts_score_lower(documents, sentence):
     assert {r.doc_id: r.score for r in domain_scores(labelled, group_words=100).collect()} == score
 
 
+def test_thinned_counts_keep_their_mean():
+    terms = np.arange(1, 200_001, dtype=np.uint64)
+    for mean in (0.0, 0.01, 0.7, 5.0, 49.0, 80.0):
+        counts = thinned(np.full(len(terms), mean), terms)
+        assert abs(counts.mean() - mean) < 0.01 * (1 + mean)
+        assert mean >= 50 or abs((counts == 0).mean() - np.exp(-mean)) < 0.01
+        assert (counts == thinned(np.full(len(terms), mean), terms)).all()
+
+
+def test_texts_of_one_kind_score_about_zero(documents):
+    rng = np.random.default_rng(3)
+    texts = {i: " ".join(f"w{k}" for k in rng.zipf(1.3, 300) % 50_000) for i in range(300)}
+    rows = domain_scores(documents(texts).withColumn("target", F.col("doc_id") < 60)).collect()
+    for kind in (True, False):
+        assert abs(np.mean([r.score for r in rows if (r.doc_id < 60) == kind])) < 0.05
+
+
 @pytest.mark.parametrize("group_words", [300_000, 2_000_000])
 def test_no_words_share_a_count(documents, group_words):
     words = np.char.add("w", np.arange(600_000).astype(str)).reshape(600, 1000)
