@@ -29,6 +29,7 @@ from stationlens.session import ship_package
 
 PRIOR = 5.0              # weight of the single-word model in the pair model
 GROUP_WORDS = 2_000_000  # words in a group of texts, about
+THINNED_TEXTS = 500      # texts whose counts are drawn together
 _DRAW = np.uint64(0x5DEECE66D)
 _COUNTS = "group int, range int, hashes binary, corpus binary, target binary"
 
@@ -58,19 +59,20 @@ def thinned(expected: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
     From 50 on the mean itself is taken, as chance hardly matters there.
     """
-    draw = (mix(terms ^ _DRAW) >> np.uint64(11)) * 2.0 ** -53
-    rare = expected < 50
-    mean = np.where(rare, expected, 0)
-    count, chance = np.zeros(len(terms)), np.exp(-mean)
+    count = np.where(expected < 50, 0, expected)
+    at = np.flatnonzero((expected > 0) & (expected < 50))
+    mean, draw = expected[at], (mix(terms[at] ^ _DRAW) >> np.uint64(11)) * 2.0 ** -53
+    chance = np.exp(-mean)
     below = chance.copy()
     for k in range(1, 150):
         more = draw > below
-        if not more.any():
+        at, mean, draw, chance, below = at[more], mean[more], draw[more], chance[more], below[more]
+        if not len(at):
             break
-        count += more
-        chance = chance * mean / k
+        count[at] += 1
+        chance *= mean / k
         below += chance
-    return np.where(rare, count, expected)
+    return count
 
 
 def _tally(terms: list[np.ndarray], targets: list[bool]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,15 +143,20 @@ def domain_scores(documents: DataFrame, group_words: int = GROUP_WORDS) -> DataF
         for row, name in enumerate(("corpus", "target")):
             parts = answers[name].to_pylist()
             counts[row] = np.concatenate([np.zeros(0), *(_unpack(parts[i]) for i in order)])
+        rests = [np.maximum(counts[:, np.searchsorted(distinct, t)] - np.array([[1.0], [float(is_target)]]) * _own(t), 0)
+                 for t, is_target in zip(terms, texts["target"].to_pylist())]
+        # Many texts are thinned at once, as one alone is too short to be worth the calls.
+        for start in range(0, len(terms), THINNED_TEXTS):
+            some = slice(start, start + THINNED_TEXTS)
+            drawn = thinned(np.concatenate([r[0] for r in rests[some]]) * scale, np.concatenate(terms[some]))
+            for rest, part in zip(rests[some], np.split(drawn, np.cumsum([len(t) for t in terms[some]])[:-1])):
+                rest[0] = part
         out = []
-        for own_terms, is_target in zip(terms, texts["target"].to_pylist()):
-            n = (len(own_terms) + 1) // 2
+        for rest in rests:
+            n = (rest.shape[1] + 1) // 2
             if not n:
                 out.append((0, None, None))
                 continue
-            share = np.array([[1.0], [float(is_target)]])
-            rest = np.maximum(counts[:, np.searchsorted(distinct, own_terms)] - share * _own(own_terms), 0)
-            rest[0] = thinned(rest[0] * scale, own_terms)
             words, pairs = rest[:, :n], rest[:, n:]
             chance = (words + 1) / (size + vocabulary)
             chance[:, 1:] = (pairs + PRIOR * chance[:, 1:]) / np.maximum(words[:, :-1] + PRIOR, pairs + PRIOR)
