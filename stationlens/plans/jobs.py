@@ -378,7 +378,7 @@ def station_tract_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_coverage_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stations reporting and total boardings per agency and month, across feeds."""
+    """Stations reporting and mean daily boardings per agency and month, across feeds."""
     return reports.feed_coverage_by_month(
         nyc_daily_ridership(spark, base_dir),
         feeds.daily_rows(_t(spark, base_dir, "station_daily")),

@@ -239,39 +239,41 @@ FROM l GROUP BY agency, indicator
 
 def feed_coverage_by_month(nyc_daily: DataFrame, cta_daily: DataFrame, uta_features: DataFrame,
                            metro_features: DataFrame) -> DataFrame:
-    """Per agency and calendar month: stations reporting and total boardings.
+    """Per agency and calendar month: stations reporting and mean daily boardings.
 
     Reads each feed at its own grain (daily complexes, daily station ids,
     monthly stops, monthly metro columns) and reduces it to one row per
-    (agency, month), so gaps in a feed show before anything is averaged.
+    (agency, month), so gaps in a feed show before anything is averaged. Monthly
+    feeds hold daily means already; daily ones are divided by the days they report.
     """
     from stationlens.functions.parsing import lenient_double
     from stationlens.plans.feeds import METRO_MONTHS
     nyc = nyc_daily.select(F.lit("NYC Subway").alias("agency"),
-                           F.trunc("date", "month").alias("month"),
+                           F.trunc("date", "month").alias("month"), F.to_date("date").alias("day"),
                            F.col("station_complex_id").alias("unit"),
                            F.col("ridership").alias("value"))
     cta = cta_daily.select(F.lit("Chicago CTA").alias("agency"),
-                           F.trunc(F.to_date("date"), "month").alias("month"),
+                           F.trunc(F.to_date("date"), "month").alias("month"), F.to_date("date").alias("day"),
                            F.col("station_id").cast("string").alias("unit"),
                            F.col("rides").alias("value"))
     uta_month = F.try_to_date(F.concat_ws(" ", F.lit("1"), F.col("month_"),
                                           F.col("year_").cast("string")), "d MMMM yyyy")
-    uta = uta_features.select(F.lit("UTA").alias("agency"), uta_month.alias("month"),
+    uta = uta_features.select(F.lit("UTA").alias("agency"), uta_month.alias("month"), uta_month.alias("day"),
                               F.col("stopname").alias("unit"),
                               F.col("avgboardings").alias("value"))
     metro = metro_features.select("feature_offset", F.explode(F.array(*[
         F.struct(F.to_date(F.lit(m), "MMM_yyyy").alias("month"),
                  lenient_double(m.lower()).alias("value"))
         for m in METRO_MONTHS])).alias("_m")).select(
-        F.lit("WMATA").alias("agency"), F.col("_m.month").alias("month"),
+        F.lit("WMATA").alias("agency"), F.col("_m.month").alias("month"), F.col("_m.month").alias("day"),
         F.col("feature_offset").cast("string").alias("unit"), F.col("_m.value").alias("value"))
     rows = nyc.unionByName(cta).unionByName(uta).unionByName(metro).where(
         F.col("month").isNotNull())
     return rows.groupBy("agency", "month").agg(
         F.count_distinct(F.when(F.col("value").isNotNull(), F.col("unit")))
         .alias("stations_reporting"),
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_boardings"))
+        F.try_divide(F.sum("value"), F.count_distinct(F.when(F.col("value").isNotNull(), F.col("day"))))
+        .alias("mean_daily_boardings"))
 
 
 def _feed_coverage_sql() -> str:
@@ -280,24 +282,24 @@ def _feed_coverage_sql() -> str:
     from stationlens.plans.subway import DAILY_RIDERSHIP_SQL
     metro = " UNION ALL ".join(
         f"SELECT 'WMATA' AS agency, CAST(strptime('{m}', '%b_%Y') AS DATE) "
-        f"AS month, CAST(feature_offset AS VARCHAR) AS unit, {_LENIENT.format(c=m.lower())} "
+        f"AS month, month AS day, CAST(feature_offset AS VARCHAR) AS unit, {_LENIENT.format(c=m.lower())} "
         f"AS value FROM mf" for m in METRO_MONTHS)
     return f"""
 WITH d AS ({DAILY_RIDERSHIP_SQL}), mf AS ({METRO_FEATURES_FLAT_SQL}),
 rows AS (
-  SELECT 'NYC Subway' AS agency, CAST(date_trunc('month', date) AS DATE) AS month,
+  SELECT 'NYC Subway' AS agency, CAST(date_trunc('month', date) AS DATE) AS month, CAST(date AS DATE) AS day,
          station_complex_id AS unit, ridership AS value FROM d
   UNION ALL
-  SELECT 'Chicago CTA', CAST(date_trunc('month', date) AS DATE), CAST(station_id AS VARCHAR),
+  SELECT 'Chicago CTA', CAST(date_trunc('month', date) AS DATE), CAST(date AS DATE), CAST(station_id AS VARCHAR),
          rides FROM (SELECT DISTINCT * FROM station_daily)
   UNION ALL
   SELECT 'UTA', CAST(try_strptime('1 ' || a.month_ || ' ' || CAST(a.year_ AS VARCHAR),
-                                  '%d %B %Y') AS DATE), a.stopname, a.avgboardings
+                                  '%d %B %Y') AS DATE) AS month, month AS day, a.stopname, a.avgboardings
   FROM {_features_sql('monthly_pages')}
   UNION ALL {metro}
 )
 SELECT agency, month, count(DISTINCT unit) FILTER (WHERE value IS NOT NULL) AS stations_reporting,
-       coalesce(sum(value), 0) AS total_boardings
+       sum(value) / nullif(count(DISTINCT day) FILTER (WHERE value IS NOT NULL), 0) AS mean_daily_boardings
 FROM rows WHERE month IS NOT NULL GROUP BY agency, month
 """
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlens.functions.census import CENSUS_SENTINEL, CENSUS_VARIABLES, INDICATOR_COLUMNS
-from stationlens.plans import gaps, jobs
+from stationlens.plans import gaps, jobs, reports
 from stationlens.plans.stations import STATION_TABLE_SCHEMA
-from stationlens.sources.schemas import TRACT_SHAPES
+from stationlens.sources.schemas import METRO_MONTHS, TRACT_SHAPES
 
 
 def test_station_names_match_by_text_words_and_abbreviations(spark):
@@ -148,3 +148,15 @@ def test_tract_gaps_equal_plain_rounds(spark, sf01):
     assert got.keys() == expected.keys()
     for key, (value, step) in expected.items():
         assert got[key] == (pytest.approx(value), step)
+
+
+def test_feed_coverage_is_in_boardings_a_day(spark):
+    # Made-up feeds: two daily ones with gaps, and a monthly one that holds daily means.
+    nyc = spark.sql("SELECT date_add(DATE'2024-01-01', d) AS date, c AS station_complex_id, 100D AS ridership "
+                    "FROM VALUES (0, 'a'), (0, 'b'), (1, 'a') AS t(d, c)")
+    cta = spark.sql("SELECT DATE'2024-01-05' AS date, 7 AS station_id, 30D AS rides UNION ALL SELECT DATE'2024-01-06', 8, NULL")
+    uta = spark.sql("SELECT 'Elm' AS stopname, 2024 AS year_, 'January' AS month_, 55D AS avgboardings")
+    metro = spark.createDataFrame([], "feature_offset bigint, " + ", ".join(f"{m.lower()} string" for m in METRO_MONTHS))
+    rows = reports.feed_coverage_by_month(nyc, cta, uta, metro).collect()
+    assert {r.agency: tuple(r)[2:] for r in rows} == {
+        "NYC Subway": (2, 150.0), "Chicago CTA": (1, 30.0), "UTA": (1, 55.0)}
