@@ -20,12 +20,16 @@ from pyspark.sql import types as T
 from stationlens.functions.parsing import export_timestamp, lenient_double
 from stationlens.operators.aggregates import sum_or_zero
 from stationlens.plans.subway import LATE_BLOCK, flag_late
-from stationlens.session import scratch_path
+from stationlens.session import checkpoint_root
 from stationlens.sources.schemas import STATION_DAILY, SUBWAY_HOURLY
+from stationlens.sources.tables import files_state, table_path
 from stationlens.streaming.sinks import (BATCH, changelog_writer, latest_per_key, read_log,
                                         write_batch)
 
 
+STATE_FORM = 1     # to be raised when a stream's columns or state change, so that it starts over
+
+
 @dataclass
 class StreamRun:
     """Where a streaming job keeps its checkpoint and its output."""
@@ -33,8 +37,15 @@ class StreamRun:
     output: str
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> "StreamRun":
-        root = scratch_path(spark, f"stream-{name}")
+    def over_table(cls, spark: SparkSession, name: str, base_dir: str, table: str) -> "StreamRun":
+        """The folders of stream ``name`` over a table, the same ones on every call.
+
+        A run that was stopped goes on where it stopped. A table whose files were
+        added to, removed or rewritten is a new export and starts over. Only one run
+        of a stream may be active at a time.
+        """
+        files = files_state(spark, base_dir, [table])
+        root = f"{checkpoint_root(spark)}/stationlens/streams/{name}-{STATE_FORM}-{files}"
         return cls(checkpoint=f"{root}/checkpoint", output=f"{root}/output")
 
 
@@ -88,8 +99,8 @@ def run_daily_ridership(spark: SparkSession, source: str, run: StreamRun,
 
 def nyc_stream_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily ridership per complex, maintained over the streamed hourly export."""
-    return run_daily_ridership(spark, f"{base_dir.rstrip('/')}/subway_hourly.parquet",
-                               StreamRun.fresh(spark, "nyc-daily"))
+    return run_daily_ridership(spark, table_path(base_dir, "subway_hourly"),
+                               StreamRun.over_table(spark, "nyc-daily", base_dir, "subway_hourly"))
 
 
 # ------------------------------------------------------------ running totals
@@ -112,8 +123,8 @@ def run_station_totals(spark: SparkSession, source: str, run: StreamRun,
 
 def nyc_stream_station_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running ridership and record count per complex over the streamed export."""
-    return run_station_totals(spark, f"{base_dir.rstrip('/')}/subway_hourly.parquet",
-                              StreamRun.fresh(spark, "nyc-totals"))
+    return run_station_totals(spark, table_path(base_dir, "subway_hourly"),
+                              StreamRun.over_table(spark, "nyc-totals", base_dir, "subway_hourly"))
 
 
 # ------------------------------------------------------------ monthly CTA
@@ -140,8 +151,8 @@ def run_monthly_rides(spark: SparkSession, source: str, run: StreamRun,
 
 def cta_stream_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly rides per station id, maintained over the streamed daily feed."""
-    return run_monthly_rides(spark, f"{base_dir.rstrip('/')}/station_daily.parquet",
-                             StreamRun.fresh(spark, "cta-monthly"))
+    return run_monthly_rides(spark, table_path(base_dir, "station_daily"),
+                             StreamRun.over_table(spark, "cta-monthly", base_dir, "station_daily"))
 
 
 # ------------------------------------------------------------ late split
@@ -206,8 +217,8 @@ def run_late_split(spark: SparkSession, source: str, run: StreamRun,
 
 def nyc_stream_late_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-borough hourly ridership of on-time records; late ones go to a side table."""
-    main, _ = run_late_split(spark, f"{base_dir.rstrip('/')}/subway_hourly.parquet",
-                             StreamRun.fresh(spark, "nyc-late-split"))
+    main, _ = run_late_split(spark, table_path(base_dir, "subway_hourly"),
+                             StreamRun.over_table(spark, "nyc-late-split", base_dir, "subway_hourly"))
     return main
 
 

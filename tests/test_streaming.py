@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationlens.plans import feeds, subway
@@ -143,3 +144,31 @@ def test_streams_over_empty_input(spark, sf01, tmp_dir):
     run2 = streams.StreamRun(checkpoint=f"{tmp_dir}/ck2", output=f"{tmp_dir}/out2")
     main, late = streams.run_late_split(spark, f"{tmp_dir}/source", run2)
     assert main.count() == 0 and late.count() == 0
+
+
+def test_registered_stream_goes_on_where_it_stopped(spark, sf01, tmp_dir):
+    hourly = spark.read.parquet(f"{sf01}/subway_hourly.parquet")
+    hourly.where("src_order < 3000").repartition(3).write.parquet(f"{tmp_dir}/subway_hourly.parquet")
+
+    def run():
+        return streams.StreamRun.over_table(spark, "nyc-totals", tmp_dir, "subway_hourly")
+
+    def stop(batch, batch_id):
+        raise RuntimeError("stopped for the test")
+
+    stream = streams.station_totals_stream(streams.table_stream(
+        spark, f"{tmp_dir}/subway_hourly.parquet", streams.SUBWAY_HOURLY, max_files=1))
+    with pytest.raises(Exception, match="stopped for the test"):
+        streams._run(stream, run(), stop)
+    want = hourly.where("src_order < 3000").dropDuplicates(["src_order"]).groupBy("station_complex_id").count()
+    for _ in range(2):                     # the second call finds nothing left to do
+        got = streams.nyc_stream_station_totals(spark, tmp_dir)
+        assert _rows(got, ["station_complex_id", "records"]) == _rows(want, ["station_complex_id", "count"])
+        offsets = sorted(f for f in os.listdir(run().checkpoint.removeprefix("file:") + "/offsets") if f.isdigit())
+    assert offsets[0] == "0" and len(offsets) == 2        # the stopped batch of one file, then the rest
+
+    before = run()
+    hourly.where("src_order < 10").write.mode("overwrite").parquet(f"{tmp_dir}/subway_hourly.parquet")
+    assert run() != before
+    got = streams.nyc_stream_station_totals(spark, tmp_dir)
+    assert sum(r.records for r in got.collect()) == hourly.where("src_order < 10").select("src_order").distinct().count()
