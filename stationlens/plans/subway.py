@@ -207,7 +207,9 @@ def quarantine(hourly: DataFrame) -> tuple[DataFrame, DataFrame]:
         lenient_double("ridership").isNull().alias("_bad_r"),
         (lenient_double("latitude").isNull() | lenient_double("longitude").isNull())
         .alias("_bad_loc"))
-    failures = checked.select("src_order", F.explode(F.array_compact(F.array(
+    # Filtered here, sound records are left out before the rows are exchanged.
+    failed = F.col("_bad_ts") | F.col("_bad_r") | F.col("_bad_loc")
+    failures = checked.where(failed).select("src_order", F.explode(F.array_compact(F.array(
         F.when(F.col("_bad_ts"), F.struct(F.lit("bad_timestamp").alias("reason"),
                                           F.col("transit_timestamp").alias("raw_value"))),
         F.when(F.col("_bad_r"), F.struct(F.lit("bad_ridership").alias("reason"),
@@ -215,7 +217,7 @@ def quarantine(hourly: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("_bad_loc"), F.struct(F.lit("bad_location").alias("reason"),
                                            F.col("latitude").alias("raw_value"))),
     ))).alias("_f")).select("src_order", "_f.reason", "_f.raw_value")
-    valid = checked.where(~(F.col("_bad_ts") | F.col("_bad_r") | F.col("_bad_loc"))).drop(
+    valid = checked.where(~failed).drop(
         "_bad_ts", "_bad_r", "_bad_loc")
     return valid, failures
 
