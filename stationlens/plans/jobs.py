@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stationlens.operators.lineage import freeze
 from stationlens.operators.ranking import exact_column_medians
 from stationlens.plans import (access, census, effects, features, feeds, gaps, model, quarterly,
-                               reports, stations, subway)
+                               reports, siting, stations, subway)
 from stationlens.session import published_folder, scratch_path
 from stationlens.sources.csv_files import replace_rows, write_table
 from stationlens.sources.tables import files_state, read_table
@@ -439,6 +439,14 @@ def ridership_vs_expected(spark: SparkSession, base_dir: str) -> DataFrame:
     return effects.ridership_vs_expected(station_feature_table(spark, base_dir))
 
 
+def new_station_potential(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracts without a station, by the chance that one there would be busier than its agency's median."""
+    return siting.new_station_potential(
+        _station_rows(spark, base_dir), _t(spark, base_dir, "tract_shapes"),
+        census.tract_indicators(_t(spark, base_dir, "acs_responses")), tract_nearest_station(spark, base_dir),
+        station_feature_table(spark, base_dir), feature_column_medians(spark, base_dir))
+
+
 def leave_one_agency_out(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions for each agency by a model trained on all others."""
     return _artifact(spark, base_dir, "leave-one-out", lambda: freeze(
