@@ -56,18 +56,10 @@ def export_timestamp(c: Column | str) -> Column:
     """Parse 'YYYY-MM-DDTHH:MM:SS.fff' into a zone-less timestamp.
 
     Text of another shape, or naming a day or time that does not exist, gives
-    NULL. Building the value from its parts keeps the result independent of the
-    session time zone.
+    NULL. The text names no zone, so the result does not depend on the session's.
     """
     text = _col(c)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
-
-    seconds = F.substring(text, 18, 6).cast("decimal(8,6)")
-    value = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
-                                     part(12, 2), part(15, 2), seconds)
-    return F.when(text.rlike(EXPORT_TIMESTAMP), value)
+    return F.when(text.rlike(EXPORT_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
 def ntz_literal(value: dt.datetime) -> Column:

@@ -21,6 +21,12 @@ from stationlens.operators.dedup import one_per_key
 NYC_AGENCY = "NYC Subway"
 # The week the station averages are taken over, [start, end).
 NYC_WEEK = (dt.datetime(2024, 10, 7), dt.datetime(2024, 10, 14))
+TASK_ROWS = 250_000           # rows that one task de-duplicates
+
+
+def row_tasks(rows: DataFrame) -> int:
+    """How many tasks share these rows, so that one task's memory does not grow with them."""
+    return rows.count() // TASK_ROWS + 1
 
 
 def records(hourly: DataFrame, columns: list[str]) -> DataFrame:
@@ -28,11 +34,10 @@ def records(hourly: DataFrame, columns: list[str]) -> DataFrame:
 
     The rows are hash-partitioned on ``src_order`` first and de-duplicated
     after the exchange: record positions are almost all distinct, so a
-    map-side partial aggregation would only cost memory, and parsing that
-    follows runs in as many tasks as there are shuffle partitions.
+    map-side partial aggregation would only cost memory.
     """
     cols = ["src_order"] + [c for c in columns if c != "src_order"]
-    return one_per_key(hourly.select(*cols), ["src_order"])
+    return one_per_key(hourly.select(*cols), ["src_order"], row_tasks(hourly))
 
 
 def _timed(hourly: DataFrame) -> DataFrame:
@@ -89,8 +94,8 @@ def station_week_ridership(hourly: DataFrame, start: dt.datetime = NYC_WEEK[0],
 
 def daily_ridership(hourly: DataFrame) -> DataFrame:
     """Ridership and record count per (complex id, date) over the whole export."""
-    recs = with_parsed(records(_timed(hourly), ["transit_timestamp", "station_complex_id",
-                                                "ridership"]))
+    # Parsed values are shorter than their text, in the exchange and in memory.
+    recs = records(with_parsed(_timed(hourly)), ["ts", "station_complex_id", "rides"])
     return (recs.where(F.col("ts").isNotNull())
             .groupBy("station_complex_id", F.to_date("ts").alias("date"))
             .agg(sum_or_zero("rides").alias("ridership"),

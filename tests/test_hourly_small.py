@@ -9,6 +9,7 @@ from statistics import fmean
 
 import pytest
 
+from stationlens.operators import dedup
 from stationlens.plans import feeds, subway
 from stationlens.sources.schemas import STATION_DAILY, SUBWAY_HOURLY
 
@@ -76,6 +77,21 @@ def test_hourly_profile(hourly, export):
         assert got[key] == (len(values), pytest.approx(fmean(values)))
 
 
+@pytest.mark.parametrize("job", [subway.daily_ridership])
+def test_more_rows_are_shared_by_more_tasks(hourly, monkeypatch, job):
+    tasks = []
+
+    def one_per_key(df, keys, n=None):
+        tasks.append(n)
+        return dedup.one_per_key(df, keys, n)
+
+    want = sorted(map(str, job(hourly).collect()))
+    monkeypatch.setattr(subway, "one_per_key", one_per_key)
+    monkeypatch.setattr(subway, "TASK_ROWS", 10)
+    assert sorted(map(str, job(hourly).collect())) == want
+    assert len(tasks) == 1 and tasks[0] > 40              # for more than 400 rows
+
+
 def test_payment_mix(hourly, export):
     sums = _sums(export, lambda r, t: (r[3], r[7]))
     totals = {k: sum(v) for k, v in _means(sums).items()}
