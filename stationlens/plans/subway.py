@@ -240,24 +240,27 @@ def late_arrivals(hourly: DataFrame, late_hours: float = 24.0,
 
     Running maximum in ``src_order`` order, computed in two levels: the maximum
     of each block of positions (a small table, prefixed in one cheap pass) and
-    a running maximum inside each block (bounded size).
+    a running maximum inside each block (bounded size). Copies of a record fall
+    into its block, so one exchange by block serves both steps.
     """
-    recs = (with_parsed(records(_timed(hourly), ["transit_timestamp"]))
-            .where(F.col("ts").isNotNull())
-            .withColumn("_block", F.floor(F.col("src_order") / block)))
-    return flag_late(recs, late_hours).where(F.col("late")).select(
+    timed = (with_parsed(_timed(hourly).select("src_order", "transit_timestamp"))
+             .where(F.col("ts").isNotNull())
+             .select("src_order", "ts", F.floor(F.col("src_order") / block).alias("_block")))
+    recs = one_per_key(timed, ["_block"], row_tasks(hourly))
+    return flag_late(recs, late_hours, with_copies=timed).where(F.col("late")).select(
         "src_order", F.col("ts").alias("transit_timestamp"), "lateness_hours")
 
 
-def flag_late(recs: DataFrame, late_hours: float, carried_max: DataFrame | None = None
-              ) -> DataFrame:
+def flag_late(recs: DataFrame, late_hours: float, carried_max: DataFrame | None = None,
+              with_copies: DataFrame | None = None) -> DataFrame:
     """Add ``seen``, ``late`` and ``lateness_hours`` to records with ``ts`` and ``_block``.
 
     ``carried_max`` (one row, column ``seen_before``) carries the latest
     timestamp of records processed earlier (for example by a previous stream
-    batch).
+    batch). ``with_copies`` may hold the same records before de-duplication; the
+    blocks' maxima are then taken there, without waiting for it.
     """
-    block_max = recs.groupBy("_block").agg(F.max("ts").alias("_bmax"))
+    block_max = (recs if with_copies is None else with_copies).groupBy("_block").agg(F.max("ts").alias("_bmax"))
     # Blocks are grouped once more, so the only window over the whole export
     # sees one row per BLOCKS_PER_GROUP blocks (billions of positions).
     grouped = block_max.withColumn("_group", F.floor(F.col("_block") / BLOCKS_PER_GROUP))

@@ -77,7 +77,7 @@ def test_hourly_profile(hourly, export):
         assert got[key] == (len(values), pytest.approx(fmean(values)))
 
 
-@pytest.mark.parametrize("job", [subway.daily_ridership])
+@pytest.mark.parametrize("job", [subway.daily_ridership, subway.late_arrivals])
 def test_more_rows_are_shared_by_more_tasks(hourly, monkeypatch, job):
     tasks = []
 
@@ -92,6 +92,19 @@ def test_more_rows_are_shared_by_more_tasks(hourly, monkeypatch, job):
     assert len(tasks) == 1 and tasks[0] > 40              # for more than 400 rows
 
 
+def test_late_arrivals(hourly, export):
+    seen, want = None, {}
+    for row, stamp, _ in _parsed(export):
+        if stamp:
+            if seen and seen - stamp > dt.timedelta(hours=24):
+                want[row[0]] = (stamp, (seen - stamp) / dt.timedelta(hours=1))
+            seen = max(seen or stamp, stamp)
+    for block in (7, subway.LATE_BLOCK):
+        got = {r.src_order: (r.transit_timestamp, r.lateness_hours)
+               for r in subway.late_arrivals(hourly, block=block).collect()}
+        assert got == want
+
+
 def test_payment_mix(hourly, export):
     sums = _sums(export, lambda r, t: (r[3], r[7]))
     totals = {k: sum(v) for k, v in _means(sums).items()}
