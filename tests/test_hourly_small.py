@@ -77,7 +77,7 @@ def test_hourly_profile(hourly, export):
         assert got[key] == (len(values), pytest.approx(fmean(values)))
 
 
-@pytest.mark.parametrize("job", [subway.daily_ridership, subway.late_arrivals])
+@pytest.mark.parametrize("job", [subway.daily_ridership, subway.hourly_profile, subway.late_arrivals])
 def test_more_rows_are_shared_by_more_tasks(hourly, monkeypatch, job):
     tasks = []
 
