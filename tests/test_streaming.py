@@ -117,6 +117,16 @@ def test_late_split_restart_gives_same_result(spark, sf01, tmp_dir):
         r.src_order for r in late_once.collect())
 
 
+def test_positions_seen_are_kept_on_disk(spark, sf01, tmp_dir):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    run = streams.StreamRun(checkpoint=f"{tmp_dir}/ck", output=f"{tmp_dir}/out")
+    streams.run_late_split(spark, f"{sf01}/subway_hourly.parquet", run)
+    assert spark.conf.get(provider, None) == before
+    with open(f"{tmp_dir}/ck/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+
+
 def test_monthly_stream_drops_copies_across_batches(spark, sf01, tmp_dir):
     daily = spark.read.parquet(f"{sf01}/station_daily.parquet")
     source = f"{tmp_dir}/source"
