@@ -12,7 +12,9 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def token_count(documents: DataFrame, tokenizer_json: str) -> Column:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared_encoder(content.value)
         for texts in batches:
-            yield pd.Series([len(encoder.encode(t)) // 4 for t in texts], dtype="int64")
+            counts = [n for _, n in encoder.encode_all(pa.array(texts, pa.large_string(), from_pandas=True))]
+            yield pd.Series(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return count(documents["text"])
 

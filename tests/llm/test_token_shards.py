@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from stationlens.llm.packing import WordEncoder
 from stationlens.llm.token_shards import (BLOCK, TokenShard, pack_tokens, read_token_shards, token_occurrences,
                                           write_token_shards)
 
@@ -31,6 +35,31 @@ def test_searches_equal_those_of_a_list(n, largest):
         assert shard.count(token, n // 4, n // 2) == np.count_nonzero(ids[n // 4:n // 2] == token)
 
 
+def test_a_read_file_leaves_no_memory_behind():
+    data = pack_tokens(np.arange(1000, dtype=np.uint32), [1], [1000])
+    gc.disable()
+    try:
+        shard = TokenShard(lambda start, length: data[start:start + length])
+        shard.ids()
+        gone = weakref.ref(shard)
+        del shard
+        assert gone() is None
+    finally:
+        gc.enable()
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    # Made-up texts; the third holds one of the tokenizer's own marks, the last a letter with a loose accent.
+    texts = ["Harbour, harbour. (HARBOUR) harbour's", None, "harbour <|endoftext|> x", "", "Élan! élan? e\u0301lan"]
+    want = [encoder._tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    ids, counts = zip(*encoder.encode_all(pa.array(texts)))
+    assert np.concatenate(ids).tolist() == [i for text in want for i in text]
+    assert np.concatenate(counts).tolist() == [len(text) for text in want]
+    assert [w for w in encoder._words if "harbour" in w.lower()] == ["harbour"]
+
+
 def test_stored_corpus_reads_back(spark, documents, tmp_dir):
     from tokenizers import Tokenizer
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
