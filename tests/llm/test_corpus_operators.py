@@ -6,13 +6,14 @@ import os
 import re
 import textwrap
 import uuid
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stationlens.llm.decontamination import benchmark_overlaps, drop_contaminated
-from stationlens.llm.domain_score import domain_scores, thinned
+from stationlens.llm.domain_score import domain_scores, other_counts, thinned
 from stationlens.llm.jaccard_join import jaccard_join
 from stationlens.llm.licences import LICENCES, licence_matches
 from stationlens.llm.line_dedup import drop_repeated_lines
@@ -235,6 +236,24 @@ def test_target_like_texts_score_lower(documents, sentence):
     assert {r.doc_id: r.score for r in domain_scores(labelled, group_words=100).collect()} == score
 
 
+def test_counts_without_a_text_s_own_words_are_found_at_once():
+    # Words a to e of four texts as numbers, then their pairs; the second text is empty.
+    texts, targets = [[3, 1, 3], [], [2], [3, 1, 2, 2]], np.array([True, False, False, True])
+    terms = [(t, [100 * a + b for a, b in zip(t, t[1:])]) for t in texts]
+    corpus, target = Counter(), Counter()
+    for (words, pairs), is_target in zip(terms, targets):
+        corpus.update(words + pairs)
+        target.update((words + pairs) * bool(is_target))
+    want = [[count[x] - (words + pairs).count(x) * (row == 0 or bool(is_target))
+             for part in (0, 1) for (words, pairs), is_target in zip(terms, targets) for x in (words, pairs)[part]]
+            for row, count in enumerate((corpus, target))]
+    flat = np.array([x for part in (0, 1) for t in terms for x in t[part]], np.uint64)
+    counts = np.array([[float(c[x]) for x in sorted(corpus)] for c in (corpus, target)])
+    # With a scale of 1000 nothing is left to chance.
+    got = other_counts(flat, np.array([len(t) for t in texts]), targets, counts, scale=1000)
+    assert got.tolist() == [[1000 * x for x in want[0]], want[1]]
+
+
 def test_thinned_counts_keep_their_mean():
     terms = np.arange(1, 200_001, dtype=np.uint64)
     for mean in (0.0, 0.01, 0.7, 5.0, 49.0, 80.0):
