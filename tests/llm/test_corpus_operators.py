@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import re
 import textwrap
+import tracemalloc
 import uuid
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from stationlens.llm.token_ledger import TokenLedger
 from stationlens.llm.toxicity import fit_texts
 from stationlens.llm.url_filter import Rule, Terms, read_terms, url_verdicts
 from stationlens.llm.vector_search import nearest_vectors
+from stationlens.llm.words import text_parts
 
 
 def test_join_matches_brute_force(documents, sentence):
@@ -159,6 +162,27 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
 
 
+def test_encoding_many_texts_takes_little_memory(sentence):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    texts = pa.array([sentence(k % 50, 400) for k in range(2500)])       # 8 MB
+    tracemalloc.start()
+    try:
+        counts = np.concatenate([n for _, n in encoder.encode_all(texts)])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(counts) == 2500 and (counts[:50] == counts[-50:]).all()
+    assert peak < 40 << 20
+
+
+def test_text_parts_hold_every_text_once():
+    texts = ["abc", None, "", "x" * 50, "é" * 4, "ab", "c", None]
+    parts = [part.to_pylist() for part in text_parts(pa.array(["cut off", *texts])[1:], 10)]
+    assert parts == [["abc", None, ""], ["x" * 50], ["é" * 4, "ab"], ["c", None]]
+    assert list(text_parts(pa.array([], pa.string()), 10)) == []
+
+
 def test_vocabulary_judges_unknown_addresses(spark):
     # Made-up addresses.
     bad = ["https://best-casino.example.org/", "http://x.example/free/PORN/1", "https://win.example.org/cash-jackpot",
